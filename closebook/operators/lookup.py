@@ -1,0 +1,36 @@
+"""Joining a large table to a much smaller one that still grows with the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from closebook.config import max_broadcast_bytes
+
+_SALTS = 32
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files read, with no credit for filters."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    dimension_bytes: int | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of facts to a dimension with one row per key.
+
+    The dimension is broadcast if its size is within the limit. Beyond it, the join is salted with
+    the facts' partition number, which spreads a hot key even when its rows are exact copies and
+    gives a retried task the same salt again.
+    """
+    size = planned_bytes(dimension) if dimension_bytes is None else dimension_bytes
+    if size <= max_broadcast_bytes(dimension.sparkSession):
+        return facts.join(F.broadcast(dimension), list(key), how)
+    spread = facts.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    return spread.join(copies, [*key, "_salt"], how).drop("_salt")
