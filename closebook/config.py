@@ -38,3 +38,8 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest table that may be sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 * 2**20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from closebook.functions.dates import in_lookback, written_date
 from closebook.functions.numbers import finite, whole_units
 from closebook.operators.groups import first_per_key
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import lookup
 from closebook.sources.schemas import PRICES
 from closebook.sources.warehouse import BAR_KEY
 

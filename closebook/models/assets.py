@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closebook.config import BASE_CURRENCY
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import lookup
 
 
 def with_currency(rows: DataFrame, registry: DataFrame) -> DataFrame:

@@ -30,9 +30,14 @@ def daily_closes(history: DataFrame) -> DataFrame:
     return first_loaded(colocate(positive_closes(history), ["ticker"]))
 
 
-def daily_returns(history: DataFrame) -> DataFrame:
+def returns_between(closes: DataFrame) -> DataFrame:
     """The unrounded ``return_pct`` between a ticker's consecutive closes, dated by the later."""
-    lagged = daily_closes(history).selectExpr("*", f"lag(close_price) OVER ({BY_TICKER}) AS before")
+    lagged = closes.selectExpr("*", f"lag(close_price) OVER ({BY_TICKER}) AS before")
     return lagged.where("before IS NOT NULL").selectExpr(
         *DAY_KEY, "close_price", f"{percent_change('close_price', 'before')} AS return_pct"
     )
+
+
+def daily_returns(history: DataFrame) -> DataFrame:
+    """The returns between the daily closes of the raw price table."""
+    return returns_between(daily_closes(history))

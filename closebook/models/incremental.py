@@ -1,14 +1,12 @@
 """Refreshing the daily mart from newly ingested bars only."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from closebook.config import VOLATILITY_ROWS
 from closebook.functions.sql import exprs, literal
 from closebook.models.marts import BAR_ORDER, PERFORMANCE_COLUMNS, daily_performance
 from closebook.operators.groups import top_per_key
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import join_large, lookup
 from closebook.operators.merge import upsert
 from closebook.sources.scratch import materialize, materialize_measured
 from closebook.sources.warehouse import DAY_KEY, Warehouse
@@ -47,7 +45,7 @@ def refresh_daily_performance(warehouse: Warehouse, staged: DataFrame) -> DataFr
     stored = affected_rows(mart.read().where(f"price_date >= '{extent['first_day']}'"), starts)
 
     differences = materialize(_differences(stored, recomputed))
-    upsert(mart, recomputed.join(differences.select(*DAY_KEY).distinct(), list(DAY_KEY), "semi"))
+    upsert(mart, join_large(recomputed, differences.select(*DAY_KEY).distinct(), DAY_KEY, "semi"))
     progress.append(affected.selectExpr("max(last_ingested_at) AS applied_through"))
     return differences.where("old_copies = 0").select(PERFORMANCE_COLUMNS)
 

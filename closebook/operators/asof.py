@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.sql import literal
 from closebook.operators.groups import first_per_key
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import lookup
 
 _BYTES_PER_CALENDAR_ROW = 64
 

@@ -27,9 +27,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should sort."""
+    """The keys with more rows than one task should sort, and their ``count``."""
     limit = max_group_rows(rows.sparkSession)
-    return rows.groupBy(*key).count().where(f"count > {limit}").drop("count")
+    return rows.groupBy(*key).count().where(f"count > {limit}")
 
 
 def colocate(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from closebook.functions.sql import exprs, literal
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import lookup
 from closebook.sources.scratch import materialize
 
 

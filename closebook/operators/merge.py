@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.config import max_broadcast_bytes
-from closebook.operators.lookup import planned_bytes
+from closebook.operators.joins import join_large, planned_bytes
 from closebook.sources.scratch import materialize_measured
 from closebook.sources.table import Table
 
@@ -65,8 +65,8 @@ def upsert(table: Table, changes: DataFrame) -> DataFrame:
     """
     batch = _stage(table, changes)
     if batch.count:
-        key = list(table.key)
-        kept = table.read(batch.months).join(batch.rows.select(key).distinct(), key, "anti")
+        replaced = batch.rows.select(*table.key).distinct()
+        kept = join_large(table.read(batch.months), replaced, table.key, "anti")
         table.rewrite(kept.unionByName(batch.rows.select(table.columns)))
     return batch.rows
 

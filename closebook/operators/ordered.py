@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.operators.groups import crowded_keys, top_per_key
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import lookup
 from closebook.sources.scratch import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -38,7 +38,7 @@ class OrderedGroups:
         crowded = crowded_keys(rows, self.key)
         if crowded.isEmpty():
             return self._whole(rows, step, running_sum)
-        crowded = materialize(crowded)
+        crowded = materialize(crowded.drop("count"))
         ordinary = self._whole(lookup(rows, crowded, self.key, "anti"), step, running_sum)
         sliced = self._sliced(lookup(rows, crowded, self.key, "semi"), step, running_sum)
         return ordinary.unionByName(sliced)

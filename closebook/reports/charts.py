@@ -11,7 +11,7 @@ from closebook.functions.numbers import round_half_up, ticks
 from closebook.functions.sql import exprs, literal
 from closebook.functions.stats import varies
 from closebook.operators.groups import first_per_key
-from closebook.operators.lookup import lookup
+from closebook.operators.joins import lookup
 from closebook.operators.ranking import number_rows
 
 
