@@ -34,8 +34,7 @@ def lookup(
     size = planned_bytes(dimension) if dimension_bytes is None else dimension_bytes
     if size <= max_broadcast_bytes(dimension.sparkSession):
         return facts.join(F.broadcast(dimension), list(key), how)
-    salts = F.lit(_LOOKUP_SALTS)
-    return _salted(facts.withColumn("_salts", salts), dimension.withColumn("_salts", salts), key, how)
+    return _salted(facts, dimension, key, how, salts=str(_LOOKUP_SALTS))
 
 
 def join_large(
@@ -50,11 +49,11 @@ def join_large(
         return facts.join(other, list(key), how)
     needed = f"int(least(ceil(count / {max_group_rows(spark)}), {_MAX_SALTS})) AS _salts"
     salts = materialize(crowded.selectExpr(*key, needed))
-    left, right = (lookup(side, salts, key, "left").fillna({"_salts": 1}) for side in (facts, other))
-    return _salted(left, right, key, how)
+    left, right = (lookup(side, salts, key, "left") for side in (facts, other))
+    return _salted(left, right, key, how, salts="coalesce(_salts, 1)").drop("_salts")
 
 
-def _salted(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    spread = left.selectExpr("* EXCEPT (_salts)", "spark_partition_id() % _salts AS _salt")
-    copies = right.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
+def _salted(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, salts: str) -> DataFrame:
+    spread = left.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = right.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")

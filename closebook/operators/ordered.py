@@ -21,8 +21,8 @@ class OrderedGroups:
     slices instead, and every slice borrows the ``before`` rows that precede it and the ``after``
     rows that follow it, so the result is the same.
 
-    ``key`` columns must not be null. ``order`` columns sort ascending with nulls last, and rows
-    that tie on all of them must be interchangeable.
+    ``order`` columns sort ascending with nulls last, and rows that tie on all of them must be
+    interchangeable. A group with a null in its ``key`` is never sliced.
     """
 
     key: Sequence[str]
