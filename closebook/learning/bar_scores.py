@@ -24,18 +24,20 @@ _DEGREES_OF_FREEDOM = 4
 _MEDIAN_TO_DEVIATION = 1.4826
 # Each learned scale is blended with a generic one, as if that had been seen on this many days.
 _PRIOR_DAYS = 10
-_PRIOR_SCALES = {"move": 0.02, "width": 0.02, "size": 0.7}
+_PRIOR_SCALES = {"own_move": 0.02, "width": 0.02, "size": 0.7}
+# The share of its market's move by which an asset may stray from it, on top of its own scale.
+_MARKET_SLACK = 0.25
 
 _BY_DATE = along(dated_by="date")
 _BROKEN_RULE = " OR ".join(f"({rule})" for rule in BAR_RULES.values())
 
 # How far a bar is from normal in each respect, in units of the ticker's own scale. A move that is
-# undone the next day points to an error far more than one that lasts.
+# undone the next day points to an error far more than one that lasts, and the undoing is no error.
 _DEVIATIONS = {
     "impossible_value": f"if({_BROKEN_RULE}, 100, 0)",
     "missing_close": "if(close IS NULL, 20, 0)",
     "price_spike": "if(move_in * move_out < 0, least(abs(move_in), abs(move_out)), 0) / move_scale",
-    "level_shift": "abs(move_in) / 2 / move_scale",
+    "level_shift": "least(abs(move_in), abs(level - level_two_before)) / 2 / move_scale",
     "odd_open": "least(abs(ln(open) - level), abs(ln(open) - level_before)) / move_scale",
     "wide_range": "greatest(width - usual_width, 0) / width_scale",
     "odd_volume": "abs(size - usual_size) / size_scale",
@@ -51,6 +53,7 @@ def score_bars(history: DataFrame, registry: DataFrame) -> DataFrame:
         "*",
         "level - level_before - market_in AS move_in",
         "level_after - level - market_out AS move_out",
+        f"hypot(own_move_scale, {_MARKET_SLACK} * peers) AS move_scale",
     )
     degrees = _DEGREES_OF_FREEDOM
     surprises = judged.selectExpr(
@@ -82,6 +85,7 @@ def _expectations(bars: DataFrame, registry: DataFrame) -> DataFrame:
         "width",
         "size",
         f"lag(level) IGNORE NULLS OVER ({_BY_DATE}) AS level_before",
+        f"lag(level, 2) IGNORE NULLS OVER ({_BY_DATE}) AS level_two_before",
         f"lead(level) IGNORE NULLS OVER ({_BY_DATE}) AS level_after",
     )
     days = materialize(with_market(days, registry).selectExpr("*", "level - level_before AS change"))
@@ -108,12 +112,14 @@ def _expectations(bars: DataFrame, registry: DataFrame) -> DataFrame:
     return centred.selectExpr(
         *BAR_KEY,
         "level_before",
+        "level_two_before",
         "level_after",
+        "peers",
         "market_in",
         f"lead(market_in, 1, 0D) OVER ({_BY_DATE}) AS market_out",
         "usual_width",
         "usual_size",
-        scale("move", "change - market_in"),
+        scale("own_move", "change - market_in"),
         scale("width", "width"),
         scale("size", "size - usual_size"),
     )

@@ -7,10 +7,10 @@ consecutive stored closes come back multiplied by the same factor.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.sql import exprs, literal
+from closebook.functions.sql import exprs
 from closebook.ingest.bars import registered
 from closebook.maintenance.revisions import compare_with_feed
 from closebook.operators.joins import lookup
@@ -32,29 +32,53 @@ def find_splits(
     Bars dated before ``split_date`` and loaded before ``adjusted_at`` are too high or low, and
     ``factor`` puts them right. ``evidence_days`` counts the restated closes that show it.
     """
-    step = literal(math.log(min_ratio))
+    step = math.log(min_ratio)
     compared = compare_with_feed(history, landed).where("(fetched_at <= ingested_at) IS NOT TRUE")
     stretches = _stretches_of_one_ratio(registered(compared, registry), step)
 
-    in_order = along(["ticker"], "stretch")
+    def following(column: str) -> str:
+        return f"lead({column}) OVER ({along(['ticker'], 'stretch')})"
+
     ends = stretches.selectExpr(
-        "*",
-        f"coalesce(lead(first_date) OVER ({in_order}), date_add(last_date, 1)) AS split_date",
-        f"least(first_fetched_at, lead(first_loaded_at) OVER ({in_order})) AS adjusted_at",
+        "ticker",
+        f"coalesce({following('first_date')}, date_add(last_date, 1)) AS split_date",
+        "ratio AS factor",
+        f"{following('first_close')} / last_close AS stored_jump",
+        f"least(first_fetched_at, {following('first_loaded_at')}) AS seen_at",
+        "last_fetched_at",
+        "last_loaded_at",
+        "evidence_days",
     )
-    # Closes that were fetched after the next adjustment already include its factor.
-    includes_next = f"last_fetched_at >= lead(adjusted_at) OVER ({in_order})"
-    splits = ends.selectExpr(
+    return _own_factors(ends, step).selectExpr(
         "ticker",
         "split_date",
-        f"ratio / if({includes_next}, lead(ratio) OVER ({in_order}), 1) AS factor",
-        "adjusted_at",
+        "factor",
+        # A bar that was loaded later but is still on the old scale moves the change after it.
+        "greatest(seen_at, last_loaded_at + INTERVAL 1 MICROSECOND) AS adjusted_at",
         "evidence_days",
     )
-    return splits.where(f"abs(ln(factor)) >= {step}")
 
 
-def _stretches_of_one_ratio(compared: DataFrame, step: str) -> DataFrame:
+def _own_factors(ends: DataFrame, step: float) -> DataFrame:
+    """Keep the ends of stretches that are splits, walking each ticker's from the newest back.
+
+    A ratio includes every later split that the feed had made by the time of its fetch. What remains
+    is a split if it is large enough and brings the stored closes on both sides closer together.
+    """
+
+    def add_if_split(found: Column, end: Column) -> Column:
+        included = F.filter(found, lambda later: later["seen_at"] <= end["last_fetched_at"])
+        factor = F.aggregate(included, end["factor"], lambda rest, later: rest / later["factor"])
+        jump = F.coalesce(end["stored_jump"], factor)
+        is_split = (F.abs(F.ln(factor)) >= step) & (F.abs(F.ln(jump / factor)) < F.abs(F.ln(jump)))
+        return F.when(is_split, F.array_append(found, end.withField("factor", factor))).otherwise(found)
+
+    newest_first = F.sort_array(F.collect_list(F.struct(*ends.columns)), asc=False)
+    per_ticker = ends.groupBy("ticker").agg(newest_first.alias("ends"))
+    return per_ticker.select(F.inline(F.aggregate("ends", F.slice("ends", 1, 0), add_if_split)))
+
+
+def _stretches_of_one_ratio(compared: DataFrame, step: float) -> DataFrame:
     """Cut each ticker's compared days wherever the ratio of feed to store changes for good.
 
     A running median of three hides single days, which are feed errors or late bars, not splits.
@@ -72,7 +96,10 @@ def _stretches_of_one_ratio(compared: DataFrame, step: str) -> DataFrame:
             "count(*) AS evidence_days",
             "min(price_date) AS first_date",
             "max(price_date) AS last_date",
+            "min_by(stored_close, price_date) AS first_close",
+            "max_by(stored_close, price_date) AS last_close",
             "min(ingested_at) AS first_loaded_at",
+            "max(ingested_at) AS last_loaded_at",
             "min(fetched_at) AS first_fetched_at",
             "max_by(fetched_at, price_date) AS last_fetched_at",
         )
@@ -94,8 +121,8 @@ def with_split_factor(history: DataFrame, splits: DataFrame, how: str = "left")
 def rebase_splits(table: Table, landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Rescale the stored prices that predate a split, and return the splits that were applied.
 
-    Volumes and load times stay as they are. Afterwards store and feed agree, so a rerun finds
-    nothing.
+    Volumes and load times stay as they are. Afterwards the series no longer jumps, so a rerun
+    finds nothing.
     """
     history = table.prepare().read()
     splits = materialize(find_splits(history, landed, registry))

@@ -100,7 +100,7 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"unmatched: {actual[len(expected):] or expected[len(actual):]}"
 
 
 def _sort_key(row):

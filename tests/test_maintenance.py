@@ -82,7 +82,7 @@ def test_a_rebase_puts_every_stored_bar_on_the_feeds_latest_scale(spark, warehou
     def quoted(splits, age, seen_at_age):
         close = 100.0 + age % 5
         for split_age, factor in splits.items():
-            close *= factor if seen_at_age <= split_age < age else 1
+            close /= factor if seen_at_age > split_age else 1
         return close
 
     # One bar is loaded late, on whatever scale then holds, and one is stored in cents.
