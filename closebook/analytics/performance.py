@@ -12,7 +12,7 @@ from closebook.config import MEAN_ROWS, RETURN_HORIZON_DAYS, VOLATILITY_ROWS
 from closebook.functions.numbers import percent_change
 from closebook.functions.sql import array_of, exprs
 from closebook.models.marts import BAR_ORDER
-from closebook.operators.groups import colocate, first_per_key
+from closebook.operators.groups import first_per_key_in_series
 from closebook.operators.series import (
     BY_TICKER,
     along,
@@ -76,7 +76,7 @@ def calendar_measures(closes: DataFrame) -> DataFrame:
 def roll_up(prices: DataFrame) -> DataFrame:
     """Weekly and monthly bars from staged daily ones, each with its return on the period before."""
     first_loaded = ", ".join(f"{column} NULLS LAST" for column in BAR_ORDER[1:])
-    days = first_per_key(colocate(prices, ["ticker"]), DAY_KEY, first_loaded).selectExpr(
+    days = first_per_key_in_series(prices, DAY_KEY, first_loaded).selectExpr(
         "*",
         "stack(2, 'week', date_sub(price_date, weekday(price_date)),"
         " 'month', trunc(price_date, 'month')) AS (grain, period_start)",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.analytics import anomalies, benchmark, currency, markets, performance
 from closebook.config import DEFAULT_AS_OF
 from closebook.models.assets import with_market
-from closebook.models.closes import daily_closes, daily_returns
+from closebook.models.closes import daily_closes, daily_returns, first_loaded, positive_closes
 from closebook.models.fx import DollarRates
 from closebook.models.staging import staged_prices, staged_rates
 from closebook.sources.folder import InputFolder
@@ -68,7 +68,8 @@ def fx_asof_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def usd_prices_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close in dollars, whatever its currency."""
     inputs = InputFolder(spark, data_dir)
-    closes, rates = daily_closes(inputs.price_history), DollarRates(inputs.exchange_rates)
+    closes = first_loaded(positive_closes(inputs.price_history))
+    rates = DollarRates(inputs.exchange_rates)
     return currency.closes_in_dollars(closes, inputs.asset_registry, rates)
 
 

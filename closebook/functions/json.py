@@ -6,23 +6,15 @@ _STRICT = (
 )
 
 
-def from_strict_json(text: str, members: str) -> str:
-    """Read the declared members of standard JSON; one of another type than declared is null."""
-    return f"from_json({text}, '{members}', {_STRICT})"
-
-
 def json_object(text: str, members: str) -> str:
-    """A generator of one row: the declared members, or null unless ``text`` is one whole object.
+    """The declared members; null unless ``text`` is one whole JSON object and they fit their types.
 
     ``from_json`` ignores whatever follows the first value. Here the text is parsed inside an
-    envelope whose last member is reached only if nothing follows it. Being a generator also keeps
-    the optimizer from copying the parse into every expression that uses a member.
-
-    Declare members as ``string`` or ``variant``, which accept any JSON value.
+    envelope whose last member is reached only if nothing follows. Any JSON value fits the types
+    ``string`` and ``variant``.
     """
-    envelope = from_strict_json(
-        f"""concat('{{"values":[', {text}, '],"complete":true}}')""",
-        f"values array<struct<{members}>>, complete boolean, _corrupt string",
-    )
-    only_value = "e -> if(e.complete AND e._corrupt IS NULL AND size(e.values) = 1, e.values[0], NULL)"
-    return f"explode_outer(transform(array({envelope}), {only_value}))"
+    envelope = f"""concat('{{"values":[', {text}, '],"complete":true}}')"""
+    schema = f"values array<struct<{members}>>, complete boolean, _corrupt string"
+    is_whole = "e.complete AND e._corrupt IS NULL AND size(e.values) = 1"
+    parsed = f"from_json({envelope}, '{schema}', {_STRICT})"
+    return f"transform(array({parsed}), e -> if({is_whole}, e.values[0], NULL))[0]"

@@ -28,6 +28,15 @@ def array_of(values: Iterable) -> str:
     return f"array({', '.join(literal(value) for value in values)})"
 
 
+def once(expression: str) -> str:
+    """Select a costly expression so that it is evaluated once per row.
+
+    The optimizer copies an ordinary column's expression into every filter on it. It does not do so
+    for a generator, of which a ``select`` may have one, at its top level.
+    """
+    return f"explode_outer(array({expression}))"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Columns for the DataFrame methods that take no SQL text, such as ``agg``."""
     return [F.expr(expression) for expression in expressions]

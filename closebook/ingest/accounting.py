@@ -21,7 +21,7 @@ def ticker_coverage(
             "count(date) AS bars_fetched",
             "count_if(date IS NULL) AS bars_failed",
             "count(DISTINCT if(date IS NULL, NULL, delivery_id)) AS deliveries",
-            "bigint(size(collect_set(date))) AS days",
+            "count(DISTINCT date) AS days",
             "min(date) AS first_date",
             "max(date) AS last_date",
             f"bool_or({in_lookback('date', as_of, lookback_days)}) AS recent",

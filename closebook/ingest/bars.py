@@ -4,12 +4,13 @@ A bar is valid if the registry lists its ticker exactly as written and its times
 real date. Missing or odd numbers never reject a bar; staging decides what is usable.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.dates import in_lookback, written_date
+from closebook.functions.dates import written_date
 from closebook.functions.numbers import finite, whole_units
+from closebook.functions.sql import once
 from closebook.operators.groups import first_per_key
 from closebook.operators.joins import lookup
 from closebook.sources.schemas import PRICES
@@ -26,7 +27,7 @@ def typed_bars(landed: DataFrame) -> DataFrame:
         "bar_id",
         "delivery_id",
         "ticker",
-        f"{written_date('ts')} AS date",
+        f"{once(written_date('ts'))} AS date",
         *(f"{finite(price)} AS {price}" for price in PRICES),
         f"{whole_units('volume')} AS volume",
         "fetched_at",
@@ -38,9 +39,13 @@ def keyed_bars(landed: DataFrame) -> DataFrame:
     return typed_bars(landed).where("ticker IS NOT NULL AND date IS NOT NULL")
 
 
-def within_lookback(bars: DataFrame, as_of: date, days: int) -> DataFrame:
-    """The bars dated in the ``days`` calendar days that end with ``as_of``, whenever fetched."""
-    return bars.where(in_lookback("date", as_of, days))
+def within_lookback(landed: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The landed bars dated in the ``days`` calendar days that end with ``as_of``.
+
+    ISO dates sort as text, so the filter is put on the text, where it reaches the Parquet scan.
+    """
+    end = as_of + timedelta(1)
+    return landed.where(f"ts >= '{end - timedelta(days)}' AND ts < '{end}'")
 
 
 def registered(bars: DataFrame, registry: DataFrame, *attributes: str) -> DataFrame:

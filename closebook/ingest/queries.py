@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.config import DAILY_LOOKBACK_DAYS, DEFAULT_AS_OF, HISTORICAL_LOOKBACK_DAYS
 from closebook.ingest import accounting, bars, rates, store, text_files
 from closebook.sources.folder import InputFolder
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
 
@@ -65,11 +66,12 @@ def ingest_fx_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine refused payloads, and list them, as currency ``*``, with skipped currencies."""
     warehouse = Warehouse.sandbox(spark)
     parsed = rates.parse_payloads(InputFolder(spark, data_dir).fx_payloads)
-    store.quarantine_payloads(warehouse, parsed)
+    flawed = materialize(rates.flawed_payloads(parsed))
+    store.quarantine_payloads(warehouse, flawed)
     refused = warehouse.refused_payloads.read().selectExpr(
         "payload_id", "fetch_date", "'*' AS quote_currency", "reason"
     )
-    skipped = rates.skipped_currencies(parsed).selectExpr("*", "'missing_rate' AS reason")
+    skipped = rates.skipped_currencies(flawed).selectExpr("*", "'missing_rate' AS reason")
     return refused.unionByName(skipped)
 
 
@@ -82,7 +84,7 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preview(inputs: InputFolder, as_of: date, lookback_days: int) -> DataFrame:
-    recent = bars.within_lookback(bars.keyed_bars(inputs.price_bars), as_of, lookback_days)
+    recent = bars.keyed_bars(bars.within_lookback(inputs.price_bars, as_of, lookback_days))
     return bars.first_offers(recent, inputs.asset_registry).select(bars.BAR_COLUMNS)
 
 

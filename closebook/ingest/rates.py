@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from closebook.config import BASE_CURRENCY, LISTED_CURRENCIES
-from closebook.functions.json import from_strict_json, json_object
+from closebook.functions.json import json_object
 from closebook.functions.numbers import finite, is_number
-from closebook.functions.sql import literal
+from closebook.functions.sql import literal, once
 from closebook.operators.groups import first_per_key
 from closebook.sources.warehouse import RATE_KEY
 
@@ -22,17 +22,20 @@ def parse_payloads(payloads: DataFrame, currencies: Sequence[str] = LISTED_CURRE
     Rates are read as text, because a numeric type would lose the quoted ones.
     """
     members = ", ".join(f"`{currency}` string" for currency in currencies)
-    rates = from_strict_json("body", f"rates struct<{members}>")
-    parsed = payloads.selectExpr("*", f"{json_object('body', 'result string')} AS answer")
-    parsed = parsed.selectExpr("*", f"explode_outer(array({rates}.rates)) AS rates")
+    document = json_object("body", f"result string, rates struct<{members}>")
+    # Only a body that does not fit is parsed again, to tell broken JSON from misshapen rates.
+    result_only = json_object("body", "result string")
+    answer = f"if(document IS NULL, {result_only}, struct(document.result AS result))"
+    parsed = payloads.selectExpr("*", f"{once(document)} AS document")
+    parsed = parsed.selectExpr("*", "document.rates AS rates", f"{once(answer)} AS answer")
 
     def quote(currency: str) -> str:
         text = f"rates.`{currency}`"
         rate = f"if({is_number(text)}, {finite(f'try_cast({text} AS double)')}, NULL)"
         return f"struct({literal(currency)} AS quote_currency, {text} AS text, {rate} AS rate)"
 
-    quoted = parsed.selectExpr("*", f"array({', '.join(map(quote, currencies))}) AS quotes")
-    return quoted.selectExpr(
+    quotes = f"array({', '.join(map(quote, currencies))})"
+    return parsed.selectExpr("*", f"{once(quotes)} AS quotes").selectExpr(
         *payloads.columns,
         "quotes",
         """CASE WHEN answer IS NULL THEN 'bad_json'
@@ -47,6 +50,11 @@ def good_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL")
 
 
+def flawed_payloads(parsed: DataFrame) -> DataFrame:
+    """The payloads that are refused or lack a listed currency."""
+    return parsed.where("reason IS NOT NULL OR exists(quotes, q -> q.rate IS NULL)")
+
+
 def offered_rates(parsed: DataFrame) -> DataFrame:
     """One row per good payload row and listed currency with a number, dated by the fetch."""
     quotes = good_payloads(parsed).selectExpr(

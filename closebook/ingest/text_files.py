@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from closebook.functions.dates import written_date
 from closebook.functions.json import json_object
 from closebook.functions.numbers import finite, is_number, whole_units
-from closebook.functions.sql import literal
+from closebook.functions.sql import literal, once
 from closebook.sources.schemas import PRICES
 
 _NUMBERS = (*PRICES, "volume")
@@ -26,7 +26,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``.csv`` files, without headers and empty lines, as bars with a status."""
     header = literal(",".join(_FIELDS))
     records = lines.where(f"endswith(file_name, '.csv') AND line_text NOT IN ('', {header})")
-    records = records.selectExpr("*", f"from_csv(line_text, '{_CSV_SCHEMA}', {_CSV_OPTIONS}) AS bar")
+    bar = f"from_csv(line_text, '{_CSV_SCHEMA}', {_CSV_OPTIONS})"
+    records = records.selectExpr("*", f"{once(bar)} AS bar")
     cut_off_inside_quotes = """line_text RLIKE ',"[^",]*+$'"""
     return _with_status(
         records,
@@ -38,7 +39,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines of ``.jsonl`` files as bars with a status."""
     records = lines.where("endswith(file_name, '.jsonl') AND line_text != ''")
-    records = records.selectExpr("*", f"{json_object('line_text', _JSON_SCHEMA)} AS bar")
+    records = records.selectExpr("*", f"{once(json_object('line_text', _JSON_SCHEMA))} AS bar")
     return _with_status(
         records,
         is_whole="bar IS NOT NULL",

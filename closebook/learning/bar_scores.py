@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.sql import exprs, literal
 from closebook.models.assets import with_market
-from closebook.operators.groups import colocate, first_per_key
+from closebook.operators.groups import first_per_key_in_series
 from closebook.operators.joins import join_large, lookup
 from closebook.operators.series import along
 from closebook.quality.audits import BAR_RULES
@@ -75,11 +75,8 @@ def score_bars(history: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _expectations(bars: DataFrame, registry: DataFrame) -> DataFrame:
     """Per ticker and date: the closes around it, its market's part in them, and the usual scales."""
-    days = first_per_key(
-        colocate(bars, ["ticker"]),
-        BAR_KEY,
-        "level IS NULL, ingested_at NULLS LAST, level, width, size",
-    ).selectExpr(
+    best_first = "level IS NULL, ingested_at NULLS LAST, level, width, size"
+    days = first_per_key_in_series(bars, BAR_KEY, best_first).selectExpr(
         *BAR_KEY,
         "level",
         "width",

@@ -4,16 +4,21 @@ The marts keep repeated keys so that the checks can find them. Analytics starts
 where a ticker has at most one row per calendar day.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from closebook.functions.numbers import percent_change
+from closebook.functions.sql import literal
 from closebook.models.staging import staged_prices
-from closebook.operators.groups import colocate, first_per_key
+from closebook.operators.groups import first_per_key, first_per_key_in_series
 from closebook.operators.series import BY_TICKER
 from closebook.sources.warehouse import DAY_KEY
 
 CLOSE_COLUMNS = ["ticker", "price_date", "close_price", "ingested_at"]
 
+_FIRST_LOADED = "ingested_at NULLS LAST, close_price"
+
 
 def positive_closes(history: DataFrame) -> DataFrame:
     """The staged closes above zero, repeats included."""
@@ -22,12 +27,12 @@ def positive_closes(history: DataFrame) -> DataFrame:
 
 def first_loaded(closes: DataFrame) -> DataFrame:
     """One close per ticker and date: the one loaded first, as an insert-only load would keep."""
-    return first_per_key(closes, DAY_KEY, "ingested_at NULLS LAST, close_price")
+    return first_per_key(closes, DAY_KEY, _FIRST_LOADED)
 
 
 def daily_closes(history: DataFrame) -> DataFrame:
-    """One positive ``close_price`` per ticker and ``price_date``, with its load time."""
-    return first_loaded(colocate(positive_closes(history), ["ticker"]))
+    """One positive ``close_price`` per ticker and ``price_date``, partitioned by ticker."""
+    return first_per_key_in_series(positive_closes(history), DAY_KEY, _FIRST_LOADED)
 
 
 def returns_between(closes: DataFrame) -> DataFrame:
@@ -41,3 +46,11 @@ def returns_between(closes: DataFrame) -> DataFrame:
 def daily_returns(history: DataFrame) -> DataFrame:
     """The returns between the daily closes of the raw price table."""
     return returns_between(daily_closes(history))
+
+
+def returns_since(history: DataFrame, first_day: date) -> DataFrame:
+    """The daily returns from ``first_day`` on. Of all older closes, one per ticker is shuffled."""
+    closes, is_recent = positive_closes(history), f"price_date >= {literal(first_day)}"
+    older = closes.where(f"NOT {is_recent}")
+    last_before = first_per_key(older, ["ticker"], f"price_date DESC, {_FIRST_LOADED}")
+    return returns_between(first_loaded(closes.where(is_recent)).unionByName(last_before))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from closebook.config import VOLATILITY_ROWS
 from closebook.functions.sql import exprs, literal
-from closebook.models.marts import BAR_ORDER, PERFORMANCE_COLUMNS, daily_performance
+from closebook.models.marts import NEWEST_BAR_FIRST, PERFORMANCE_COLUMNS, daily_performance
 from closebook.operators.groups import top_per_key
 from closebook.operators.joins import join_large, lookup
 from closebook.operators.merge import upsert
@@ -39,8 +39,7 @@ def refresh_daily_performance(warehouse: Warehouse, staged: DataFrame) -> DataFr
         return mart.read(months=[]).select(PERFORMANCE_COLUMNS)
 
     starts = affected.select("ticker", "affected_from")
-    newest_first = ", ".join(f"{column} DESC NULLS FIRST" for column in BAR_ORDER)
-    bars = materialize(with_run_up(staged, starts, newest_first).drop("affected_from"))
+    bars = materialize(with_run_up(staged, starts, NEWEST_BAR_FIRST).drop("affected_from"))
     recomputed = materialize(affected_rows(daily_performance(bars), starts))
     stored = affected_rows(mart.read().where(f"price_date >= '{extent['first_day']}'"), starts)
 

@@ -1,6 +1,6 @@
 """The three marts: daily performance, the executive summary, and currency impact."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -17,9 +17,12 @@ from closebook.functions.numbers import round_half_up, rounded_return, ticks
 from closebook.functions.sql import literal
 from closebook.models.assets import with_currency
 from closebook.models.fx import rate_timeline
+from closebook.operators.groups import crowded_keys, first_per_key, top_per_key
 from closebook.operators.ordered import OrderedGroups
 from closebook.operators.series import latest_with_anchors
 from closebook.sources import schemas
+from closebook.sources.scratch import materialize
+from closebook.sources.warehouse import DAY_KEY
 
 # The order of a ticker's bars. The columns after the date only settle repeated keys.
 BAR_ORDER = (
@@ -32,6 +35,7 @@ BAR_ORDER = (
     "volume",
     "ticker_name",
 )
+NEWEST_BAR_FIRST = ", ".join(f"{column} DESC NULLS FIRST" for column in BAR_ORDER)
 PERFORMANCE_COLUMNS = [name for name in schemas.DAILY_PERFORMANCE.names if name != "is_last_of_day"]
 
 # The oldest return in a volatility frame needs the close before it, hence a full frame of history.
@@ -44,14 +48,25 @@ def daily_performance(staged: DataFrame) -> DataFrame:
     Volatility is the sample standard deviation of the rounded returns, not annualised.
     ``is_last_of_day`` marks the bar that stands for its date where a key is repeated.
     """
+    return _rounded(_TICKER_BARS.apply(staged, _trailing_measures))
+
+
+def returns_from_staging(staged: DataFrame, first_day: date) -> DataFrame:
+    """The daily mart's returns from ``first_day`` on, without building the mart."""
+    is_recent = f"price_date >= {literal(first_day)}"
+    last_before = first_per_key(staged.where(f"NOT {is_recent}"), ["ticker"], NEWEST_BAR_FIRST)
+    performance = daily_performance(staged.where(is_recent).unionByName(materialize(last_before)))
+    return performance.where(is_recent).select(*DAY_KEY, "ticker_name", "daily_return_pct")
+
+
+def _rounded(measured: DataFrame) -> DataFrame:
     mean = f"close_ticks / (closes * 1e{PRICE_PLACES})"
-    measured = _TICKER_BARS.apply(staged, _trailing_measures).selectExpr(
+    return measured.selectExpr(
         "*",
         f"{round_half_up(mean, PRICE_PLACES)} AS rolling_7d_avg_price",
         f"{round_half_up('volatility', PRICE_PLACES)} AS rolling_30d_volatility",
         "NOT next_date <=> price_date AS is_last_of_day",
-    )
-    return measured.select(schemas.DAILY_PERFORMANCE.names)
+    ).select(schemas.DAILY_PERFORMANCE.names)
 
 
 def _trailing_measures(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -93,11 +108,23 @@ def latest_snapshot(performance: DataFrame) -> DataFrame:
     )
 
 
-def executive_summary(
-    performance: DataFrame, registry: DataFrame, generated_at: datetime
-) -> DataFrame:
+def snapshot_from_staging(staged: DataFrame) -> DataFrame:
+    """``latest_snapshot`` without building the daily mart.
+
+    A ticker's last 31 dates hold both its 30-day anchor and the closes behind its volatility. Spark
+    drops the older ones in each map task, before the shuffle.
+    """
+    depth = max(VOLATILITY_ROWS, *RETURN_HORIZON_DAYS) + 1
+    if not crowded_keys(staged, ["ticker"]).isEmpty():
+        staged = top_per_key(staged, DAY_KEY, NEWEST_BAR_FIRST, depth)
+    age = "dense_rank() OVER (PARTITION BY ticker ORDER BY price_date DESC)"
+    recent = staged.selectExpr("*", f"{age} AS age").where(f"age <= {depth}")
+    return latest_snapshot(_rounded(_trailing_measures(recent, _TICKER_BARS.window)))
+
+
+def executive_summary(snapshot: DataFrame, registry: DataFrame, generated_at: datetime) -> DataFrame:
     """The latest snapshot, with each asset's currency and the build's time, given in UTC."""
-    summary = with_currency(latest_snapshot(performance), registry).selectExpr(
+    summary = with_currency(snapshot, registry).selectExpr(
         "*",
         "currency AS price_currency",
         f"TIMESTAMP '{generated_at.isoformat()}Z' AS summary_generated_at",

@@ -39,9 +39,9 @@ def publish_daily_performance(warehouse: Warehouse, prices: DataFrame) -> DataFr
 
 
 def publish_executive_summary(
-    warehouse: Warehouse, performance: DataFrame, registry: DataFrame
+    warehouse: Warehouse, snapshot: DataFrame, registry: DataFrame
 ) -> DataFrame:
-    summary = marts.executive_summary(performance, registry, utc_now())
+    summary = marts.executive_summary(snapshot, registry, utc_now())
     return _table(warehouse, "mart_executive_summary", summary)
 
 
@@ -59,7 +59,8 @@ def publish_models(
 
     def performance_then_summary() -> tuple[DataFrame, DataFrame]:
         performance = publish_daily_performance(warehouse, prices)
-        return performance, publish_executive_summary(warehouse, performance, registry)
+        snapshot = marts.latest_snapshot(performance)
+        return performance, publish_executive_summary(warehouse, snapshot, registry)
 
     (performance, summary), impact = run_together(
         warehouse.spark,

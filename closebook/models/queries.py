@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.sql import literal
 from closebook.models import publish
 from closebook.models.incremental import refresh_daily_performance
-from closebook.models.marts import PERFORMANCE_COLUMNS, daily_performance
+from closebook.models.marts import PERFORMANCE_COLUMNS, snapshot_from_staging
 from closebook.models.staging import staged_prices, staged_rates
 from closebook.sources.folder import InputFolder
 from closebook.sources.warehouse import Warehouse
@@ -33,9 +33,9 @@ def mart_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per asset: latest close, returns over 1, 7 and 30 days, and volatility."""
     inputs = InputFolder(spark, data_dir)
-    performance = daily_performance(staged_prices(inputs.price_history))
+    snapshot = snapshot_from_staging(staged_prices(inputs.price_history))
     return publish.publish_executive_summary(
-        Warehouse.sandbox(spark), performance, inputs.asset_registry
+        Warehouse.sandbox(spark), snapshot, inputs.asset_registry
     )
 
 

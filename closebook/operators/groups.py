@@ -32,10 +32,14 @@ def crowded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where(f"count > {limit}")
 
 
-def colocate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition by ``key``, so that all later steps on it or a finer key share one shuffle.
+def first_per_key_in_series(
+    rows: DataFrame, key: Sequence[str], order: str, series: str = "ticker"
+) -> DataFrame:
+    """``first_per_key``, partitioned by the ``series`` column of the key for the windows to come.
 
-    The keys are counted first. If one is crowded the rows stay where they are, and the next step
-    reduces them on its own finer key before anything is brought together.
+    One shuffle by series serves both steps, unless a series is crowded. Then its rows are reduced
+    on the whole key first, and only what remains is brought together.
     """
-    return rows.repartition(*key) if crowded_keys(rows, key).isEmpty() else rows
+    if crowded_keys(rows, [series]).isEmpty():
+        return first_per_key(rows.repartition(series), key, order)
+    return first_per_key(rows, key, order).repartition(series)

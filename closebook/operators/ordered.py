@@ -1,17 +1,21 @@
 """Window functions over groups of any size."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.config import max_group_rows, shuffle_partitions
 from closebook.operators.groups import crowded_keys, top_per_key
 from closebook.operators.joins import lookup
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, materialize_measured
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+_SLICES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -38,28 +42,39 @@ class OrderedGroups:
         crowded = crowded_keys(rows, self.key)
         if crowded.isEmpty():
             return self._whole(rows, step, running_sum)
-        crowded = materialize(crowded.drop("count"))
+        crowded, measured = materialize_measured(crowded, "sum(count) AS rows")
+        spark = rows.sparkSession
+        slices = math.ceil(measured["rows"] / max_group_rows(spark))
+        slices = min(slices, _SLICES_PER_PARTITION * shuffle_partitions(spark))
         ordinary = self._whole(lookup(rows, crowded, self.key, "anti"), step, running_sum)
-        sliced = self._sliced(lookup(rows, crowded, self.key, "semi"), step, running_sum)
+        sliced = self._sliced(lookup(rows, crowded, self.key, "semi"), slices, step, running_sum)
         return ordinary.unionByName(sliced)
 
+    @property
+    def window(self) -> WindowSpec:
+        """The ordinary window, for groups that are known to be small."""
+        return _window(self.key, self.order)
+
     def _whole(self, rows: DataFrame, step: WindowStep, running_sum: str | None) -> DataFrame:
-        window = _window(self.key, self.order)
+        window = self.window
         return _accumulate(step(rows, window), running_sum, window)
 
-    def _sliced(self, rows: DataFrame, step: WindowStep, running_sum: str | None) -> DataFrame:
+    def _sliced(
+        self, rows: DataFrame, slices: int, step: WindowStep, running_sum: str | None
+    ) -> DataFrame:
+        """The number of tasks is set, since copies compress so well that Spark would merge them."""
         slice_key = [*self.key, "_slice"]
         # Ids let exact copies be parted. They are stored before anything is shuffled by them, and
-        # so are the sampled slice bounds, which keeps a retried task from seeing other ones.
+        # so are the sampled slices, which keeps a retried task from seeing other ones.
         numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-        ranges = numbered.repartitionByRange(*_ascending([*self.key, *self.order, "_id"]))
+        ranges = numbered.repartitionByRange(slices, *_ascending([*self.key, *self.order, "_id"]))
         own = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
         padded = own.withColumn("_own", F.lit(True)).unionByName(
             self._borrowed(own).withColumn("_own", F.lit(False))
         )
         window = _window(slice_key, [*self.order, "_id"])
-        measured = step(padded, window).where("_own")
+        measured = step(padded.repartitionById(slices, "_slice"), window).where("_own")
         result = _accumulate(measured, running_sum, window)
         if running_sum:
             earlier = _window(self.key, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Numbering a whole table without passing it through one task."""
+"""Sorting and numbering a whole table without passing it through one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 from closebook.sources.scratch import materialize
 
 
+def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for a small result that is costly to compute.
+
+    A sort runs its input twice, first to sample range bounds. After a shuffle, that only rereads
+    the shuffled rows.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add a bigint that counts the rows from 1 in the given total order.
 
     Rows are cut into consecutive ranges and numbered within each; the sizes of the earlier ranges
     are then added. Those sizes are one row per shuffle partition, hence safe to broadcast.
     """
-    ranges = materialize(rows).repartitionByRange(*order)
+    ranges = rows.hint("rebalance").repartitionByRange(*order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     sizes = sliced.groupBy("_slice").count()
     offsets = sizes.selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) - count AS _offset")

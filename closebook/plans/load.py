@@ -54,7 +54,7 @@ def run_load(
     warehouse.create_raw_tables()
 
     def load_prices(now: datetime) -> MergeCounts:
-        recent = within_lookback(keyed_bars(landing.price_bars), day, lookback_days)
+        recent = keyed_bars(within_lookback(landing.price_bars, day, lookback_days))
         return store_bars(warehouse, recent, landing.asset_registry, now)
 
     def load_rates(now: datetime) -> MergeCounts:

@@ -12,7 +12,7 @@ from closebook.functions.sql import exprs, literal
 from closebook.functions.stats import varies
 from closebook.operators.groups import first_per_key
 from closebook.operators.joins import lookup
-from closebook.operators.ranking import number_rows
+from closebook.operators.ranking import number_rows, sort_result
 
 
 def market_overview(snapshot: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def market_overview(snapshot: DataFrame) -> DataFrame:
         "volatility_30d",
         "latest_price_date AS as_of",
     )
-    return overview.orderBy(F.desc_nulls_last("return_1d_pct"), "ticker")
+    return sort_result(overview, F.desc_nulls_last("return_1d_pct"), "ticker")
 
 
 def indexed_prices(
@@ -40,7 +40,8 @@ def indexed_prices(
     based = lookup(shown, firsts.selectExpr("ticker", "close_price AS start"), ["ticker"])
     index = round_half_up(f"try_divide({ticks('close_price')} * 100, {ticks('start')})", 2)
     indexed = based.selectExpr("price_date", "ticker_name AS asset", f"{index} AS indexed_price")
-    return indexed.orderBy("price_date", F.asc_nulls_last("asset"))
+    # The last sort key only spreads the repeats of one asset and date over several tasks.
+    return indexed.orderBy("price_date", F.asc_nulls_last("asset"), F.spark_partition_id())
 
 
 def fx_trend(rates: DataFrame, as_of: date, days: int = FX_TREND_DAYS) -> DataFrame:
@@ -55,7 +56,7 @@ def volatility_ranking(snapshot: DataFrame) -> DataFrame:
     ranked = snapshot.where("volatility_30d IS NOT NULL").selectExpr(
         "ticker_name AS asset", "volatility_30d", "latest_price_date AS as_of"
     )
-    return ranked.orderBy(F.desc("volatility_30d"), F.asc_nulls_last("asset"))
+    return sort_result(ranked, F.desc("volatility_30d"), F.asc_nulls_last("asset"))
 
 
 def return_ranking(snapshot: DataFrame) -> DataFrame:

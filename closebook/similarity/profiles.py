@@ -1,7 +1,7 @@
 """Recent returns as one vector per ticker."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import CHART_DAYS
-from closebook.functions.dates import since
+from closebook.models.closes import returns_since
 from closebook.sources.scratch import materialize
 
 MIN_PROFILE_RETURNS = 30
 
 
-def recent_series(returns: DataFrame, as_of: date, days: int = CHART_DAYS) -> DataFrame:
+def recent_series(history: DataFrame, as_of: date, days: int = CHART_DAYS) -> DataFrame:
     """Per ticker, its recent ``returns`` and their ``days`` as numbers, both in date order."""
-    recent = returns.where(since("price_date", as_of, days))
+    recent = returns_since(history, as_of - timedelta(days))
     points = "sort_array(collect_list(struct(unix_date(price_date) AS day, return_pct)))"
     series = recent.groupBy("ticker").agg(F.expr(f"{points} AS points"))
     return series.selectExpr("ticker", "points.day AS days", "points.return_pct AS returns")

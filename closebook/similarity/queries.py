@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import DEFAULT_AS_OF
-from closebook.models.closes import daily_returns
 from closebook.similarity.clusters import families
 from closebook.similarity.factor import factor_loadings
 from closebook.similarity.profiles import Profiles, recent_series
@@ -42,4 +41,4 @@ def market_factor(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
 
 
 def _series(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return recent_series(daily_returns(InputFolder(spark, data_dir).price_history), as_of)
+    return recent_series(InputFolder(spark, data_dir).price_history, as_of)

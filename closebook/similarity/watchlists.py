@@ -12,9 +12,10 @@ _SCHEMA = (
     "watchlist_id bigint, ticker_a string, ticker_b string,"
     " shared_days bigint, covariance double, correlation double"
 )
+_MIN_SPREAD = 1e-3
 
 
-def correlation_matrices(series: DataFrame, registry: DataFrame, block_rows: int = 128) -> DataFrame:
+def correlation_matrices(series: DataFrame, registry: DataFrame, block_rows: int = 256) -> DataFrame:
     """For every two tickers of a watchlist, how their returns vary together on shared days.
 
     The result is one row per pair, so it grows with the square of a watchlist's size. Nothing
@@ -31,10 +32,8 @@ def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     x, y = (on_axis(side["days"], side["returns"], axis) for side in (left, right))
     overlaps = np.isfinite(x).astype(float) @ np.isfinite(y).T
     i, j = np.nonzero(np.triu(overlaps, 1) if left is right else overlaps)
-
-    shared = np.isfinite(x)[i] & np.isfinite(y)[j]
-    dx, dy = _deviations(x[i], shared), _deviations(y[j], shared)
-    sxy, sxx, syy = (np.einsum("ij,ij->i", a, b) for a, b in ((dx, dy), (dx, dx), (dy, dy)))
+    days = overlaps[i, j]
+    sxy, sxx, syy = _central_sums(x, y, i, j, days)
     first, second = left["ticker"].to_numpy()[i], right["ticker"].to_numpy()[j]
     # 0 / 0 gives NaN, which reaches Spark as null.
     with np.errstate(invalid="ignore"):
@@ -43,13 +42,34 @@ def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
                 "watchlist_id": left["watchlist_id"].iat[0],
                 "ticker_a": np.minimum(first, second),
                 "ticker_b": np.maximum(first, second),
-                "shared_days": overlaps[i, j].astype(np.int64),
-                "covariance": sxy / (overlaps[i, j] - 1),
+                "shared_days": days.astype(np.int64),
+                "covariance": sxy / (days - 1),
                 "correlation": sxy / np.sqrt(sxx * syy),
             }
         )
 
 
+def _central_sums(
+    x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray, days: np.ndarray
+) -> np.ndarray:
+    """For rows ``x[i]`` and ``y[j]``, the sums of xy, xx and yy about their shared days' means.
+
+    Matrix products give them for a whole tile at once, but lose their digits where a side barely
+    varies on the shared days. Those few pairs are summed again from their deviations.
+    """
+    has_x, has_y = np.isfinite(x), np.isfinite(y)
+    a, b = np.nan_to_num(x), np.nan_to_num(y)
+    sum_x, sum_y, sum_xy, sum_xx, sum_yy = (
+        (p @ q.T)[i, j] for p, q in ((a, has_y), (has_x, b), (a, b), (a * a, has_y), (has_x, b * b))
+    )
+    sums = np.array([sum_xy, sum_xx, sum_yy]) - np.array([sum_x * sum_y, sum_x**2, sum_y**2]) / days
+    unsure = (sums[1] < _MIN_SPREAD * sum_xx) | (sums[2] < _MIN_SPREAD * sum_yy)
+    shared = has_x[i[unsure]] & has_y[j[unsure]]
+    dx, dy = _deviations(x[i[unsure]], shared), _deviations(y[j[unsure]], shared)
+    sums[:, unsure] = [(p * q).sum(axis=1) for p, q in ((dx, dy), (dx, dx), (dy, dy))]
+    return sums
+
+
 def _deviations(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Each row less its mean over the shared days, and 0 elsewhere.
 

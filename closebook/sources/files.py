@@ -1,6 +1,12 @@
-"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+"""Writing and inspecting files, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for doubles. Prices rarely repeat, so it is wasted work."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
 
 
 class Location:

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from closebook.functions.sql import exprs
-from closebook.sources.files import Location
+from closebook.sources.files import Location, parquet_writer
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -24,7 +24,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from closebook.functions.sql import literal
-from closebook.sources.files import Location
+from closebook.sources.files import Location, parquet_writer
 
 _MONTH = "month"
 
@@ -116,7 +116,8 @@ class Table:
         return rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, *self.key)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(_MONTH) if self.dated_by else rows.write
+        writer = parquet_writer(rows)
+        return writer.partitionBy(_MONTH) if self.dated_by else writer
 
     def _replace(self, rows: DataFrame, path: str, scope: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from closebook.config import MAX_GROUP_ROWS
 from closebook.operators.asof import Timeline
 from closebook.operators.components import connected_components
-from closebook.operators.groups import colocate, first_per_key
+from closebook.operators.groups import first_per_key, first_per_key_in_series
 from closebook.operators.joins import join_large, lookup
 from closebook.operators.median import exact_median
 from closebook.operators.ordered import OrderedGroups
@@ -34,8 +34,8 @@ def tasks_holding(rows, condition):
     return len({row.task for row in placed.collect()})
 
 
-@pytest.mark.parametrize("partitions", [3, 60])
-def test_sliced_windows_equal_whole_ones(spark, tight_limits, partitions):
+@pytest.mark.parametrize("slice_rows", [5, 50])
+def test_sliced_windows_equal_whole_ones(spark, slice_rows):
     def step(rows, window):
         return rows.withColumns(
             {
@@ -48,16 +48,20 @@ def test_sliced_windows_equal_whole_ones(spark, tight_limits, partitions):
     rows, window = skewed(spark), Window.partitionBy("k").orderBy(F.asc_nulls_last("v"))
     running = F.sum("total").over(window.rowsBetween(Window.unboundedPreceding, 0))
     expected = step(rows, window).withColumn("total", running).collect()
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with settings(spark, {MAX_GROUP_ROWS: slice_rows, "spark.sql.shuffle.partitions": 30}):
         result = OrderedGroups(["k"], ["v"], before=9, after=2).apply(rows, step, "total")
         assert_same_rows(result.collect(), expected)
-        assert tasks_holding(result, "k = 0") >= partitions / 3
+        assert tasks_holding(result, "k = 0") >= 250 / slice_rows
 
 
-def test_a_crowded_key_is_not_brought_together(spark):
-    assert tasks_holding(colocate(skewed(spark), ["k"]), "k = 0") == 1
+def test_a_crowded_series_is_reduced_before_it_is_brought_together(spark):
+    def shuffles():
+        rows = first_per_key_in_series(skewed(spark), ["k", "v"], "v", series="k")
+        return physical_plan(rows).count("Exchange")
+
+    assert shuffles() == 1
     with settings(spark, {MAX_GROUP_ROWS: 100}):
-        assert tasks_holding(colocate(skewed(spark), ["k"]), "k = 0") == 6
+        assert shuffles() == 2
 
 
 def test_first_per_key_reduces_before_the_shuffle(spark):

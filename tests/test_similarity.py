@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closebook.models.closes import daily_returns
 from closebook.similarity import queries
 from closebook.similarity.clusters import NEGLIGIBLE_CHANCE, families
 from closebook.similarity.profiles import Profiles, recent_series
@@ -71,7 +70,7 @@ def test_the_search_is_exhaustive_until_hashing_pays():
 
 def test_a_watchlist_in_many_tiles_gives_the_same_matrix(spark, sample_dir):
     inputs = InputFolder(spark, sample_dir)
-    series = recent_series(daily_returns(inputs.price_history), TODAY)
+    series = recent_series(inputs.price_history, TODAY)
     matrices = correlation_matrices(series, inputs.asset_registry, block_rows=2)
     assert_matches_spec(matrices, "watchlist_correlation_matrix", sample_dir)
 
