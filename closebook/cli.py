@@ -5,7 +5,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +15,7 @@ from closebook.ingest import store, text_files
 from closebook.ingest.rates import parse_payloads
 from closebook.maintenance import housekeeping, revisions, splits
 from closebook.models.incremental import refresh_daily_performance
+from closebook.models.metastore import register_warehouse
 from closebook.models.publish import open_models
 from closebook.models.staging import staged_prices
 from closebook.plans.catch_up import run_catch_up
@@ -29,6 +29,7 @@ from closebook.streaming.inbox import Inbox
 
 log = logging.getLogger(__name__)
 
+FORMATS = ("parquet", "csv", "json")
 STREAMS = ("prices", "fx", "usd-prices", "performance", "board", "alerts")
 
 
@@ -41,7 +42,7 @@ class Jobs:
 
     def __init__(self, spark: SparkSession, options: Namespace):
         self.options = options
-        self.inputs = InputFolder(spark, options.inputs)
+        self.inputs = InputFolder(spark, options.inputs, options.input_format)
         self.warehouse = Warehouse(spark, options.warehouse)
         self.day = options.as_of or utc_now().date()
 
@@ -64,10 +65,11 @@ class Jobs:
         run_catch_up(self.inputs, self.warehouse)
 
     def load_files(self) -> None:
-        """Store the bars of landed CSV and JSON-lines files."""
+        """Parse landed CSV and JSON lines, and merge their bars into the raw layer."""
         lines = self.inputs.bar_lines
         parsed = text_files.parse_csv_lines(lines).unionByName(text_files.parse_json_lines(lines))
-        store.store_lines(self.warehouse, parsed)
+        bars = text_files.as_keyed_bars(store.store_lines(self.warehouse, parsed), utc_now())
+        store.store_bars(self.warehouse, bars, self.inputs.asset_registry)
 
     def quarantine(self) -> None:
         """Set aside the landed bars and payloads that cannot be loaded."""
@@ -92,6 +94,10 @@ class Jobs:
         models = open_models(self.warehouse)
         publish_dashboard(self.warehouse, models, self.inputs.asset_registry, self.day)
 
+    def register(self) -> None:
+        """Expose the raw, staging and marts layers in the session's catalog."""
+        register_warehouse(self.warehouse, self.options.prefix)
+
     def correct(self) -> None:
         """Apply the feed's latest corrections to the stored bars."""
         bars, registry = self.inputs.price_bars, self.inputs.asset_registry
@@ -113,24 +119,22 @@ class Jobs:
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
         inbox = Inbox(self.options.inbox, self.options.poll_every)
-        start = self._stream_starter(self.options.name)
-        start(self.warehouse, inbox).awaitTermination()
-
-    def _stream_starter(self, name: str) -> Callable:
-        match name:
+        warehouse, registry = self.warehouse, lambda: self.inputs.asset_registry
+        match self.options.name:
             case "prices":
-                return partial(loads.start_price_load, registry=self.inputs.asset_registry)
+                query = loads.start_price_load(warehouse, inbox, registry)
             case "fx":
-                return loads.start_rate_load
+                query = loads.start_rate_load(warehouse, inbox)
             case "usd-prices":
-                registry, rates = self.inputs.asset_registry, self.warehouse.exchange_rates.read()
-                return partial(loads.start_dollar_prices, registry=registry, raw_rates=rates)
+                rates = warehouse.exchange_rates.read
+                query = loads.start_dollar_prices(warehouse, inbox, registry, rates)
             case "performance":
-                return performance.start_live_performance
+                query = performance.start_live_performance(warehouse, inbox)
             case "board":
-                return partial(performance.start_live_board, registry=self.inputs.asset_registry)
+                query = performance.start_live_board(warehouse, inbox, registry)
             case _:
-                return alerts.start_load_alerts
+                query = alerts.start_load_alerts(warehouse, inbox)
+        query.awaitTermination()
 
 
 def run_query(spark: SparkSession, options: Namespace) -> None:
@@ -161,10 +165,12 @@ def build_parser() -> ArgumentParser:
         if not name.startswith("_"):
             jobs[name] = command(name.replace("_", "-"), action)
             jobs[name].add_argument("--warehouse", required=True, help="root of the stored tables")
+            jobs[name].add_argument("--input-format", default="parquet", choices=FORMATS)
     for name in ("nightly", "load"):
         jobs[name].add_argument("--historical", action="store_true", help="load a year of bars")
     jobs["load"].add_argument("--lookback-days", type=int, default=DAILY_LOOKBACK_DAYS)
     jobs["compact"].add_argument("--month", action="append", type=_month, help="YYYY-MM; repeatable")
+    jobs["register"].add_argument("--prefix", default="", help="prefix of the database names")
     jobs["stream"].add_argument("name", choices=STREAMS)
     jobs["stream"].add_argument("--inbox", required=True, help="folder of arriving Parquet files")
     jobs["stream"].add_argument("--poll-every", help="keep watching, for example '1 minute'")
@@ -172,7 +178,7 @@ def build_parser() -> ArgumentParser:
     query = command("query", run_query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="new folder to write the result to")
-    query.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    query.add_argument("--format", default="parquet", choices=FORMATS)
     query.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return parser
 

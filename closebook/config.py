@@ -37,7 +37,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest table that may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 * 2**20)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

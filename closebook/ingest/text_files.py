@@ -5,6 +5,7 @@ ticker or no real date, and otherwise ``ok``.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,13 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def as_keyed_bars(parsed_lines: DataFrame, fetched_at: datetime) -> DataFrame:
+    """The ``ok`` lines in the shape that the price merge takes. Of a key's lines the first wins."""
+    return parsed_lines.where("status = 'ok'").selectExpr(
+        "line_id AS bar_id", "ticker", "date", *_NUMBERS, f"{literal(fetched_at)} AS fetched_at"
+    )
+
+
 def _with_status(records: DataFrame, is_whole: str, is_numeric: Callable[[str], str]) -> DataFrame:
     numbers_fit = " AND ".join(f"(bar.{n} IS NULL OR {is_numeric(f'bar.{n}')})" for n in _NUMBERS)
     typed = records.selectExpr(

@@ -1,5 +1,7 @@
 """Refreshing the daily mart from newly ingested bars only."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from closebook.config import VOLATILITY_ROWS
@@ -21,11 +23,13 @@ def refresh_daily_performance(warehouse: Warehouse, staged: DataFrame) -> DataFr
 
     Changes that keep an old load time, or have none, are not seen; they call for a full build.
     """
-    mart, progress = warehouse.mart_daily_performance.prepare(), warehouse.refresh_progress.prepare()
+    mart = warehouse.mart_daily_performance.prepare()
+    progress = warehouse.refresh_progress.prepare()
     (applied_through,) = progress.read().selectExpr("max(applied_through)").first()
     if applied_through is None:
         built = mart.overwrite(daily_performance(staged))
-        progress.append(staged.selectExpr("max(ingested_at) AS applied_through"))
+        reached = f"coalesce(max(ingested_at), {literal(datetime.min)})"
+        progress.append(staged.selectExpr(f"{reached} AS applied_through"))
         return built.select(PERFORMANCE_COLUMNS).distinct()
 
     fresh = staged.where(f"ingested_at > {literal(applied_through)}")

@@ -8,26 +8,30 @@ from closebook.sources.schemas import PRICES
 
 # Without a close there is no return, and a bar without volume is a placeholder, not a trading day.
 USABLE_BAR = "close IS NOT NULL AND volume > 0"
+PRICE_COLUMNS = (
+    "ticker",
+    "ticker_name",
+    "date AS price_date",
+    *(f"{round_half_up(price, PRICE_PLACES)} AS {price}_price" for price in PRICES),
+    "volume",
+    "ingested_at",
+)
+
+USABLE_RATE = "rate IS NOT NULL"
+RATE_COLUMNS = (
+    "base_currency",
+    "quote_currency",
+    f"{round_half_up('rate', RATE_PLACES)} AS rate",
+    "rate_date",
+    "ingested_at",
+)
 
 
 def staged_prices(history: DataFrame) -> DataFrame:
     """The usable stored bars, with prices to four places."""
-    return history.where(USABLE_BAR).selectExpr(
-        "ticker",
-        "ticker_name",
-        "date AS price_date",
-        *(f"{round_half_up(price, PRICE_PLACES)} AS {price}_price" for price in PRICES),
-        "volume",
-        "ingested_at",
-    )
+    return history.where(USABLE_BAR).selectExpr(*PRICE_COLUMNS)
 
 
 def staged_rates(rates: DataFrame) -> DataFrame:
     """The stored rates, to six places."""
-    return rates.where("rate IS NOT NULL").selectExpr(
-        "base_currency",
-        "quote_currency",
-        f"{round_half_up('rate', RATE_PLACES)} AS rate",
-        "rate_date",
-        "ingested_at",
-    )
+    return rates.where(USABLE_RATE).selectExpr(*RATE_COLUMNS)

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from closebook.config import max_broadcast_bytes
 from closebook.functions.sql import literal
 from closebook.operators.groups import first_per_key
-from closebook.operators.joins import lookup
+from closebook.operators.joins import shuffle_join
 
 _BYTES_PER_CALENDAR_ROW = 64
 
@@ -15,8 +17,8 @@ class Timeline:
     """Dated values, each of which holds until the next one of its series.
 
     The values are spread over a daily calendar, which turns "the latest on or before a date" into
-    an equi-join. The facts need no sort or window and may be a stream. The calendar has at most
-    series times days rows; that is measured once, and decides whether it is broadcast.
+    an equi-join, so the facts need no sort or window. The calendar has at most series times days
+    rows. That is measured once, and decides whether it is broadcast.
 
     ``tie_order`` is the SQL sort order that picks one of several rows of a series and date.
     """
@@ -27,7 +29,8 @@ class Timeline:
             f"coalesce(datediff(max({dated_by}), min({dated_by})) + 1, 0)",
             f"max({dated_by})",
         ).first()
-        self._bytes = series_count * days * _BYTES_PER_CALENDAR_ROW
+        size = series_count * days * _BYTES_PER_CALENDAR_ROW
+        self._is_small = size <= max_broadcast_bytes(rows.sparkSession)
         self._last_day = f"date({literal(last_day)})"
         next_date = f"lead({dated_by}) OVER (PARTITION BY {series} ORDER BY {dated_by})"
         spans = first_per_key(rows, [series, dated_by], tie_order).selectExpr(
@@ -52,6 +55,10 @@ class Timeline:
             f"{series} AS _series",
             f"if({on} > {self._last_day}, {self._last_day}, {on}) AS _day",
         )
-        joined = lookup(probes, self._calendar, ["_series", "_day"], "left", self._bytes)
+        key = ["_series", "_day"]
+        if self._is_small:
+            joined = probes.join(F.broadcast(self._calendar), key, "left")
+        else:
+            joined = shuffle_join(probes, self._calendar, key, "left")
         added = (f"_value.{source} AS {name}" for name, source in columns.items())
         return joined.selectExpr("* EXCEPT (_series, _day, _value)", *added)

@@ -1,8 +1,8 @@
 """Many-to-one joins that neither broadcast blindly nor send a hot key to one task.
 
-Both take an inner, left, semi or anti join to a right side with one row per key, and broadcast
-that side if its size is within the limit. Beyond it they salt with the left side's partition
-number, which spreads even exact copies and gives a retried task the same salt again.
+Each is an inner, left, semi or anti join to a right side with one row per key. Where they salt,
+they do so with the left side's partition number, which spreads even exact copies and gives a
+retried task the same salt again.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,9 @@ from closebook.config import max_broadcast_bytes, max_group_rows
 from closebook.operators.groups import crowded_keys
 from closebook.sources.scratch import materialize
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+_UNCOUNTED_BYTES = 2**20
 _LOOKUP_SALTS = 32
 _MAX_SALTS = 4096
 
@@ -23,37 +26,49 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are few and small enough. Keys compress well, so bytes alone do not tell."""
+    size = planned_bytes(rows)
+    if size > max_broadcast_bytes(rows.sparkSession):
+        return False
+    return size <= _UNCOUNTED_BYTES or rows.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    dimension_bytes: int | None = None,
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts, which may be a stream, to a far smaller table. Every key is salted alike."""
-    size = planned_bytes(dimension) if dimension_bytes is None else dimension_bytes
-    if size <= max_broadcast_bytes(dimension.sparkSession):
-        return facts.join(F.broadcast(dimension), list(key), how)
-    return _salted(facts, dimension, key, how, salts=str(_LOOKUP_SALTS))
+    """Join facts to a far smaller table: by broadcast if it fits, else with every key salted."""
+    if not fits_broadcast(dimension):
+        # Aggregates are planned as large as their input, and storing one shows its true size.
+        dimension = materialize(dimension)
+        if not fits_broadcast(dimension):
+            return _salted(facts, dimension, key, how, salts=str(_LOOKUP_SALTS))
+    return facts.join(F.broadcast(dimension), list(key), how)
 
 
 def join_large(
     facts: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a table that may be as large. Keys are counted, and crowded ones salted."""
-    spark = facts.sparkSession
-    if planned_bytes(other) <= max_broadcast_bytes(spark):
+    """Join facts to a table that may be as large: by broadcast if it fits, else by shuffle."""
+    if fits_broadcast(other):
         return facts.join(F.broadcast(other), list(key), how)
+    return shuffle_join(facts, other, key, how)
+
+
+def shuffle_join(facts: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join without a broadcast. The facts' keys are counted, and only crowded ones are salted."""
     crowded = crowded_keys(facts, key)
     if crowded.isEmpty():
-        return facts.join(other, list(key), how)
-    needed = f"int(least(ceil(count / {max_group_rows(spark)}), {_MAX_SALTS})) AS _salts"
-    salts = materialize(crowded.selectExpr(*key, needed))
+        return facts.join(other.hint("merge"), list(key), how)
+    needed = f"least(ceil(count / {max_group_rows(facts.sparkSession)}), {_MAX_SALTS})"
+    salts = materialize(crowded.selectExpr(*key, f"int({needed}) AS _salts"))
     left, right = (lookup(side, salts, key, "left") for side in (facts, other))
     return _salted(left, right, key, how, salts="coalesce(_salts, 1)").drop("_salts")
 
 
-def _salted(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, salts: str) -> DataFrame:
+def _salted(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, salts: str
+) -> DataFrame:
     spread = left.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copies = right.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return spread.join(copies, [*key, "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.config import max_broadcast_bytes
-from closebook.operators.joins import join_large, planned_bytes
-from closebook.sources.scratch import materialize_measured
+from closebook.operators.joins import fits_broadcast, join_large, planned_bytes
+from closebook.sources.scratch import materialize_measured, scratch_scope
 from closebook.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,13 @@ def insert_new(table: Table, offers: DataFrame) -> MergeCounts:
 
     Stored rows are never changed, and only the months that the offers fall in are read.
     """
-    batch = _stage(table, offers)
     inserted = 0
-    if batch.count:
-        appended = Observation()
-        table.append(_absent(table, batch).observe(appended, F.expr("count(*) AS rows")))
-        inserted = appended.get["rows"]
+    with scratch_scope():
+        batch = _stage(table, offers)
+        if batch.count:
+            appended = Observation()
+            table.append(_absent(table, batch).observe(appended, F.expr("count(*) AS rows")))
+            inserted = appended.get["rows"]
     counts = MergeCounts(inserted, batch.count - inserted)
     log.info("%s: %s", table.path, counts)
     return counts
@@ -89,8 +90,7 @@ def _absent(table: Table, batch: _Batch) -> DataFrame:
     key = list(table.key)
     stored = table.read(batch.months).select(key)
     offered = batch.rows.select(key)
-    limit = max_broadcast_bytes(table.spark)
-    if planned_bytes(offered) <= limit < planned_bytes(stored):
+    if planned_bytes(stored) > max_broadcast_bytes(table.spark) and fits_broadcast(offered):
         # A small batch filters the stored keys where they lie, which spares shuffling them.
         stored = stored.join(F.broadcast(offered), key, "semi")
     return batch.rows.join(stored.distinct(), key, "anti")

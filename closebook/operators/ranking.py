@@ -1,8 +1,11 @@
 """Sorting and numbering a whole table without passing it through one task."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.sql import array_of
 from closebook.sources.scratch import materialize
 
 
@@ -19,12 +22,13 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add a bigint that counts the rows from 1 in the given total order.
 
     Rows are cut into consecutive ranges and numbered within each; the sizes of the earlier ranges
-    are then added. Those sizes are one row per shuffle partition, hence safe to broadcast.
+    are then added. Only those sizes, one per shuffle partition, are collected.
     """
     ranges = rows.hint("rebalance").repartitionByRange(*order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    sizes = sliced.groupBy("_slice").count()
-    offsets = sizes.selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) - count AS _offset")
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    numbered = sliced.withColumn("_within", within).join(F.broadcast(offsets), "_slice")
-    return numbered.selectExpr(f"_offset + _within AS {name}", *rows.columns)
+    return sliced.withColumn("_within", within).selectExpr(
+        f"bigint({array_of(offsets)}[_slice]) + _within AS {name}", *rows.columns
+    )

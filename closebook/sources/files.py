@@ -1,5 +1,7 @@
 """Writing and inspecting files, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -16,6 +18,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -29,9 +35,16 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path} to {target._path}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when this application ends."""
-        if self.exists():
-            raise FileExistsError(str(self._path))
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder, removed on request or when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/closebook-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self.create_folder()
         self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

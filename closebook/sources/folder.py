@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 
 from closebook.sources import schemas
 
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"'}
+
 
 @dataclass(frozen=True)
 class InputFolder:
-    """A folder holding ``<table>.parquet`` files or directories.
+    """A folder holding ``<table>.<format>`` files or directories, in Parquet, CSV or JSON lines.
 
     It has what the feeds landed and, optionally, an export of the three raw tables. A table is
     opened only when it is asked for, so a missing one fails only the step that needs it.
@@ -18,6 +20,7 @@ class InputFolder:
 
     spark: SparkSession
     path: str
+    format: str = "parquet"
 
     @property
     def asset_registry(self) -> DataFrame:
@@ -48,4 +51,6 @@ class InputFolder:
         return self._read("ingestion_log", schemas.INGESTION_LOG)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
+        options = _CSV_OPTIONS if self.format == "csv" else {}
+        path = f"{self.path}/{table}.{self.format}"
+        return self.spark.read.load(path, self.format, schema, **options)

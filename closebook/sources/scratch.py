@@ -1,19 +1,35 @@
 """Working space on shared storage, which outlives the loss of any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from closebook.functions.sql import exprs
-from closebook.sources.files import Location, parquet_writer
+from closebook.sources.files import TemporaryFolder, parquet_writer
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder under ``spark.checkpoint.dir`` that lasts as long as this application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/closebook-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    """Create a folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends or, without one, as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the working space that is taken inside the block. Its DataFrames end with it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

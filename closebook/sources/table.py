@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from closebook.functions.sql import literal
 from closebook.sources.files import Location, parquet_writer
 
-_MONTH = "month"
+MONTH = "month"
 
 
 class RowCountMismatch(RuntimeError):
@@ -35,6 +35,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.names
 
+    @property
+    def uri(self) -> str:
+        return Location(self.spark, self.path).uri
+
     @property
     def month_of_row(self) -> str:
         """The SQL expression for a row's month folder; null if the table has no such folders."""
@@ -54,8 +58,8 @@ class Table:
         rows = self._read(self.path)
         if self.dated_by and months is not None:
             listed = ", ".join(map(literal, sorted(months)))
-            rows = rows.where(f"{_MONTH} IN ({listed})" if months else "false")
-        return rows.drop(_MONTH)
+            rows = rows.where(f"{MONTH} IN ({listed})" if months else "false")
+        return rows.drop(MONTH)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(self._with_month(rows)).mode("append").parquet(self.path)
@@ -100,12 +104,12 @@ class Table:
             ready.rename_to(self._marker("_APPLIED"))
 
     def _read(self, path: str) -> DataFrame:
-        folders = [StructField(_MONTH, DateType())] if self.dated_by else []
+        folders = [StructField(MONTH, DateType())] if self.dated_by else []
         return self.spark.read.schema(StructType([*self.schema, *folders])).parquet(path)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         typed = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        folders = [f"{self.month_of_row} AS {_MONTH}"] if self.dated_by else []
+        folders = [f"{self.month_of_row} AS {MONTH}"] if self.dated_by else []
         return rows.selectExpr(*typed, *folders)
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
@@ -113,11 +117,11 @@ class Table:
         rows = self._with_month(rows)
         if not self.dated_by:
             return rows
-        return rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, *self.key)
+        return rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *self.key)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = parquet_writer(rows)
-        return writer.partitionBy(_MONTH) if self.dated_by else writer
+        return writer.partitionBy(MONTH) if self.dated_by else writer
 
     def _replace(self, rows: DataFrame, path: str, scope: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from closebook.sources.scratch import scratch_scope
+
+# Opens a table anew for each batch, so that a long-running stream sees its current contents.
+TableReader = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -30,10 +35,15 @@ class Inbox:
         self, rows: DataFrame, progress_path: str, merge: Callable[[DataFrame], object]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``merge``, resuming from saved progress."""
+
+        def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_scope():
+                merge(batch)
+
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _batch_id: merge(batch))
+            .foreachBatch(merge_batch)
             .option("checkpointLocation", progress_path)
             .trigger(**trigger)
             .start()

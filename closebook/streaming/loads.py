@@ -1,7 +1,5 @@
 """Continuous loads. The stored table is their only state, and the first row of a key wins."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,14 +12,14 @@ from closebook.models.fx import DollarRates
 from closebook.operators.merge import insert_new
 from closebook.sources import schemas
 from closebook.sources.warehouse import Warehouse
-from closebook.streaming.inbox import Inbox
+from closebook.streaming.inbox import Inbox, TableReader
 
 
-def start_price_load(warehouse: Warehouse, inbox: Inbox, registry: DataFrame) -> StreamingQuery:
+def start_price_load(warehouse: Warehouse, inbox: Inbox, registry: TableReader) -> StreamingQuery:
     """Merge arriving bars into the raw price table."""
     bars = keyed_bars(inbox.read(warehouse.spark, schemas.PRICE_BARS))
-    merge = partial(store_bars, warehouse, registry=registry)
-    return inbox.start(bars, warehouse.progress_path("prices"), merge)
+    progress = warehouse.progress_path("prices")
+    return inbox.start(bars, progress, lambda batch: store_bars(warehouse, batch, registry()))
 
 
 def start_rate_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -39,15 +37,15 @@ def start_rate_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def start_dollar_prices(
-    warehouse: Warehouse, inbox: Inbox, registry: DataFrame, raw_rates: DataFrame
+    warehouse: Warehouse, inbox: Inbox, registry: TableReader, raw_rates: TableReader
 ) -> StreamingQuery:
     """Append each arriving bar once, with its close in dollars at the rate for its trading date."""
-    rates, table = DollarRates(raw_rates), warehouse.live_usd_prices
 
     def merge(bars: DataFrame) -> None:
-        priced = registered(bars.distinct(), registry, "currency").fillna({"currency": BASE_CURRENCY})
-        converted = rates.attach(priced).selectExpr("*", "close / rate AS close_usd")
-        insert_new(table.prepare(), converted)
+        priced = registered(bars.distinct(), registry(), "currency")
+        rated = DollarRates(raw_rates()).attach(priced.fillna({"currency": BASE_CURRENCY}))
+        converted = rated.selectExpr("*", "close / rate AS close_usd")
+        insert_new(warehouse.live_usd_prices.prepare(), converted)
 
     bars = keyed_bars(inbox.read(warehouse.spark, schemas.PRICE_BARS)).where("close IS NOT NULL")
     closes = bars.selectExpr("bar_id", "ticker", "date AS price_date", "close")

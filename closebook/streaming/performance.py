@@ -17,7 +17,7 @@ from closebook.sources import schemas
 from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 from closebook.sources.warehouse import BAR_KEY, Warehouse
-from closebook.streaming.inbox import Inbox
+from closebook.streaming.inbox import Inbox, TableReader
 
 
 def start_live_performance(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -37,12 +37,14 @@ def update_performance(table: Table, arrived: DataFrame) -> None:
     upsert(table, changes.select(table.columns))
 
 
-def start_live_board(warehouse: Warehouse, inbox: Inbox, registry: DataFrame) -> StreamingQuery:
+def start_live_board(warehouse: Warehouse, inbox: Inbox, registry: TableReader) -> StreamingQuery:
     """Keep each asset's newest close and one-day return, following the feed's revisions."""
     bars = keyed_bars(inbox.read(warehouse.spark, schemas.PRICE_BARS))
-    traded = bars.where("close > 0 AND volume >= 1").select(*BAR_KEY, "close", "fetched_at", "bar_id")
-    merge = partial(update_board, warehouse.live_board, registry=registry)
-    return inbox.start(traded, warehouse.progress_path("board"), merge)
+    return inbox.start(
+        bars.where("close > 0 AND volume >= 1").select(*BAR_KEY, "close", "fetched_at", "bar_id"),
+        warehouse.progress_path("board"),
+        lambda batch: update_board(warehouse.live_board, batch, registry()),
+    )
 
 
 def update_board(table: Table, arrived: DataFrame, registry: DataFrame) -> None:

@@ -15,7 +15,7 @@ from closebook.streaming.replay import replay
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price table that overlapping and repeated deliveries settle into."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
-    start = partial(start_price_load, warehouse, registry=inputs.asset_registry)
+    start = partial(start_price_load, warehouse, registry=lambda: inputs.asset_registry)
     replay(inputs.price_bars, "fetched_at", start)
     return warehouse.price_history.read()
 
@@ -37,7 +37,7 @@ def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each asset's newest close and one-day return."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
-    start = partial(start_live_board, warehouse, registry=inputs.asset_registry)
+    start = partial(start_live_board, warehouse, registry=lambda: inputs.asset_registry)
     replay(inputs.price_bars, "fetched_at", start)
     return warehouse.live_board.read().drop("bars")
 
@@ -45,7 +45,7 @@ def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_usd_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving bar, priced in dollars at the stored rate for its trading date."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
-    registry, rates = inputs.asset_registry, inputs.exchange_rates
+    registry, rates = lambda: inputs.asset_registry, lambda: inputs.exchange_rates
     start = partial(start_dollar_prices, warehouse, registry=registry, raw_rates=rates)
     replay(inputs.price_bars, "fetched_at", start)
     return warehouse.live_usd_prices.read()

@@ -4,14 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from closebook.config import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from closebook.sources.warehouse import Warehouse
 from tests.awkward_market import awkward_tables
-from tests.support import settings, write_folder
+from tests.support import TIGHT_LIMITS, settings, write_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("closebook tests")
@@ -19,6 +18,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "4g")
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -49,13 +52,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make small tables take the routes meant for huge ones: sliced windows and salted joins."""
-    limits = {
-        MAX_GROUP_ROWS: 20,
-        MAX_BROADCAST_BYTES: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 3,
-    }
-    with settings(spark, limits):
+    with settings(spark, TIGHT_LIMITS):
         yield

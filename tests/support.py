@@ -1,6 +1,7 @@
 """Builders for test rows, and comparison of results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -11,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closebook.catalog import find_queries
+from closebook.config import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from closebook.sources import schemas
 from closebook.specs import spec_sql
 
@@ -25,6 +28,15 @@ INPUT_SCHEMAS = {
 }
 TODAY = date(2025, 6, 30)
 
+# These make small tables take the routes meant for huge ones: sliced windows and salted joins.
+TIGHT_LIMITS = {
+    MAX_GROUP_ROWS: 20,
+    MAX_BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+}
+
 
 def night_of(day):
     return datetime.combine(day, time(23))
@@ -79,6 +91,25 @@ def write_folder(folder, **tables):
     return str(folder)
 
 
+def run_queries(request, spark, data_dir, limits=None):
+    """Start the queries that the selected users of a fixture name, a few at a time.
+
+    Small queries mostly wait on planning, so this is much quicker than one by one. Returns a
+    finished future per name, which gives the DataFrame and its rows or raises the query's error.
+    """
+    queries = find_queries()
+
+    def run(name):
+        session = spark.newSession()
+        with settings(session, limits or {}):
+            result = queries[name](session, data_dir)
+            return result, result.collect()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+
+
 def run_spec(name, data_dir):
     """The column names and rows that a SQL specification gives over an input folder."""
     with duckdb.connect() as database:
@@ -88,11 +119,11 @@ def run_spec(name, data_dir):
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_spec(result, name, data_dir):
+def assert_matches_spec(result, name, data_dir, rows=None):
     columns, expected = run_spec(name, data_dir)
     assert expected, "the tables give this query nothing to return"
     assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result.collect() if rows is None else rows, expected)
 
 
 def assert_same_rows(actual, expected):

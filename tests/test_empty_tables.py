@@ -3,9 +3,8 @@
 import pytest
 
 from closebook.catalog import find_queries
-from tests.support import write_folder
+from tests.support import run_queries, write_folder
 
-QUERIES = find_queries()
 FIXED_SIZES = {
     "build_models": 5,
     "check_not_null": 22,
@@ -16,10 +15,11 @@ FIXED_SIZES = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"))
+def empty_runs(request, spark, tmp_path_factory):
+    return run_queries(request, spark, write_folder(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+@pytest.mark.parametrize("name", find_queries())
+def test_query_runs_on_empty_tables(empty_runs, name):
+    _, rows = empty_runs[name].result()
+    assert len(rows) == FIXED_SIZES.get(name, 0)

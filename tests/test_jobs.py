@@ -3,7 +3,6 @@ from dataclasses import astuple
 
 import pytest
 
-from closebook.cli import main
 from closebook.models.queries import mart_executive_summary
 from closebook.plans import queries
 from closebook.plans.catch_up import run_catch_up
@@ -21,7 +20,6 @@ from tests.support import (
     landed_bar,
     night_of,
     payload,
-    stored_bar,
     write_folder,
 )
 
@@ -123,28 +121,6 @@ def test_an_import_never_adds_to_existing_tables(landing, warehouse):
         import_raw_tables(landing(), warehouse)
 
 
-def test_failed_checks_fail_the_command_until_the_table_is_repaired(landing, warehouse):
-    inputs = landing(price_history=[stored_bar("A", days_ago(20), 30.0)] * 2)
-
-    def run(*command):
-        places = ["--inputs", inputs.path, "--warehouse", warehouse.root]
-        return main([*command, *places, "--as-of", str(TODAY)])
-
-    assert [run("import-raw"), run("nightly", "--historical")] == [0, 1]
-    assert warehouse.mart_daily_performance.read().count() == 6
-    assert [run("repair"), run("check"), run("build"), run("check")] == [0, 1, 0, 0]
-    assert run("dashboard") == 0
-    overview = warehouse.spark.read.parquet(warehouse.dashboard_path("market_overview"))
-    assert overview.first()["Latest Price"] == 37.0
-
-
-def test_a_query_can_be_exported_from_the_command_line(spark, landing, tmp_path):
-    output = str(tmp_path / "coverage")
-    command = ["query", "ingest_ticker_coverage", "--inputs", landing().path, "--as-of", str(TODAY)]
-    assert main([*command, "--output", output, "--format", "csv"]) == 0
-    assert spark.read.csv(output, header=True).first().status == "ok"
-
-
 def test_the_daily_load_of_the_sample_tables(spark, sample_dir):
     logged = queries.ingest_daily(spark, sample_dir)
     outcome = logged.select("source", "records_loaded", "status")

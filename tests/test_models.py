@@ -175,3 +175,10 @@ def test_incremental_refreshes_end_where_a_full_build_does(spark, warehouse, awk
     assert refresh_daily_performance(warehouse, prices).isEmpty()
     stored = warehouse.mart_daily_performance.read()
     assert_same_rows(stored.collect(), daily_performance(prices).collect())
+
+
+def test_a_mart_built_from_bars_without_load_times_is_not_built_again(spark, warehouse):
+    bars = [stored_bar("A", day("01-02"), 1, ingested_at=None), stored_bar("A", day("01-03"), 2)]
+    for known in (bars[:1], bars):
+        prices = staged_prices(frame(spark, schemas.PRICE_HISTORY, known))
+        assert refresh_daily_performance(warehouse, prices).count() == 1

@@ -12,7 +12,7 @@ from closebook.config import MAX_GROUP_ROWS
 from closebook.operators.asof import Timeline
 from closebook.operators.components import connected_components
 from closebook.operators.groups import first_per_key, first_per_key_in_series
-from closebook.operators.joins import join_large, lookup
+from closebook.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_large, lookup
 from closebook.operators.median import exact_median
 from closebook.operators.ordered import OrderedGroups
 from closebook.operators.ranking import number_rows
@@ -86,6 +86,11 @@ def test_a_small_side_is_broadcast(spark, join):
         assert "Broadcast" in physical_plan(join(skewed(spark), spark.range(5).toDF("k"), ["k"]))
 
 
+def test_many_keys_in_few_bytes_are_not_broadcast(spark):
+    assert fits_broadcast(spark.range(MAX_BROADCAST_ROWS))
+    assert not fits_broadcast(spark.range(MAX_BROADCAST_ROWS + 1))
+
+
 def test_asof_takes_the_latest_value_that_is_not_later(spark):
     values = [("a", days_ago(9), 2), ("a", days_ago(9), 1), ("a", days_ago(5), 3), ("b", days_ago(3), 4)]
     probes = [("a", days_ago(age)) for age in (10, 9, 6, 5, -900)]

@@ -4,20 +4,30 @@ import pytest
 
 from closebook.catalog import find_queries
 from closebook.specs import spec_names
-from tests.support import assert_matches_spec, physical_plan
+from tests.support import TIGHT_LIMITS, assert_matches_spec, physical_plan, run_queries
 
-QUERIES = find_queries()
-SPECIFIED = [name for name in spec_names() if name in QUERIES]
+SPECIFIED = sorted(find_queries().keys() & spec_names())
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_queries(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    return run_queries(request, spark, awkward_dir, TIGHT_LIMITS)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_spec(result, name, sample_dir)
+def test_on_the_sample_tables(sample_runs, sample_dir, name):
+    result, rows = sample_runs[name].result()
+    assert_matches_spec(result, name, sample_dir, rows)
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, tight_limits, name):
-    assert_matches_spec(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_tables_with_hot_keys(awkward_runs, awkward_dir, name):
+    result, rows = awkward_runs[name].result()
+    assert_matches_spec(result, name, awkward_dir, rows)

@@ -4,9 +4,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from closebook.concurrency import run_together
 from closebook.operators.merge import MergeCounts, NullKeyError, insert_new, upsert
 from closebook.sources import schemas
-from closebook.sources.scratch import materialize, scratch_folder
+from closebook.sources.files import Location
+from closebook.sources.scratch import materialize, scratch_folder, scratch_scope
 from closebook.sources.table import RowCountMismatch, Table
 from tests.support import frame, stored_bar
 
@@ -93,6 +95,15 @@ def test_working_data_goes_to_the_sessions_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_its_own_working_data_and_no_other(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *run_together(spark, lambda: scratch_folder(spark))]
+        assert all(Location(spark, folder).exists() for folder in inside)
+    assert not any(Location(spark, folder).exists() for folder in inside)
+    assert Location(spark, outside).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

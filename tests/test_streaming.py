@@ -46,7 +46,7 @@ def deliver(tmp_path):
 
 
 def test_price_load(inputs, warehouse, deliver):
-    start = partial(start_price_load, warehouse, registry=inputs.asset_registry)
+    start = partial(start_price_load, warehouse, registry=lambda: inputs.asset_registry)
     deliver(inputs.price_bars, "date(fetched_at) < '2025-06-27'", start)
     assert_matches_spec(warehouse.price_history.read(), "stream_price_ingest", inputs.path)
 
@@ -61,7 +61,7 @@ def test_rate_load_and_its_quarantine(inputs, warehouse, deliver):
 
 
 def test_dollar_prices(inputs, warehouse, deliver):
-    registry, rates = inputs.asset_registry, inputs.exchange_rates
+    registry, rates = lambda: inputs.asset_registry, lambda: inputs.exchange_rates
     start = partial(start_dollar_prices, warehouse, registry=registry, raw_rates=rates)
     deliver(inputs.price_bars, "rand(1) < 0.5", start)
     assert_matches_spec(warehouse.live_usd_prices.read(), "stream_usd_prices", inputs.path)
@@ -75,7 +75,7 @@ def test_live_performance(inputs, warehouse, deliver):
 
 
 def test_live_board(inputs, warehouse, deliver):
-    start = partial(start_live_board, warehouse, registry=inputs.asset_registry)
+    start = partial(start_live_board, warehouse, registry=lambda: inputs.asset_registry)
     deliver(inputs.price_bars, "rand(1) < 0.5", start)
     assert_matches_spec(warehouse.live_board.read().drop("bars"), "stream_market_overview", inputs.path)
 
