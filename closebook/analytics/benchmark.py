@@ -25,7 +25,7 @@ def paired_returns(history: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 
 def rolling_correlation(pairs: DataFrame, days: int = CHART_DAYS) -> DataFrame:
-    """For every pair, the correlation of its ticker's pairs from ``days`` before through its date."""
+    """For every pair, the correlation of its ticker's pairs from ``days`` before up to it."""
     recent = f"OVER ({BY_TICKER} RANGE {days} PRECEDING)"
     spread = f"sqrt(var_pop(return_pct) {recent} * var_pop(benchmark_pct) {recent})"
     return pairs.selectExpr(
@@ -36,7 +36,7 @@ def rolling_correlation(pairs: DataFrame, days: int = CHART_DAYS) -> DataFrame:
 
 
 def market_model(pairs: DataFrame) -> DataFrame:
-    """The least-squares line of each ticker's returns on the benchmark's, and what it leaves over."""
+    """The least-squares line of each ticker's returns on the benchmark's, and what is left over."""
     moments = pairs.groupBy("ticker").agg(
         *exprs(
             "count(*) AS pairs",

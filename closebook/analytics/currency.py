@@ -31,7 +31,12 @@ def rates_by_trading_day(
 def closes_in_dollars(closes: DataFrame, registry: DataFrame, rates: DollarRates) -> DataFrame:
     """Every close in dollars at its own currency's latest rate; null where there is none."""
     return rates.attach(with_currency(closes, registry)).selectExpr(
-        *DAY_KEY, "currency", "close_price", "rate", "fx_rate_date", "close_price / rate AS close_usd"
+        *DAY_KEY,
+        "currency",
+        "close_price",
+        "rate",
+        "fx_rate_date",
+        "close_price / rate AS close_usd",
     )
 
 
@@ -90,9 +95,14 @@ def returns_in_home_currencies(
 
 
 def rate_performance(raw_rates: DataFrame) -> DataFrame:
-    """Daily change, rolling mean and volatility of each dollar rate. A rise is a weaker currency."""
+    """Change, rolling mean and volatility of each dollar rate. A rise is a weaker currency."""
     key = ["quote_currency", "rate_date"]
     daily = first_per_key(positive_dollar_rates(raw_rates), key, FIRST_LOADED_RATE)
     return with_rolling_measures(daily, along(["quote_currency"], "rate_date"), "rate").selectExpr(
-        *key, "rate", "previous AS prev_rate", "change_pct", "rolling_7_avg", "rolling_30_volatility"
+        *key,
+        "rate",
+        "previous AS prev_rate",
+        "change_pct",
+        "rolling_7_avg",
+        "rolling_30_volatility",
     )

@@ -39,7 +39,7 @@ def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
 
 
 def monthly_quantiles(returns: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Estimated quantiles of daily returns per market and month, within 1 / ``accuracy`` in rank."""
+    """Quantiles of daily returns per market and month, right within 1 / ``accuracy`` in rank."""
     estimates = f"percentile_approx(return_pct, {array_of(QUANTILES.values())}, {accuracy})"
     months = returns.groupBy(*exprs("market", "trunc(price_date, 'month') AS month_start")).agg(
         *exprs("count(*) AS return_count", f"{estimates} AS estimates")

@@ -3,7 +3,7 @@ WITH viewed AS (
     FROM {usd_prices_all_currencies}
 ), valued AS (
     SELECT ticker, home_currency, price_date,
-           CASE WHEN currency = home_currency THEN close_price ELSE close_usd * home.rate END AS worth
+           if(currency = home_currency, close_price, close_usd * home.rate) AS worth
     FROM viewed
     ASOF LEFT JOIN {conversion_rates} AS home
                 ON home_currency = quote_currency AND price_date >= rate_date

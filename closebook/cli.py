@@ -82,7 +82,8 @@ class Jobs:
 
     def refresh(self) -> None:
         """Update the daily mart from newly ingested bars only."""
-        refresh_daily_performance(self.warehouse, staged_prices(self.warehouse.price_history.read()))
+        prices = staged_prices(self.warehouse.price_history.prepare().read())
+        refresh_daily_performance(self.warehouse, prices)
 
     def check(self) -> None:
         """Run the quality gate on the published models."""
@@ -169,7 +170,7 @@ def build_parser() -> ArgumentParser:
     for name in ("nightly", "load"):
         jobs[name].add_argument("--historical", action="store_true", help="load a year of bars")
     jobs["load"].add_argument("--lookback-days", type=int, default=DAILY_LOOKBACK_DAYS)
-    jobs["compact"].add_argument("--month", action="append", type=_month, help="YYYY-MM; repeatable")
+    jobs["compact"].add_argument("--month", action="append", type=_month, metavar="YYYY-MM")
     jobs["register"].add_argument("--prefix", default="", help="prefix of the database names")
     jobs["stream"].add_argument("name", choices=STREAMS)
     jobs["stream"].add_argument("--inbox", required=True, help="folder of arriving Parquet files")

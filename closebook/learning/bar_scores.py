@@ -2,7 +2,8 @@
 
 What is normal is learned per ticker, with medians so that the errors themselves do not shape it:
 how far it moves in a day beyond what its market explains, how wide its range is, and how much it
-trades. A bar's score is how unlikely its deviations are under a heavy-tailed distribution.
+trades. A bar's score is its largest deviation from that, in robust standard deviations. They are
+not added up, because a real shock widens range, move and volume all at once.
 """
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,9 @@ from closebook.quality.audits import BAR_RULES
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import BAR_KEY
 
-# About what a single deviation of ten typical units scores.
-SUSPECT_SCORE = 8.0
+SUSPECT_SCORE = 10.0
 
 _MIN_PEERS = 5
-_DEGREES_OF_FREEDOM = 4
 _MEDIAN_TO_DEVIATION = 1.4826
 # Each learned scale is blended with a generic one, as if that had been seen on this many days.
 _PRIOR_DAYS = 10
@@ -45,7 +44,7 @@ _DEVIATIONS = {
 
 
 def score_bars(history: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every stored row with a ``score`` from 0 up, its main ``reason``, and whether it is suspect."""
+    """Every stored row with a ``score`` from 0 up, its main ``reason``, and a ``suspect`` flag."""
     bars = history.selectExpr(
         "*", "ln(close) AS level", "ln(high) - ln(low) AS width", "ln(volume) AS size"
     )
@@ -55,26 +54,18 @@ def score_bars(history: DataFrame, registry: DataFrame) -> DataFrame:
         "level_after - level - market_out AS move_out",
         f"hypot(own_move_scale, {_MARKET_SLACK} * peers) AS move_scale",
     )
-    degrees = _DEGREES_OF_FREEDOM
-    surprises = judged.selectExpr(
-        *history.columns,
-        *(
-            f"{(degrees + 1) / 2} * log1p(pow(coalesce({deviation}, 0), 2) / {degrees}) AS {name}"
-            for name, deviation in _DEVIATIONS.items()
-        ),
+    deviations = ", ".join(
+        f"struct(double(coalesce({deviation}, 0)) AS score, {literal(reason)} AS reason)"
+        for reason, deviation in _DEVIATIONS.items()
     )
-    score = " + ".join(_DEVIATIONS)
-    reasons = ", ".join(f"({name} AS surprise, {literal(name)} AS name)" for name in _DEVIATIONS)
-    return surprises.selectExpr(
-        *history.columns,
-        f"{score} AS score",
-        f"greatest({reasons}).name AS reason",
-        f"{score} >= {literal(SUSPECT_SCORE)} AS suspect",
+    worst = judged.selectExpr("*", f"greatest({deviations}) AS worst")
+    return worst.selectExpr(
+        *history.columns, "worst.*", f"worst.score >= {literal(SUSPECT_SCORE)} AS suspect"
     )
 
 
 def _expectations(bars: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per ticker and date: the closes around it, its market's part in them, and the usual scales."""
+    """Per ticker and date: the closes around it, its market's part in them, and usual scales."""
     best_first = "level IS NULL, ingested_at NULLS LAST, level, width, size"
     days = first_per_key_in_series(bars, BAR_KEY, best_first).selectExpr(
         *BAR_KEY,
@@ -85,7 +76,8 @@ def _expectations(bars: DataFrame, registry: DataFrame) -> DataFrame:
         f"lag(level, 2) IGNORE NULLS OVER ({_BY_DATE}) AS level_two_before",
         f"lead(level) IGNORE NULLS OVER ({_BY_DATE}) AS level_after",
     )
-    days = materialize(with_market(days, registry).selectExpr("*", "level - level_before AS change"))
+    days = days.selectExpr("*", "level - level_before AS change")
+    days = materialize(with_market(days, registry))
     market_days = days.groupBy("market", "date").agg(
         *exprs(f"if(count(change) >= {_MIN_PEERS}, percentile_approx(change, 0.5), 0) AS peers")
     )

@@ -15,15 +15,18 @@ MIN_PERIOD_RETURNS = 10
 
 # Volatilities are compared as logarithms; the offset keeps a flat series finite.
 _OFFSET = "0.01D"
-_FEATURES = ("usual", "last_spread - usual", "last_move - usual_move", "recent_move - usual_move")
+# Features cap a return at this multiple of its period's median, so a feed spike cannot swamp them.
+_CAP = 5
+_DAILY_DECAY = "0.9D"
+_FEATURES = ("usual", *(f"{level} - usual" for level in ("late", "month", "quarter", "uncapped")))
 
 
 def forecast_volatility(returns: DataFrame, cutoff: date) -> DataFrame:
-    """Forecast each ticker's volatility over the 30 days from ``cutoff``, from earlier returns only.
+    """Forecast each ticker's volatility over the 30 days from ``cutoff``, from earlier returns.
 
     History is cut into 30-day periods that end at the cut-off, and every past period is a training
     example. The model starts from a ticker's usual level and learns how far recent calm or turmoil
-    carries over. Medians and a robust loss keep feed spikes from distorting it.
+    carries over. A robust loss keeps feed spikes in the outcomes from distorting it.
 
     ``baseline`` is the trailing 30-row volatility. ``actual`` is what followed, from
     ``actual_returns`` returns, and null while the period lies ahead.
@@ -46,39 +49,47 @@ def backtest(returns: DataFrame, cutoff: date) -> DataFrame:
     return forecasts.where(f"actual_returns >= {MIN_PERIOD_RETURNS}").drop("actual_returns")
 
 
-def _examples(returns: DataFrame, cutoff: date) -> DataFrame:
-    """Per ticker and past period, what was known at its end and the volatility that came next."""
-    period = f"floor(datediff(price_date, {literal(cutoff)}) / {PERIOD_DAYS})"
-    aged = (
-        returns.selectExpr("*", f"{period} AS period")
-        .where("period <= 0")
-        .selectExpr("*", f"count_if(period < 0) OVER ({along(dated_by='price_date DESC')}) AS age")
+def _periods(returns: DataFrame, cutoff: date) -> DataFrame:
+    """Per ticker and period, its volatility and its levels. Period 0 starts at the cut-off."""
+    day = f"datediff(price_date, {literal(cutoff)})"
+    placed = returns.where(f"{day} < {PERIOD_DAYS}").selectExpr(
+        "*",
+        f"floor({day} / {PERIOD_DAYS}) AS period",
+        f"pow({_DAILY_DECAY}, -pmod({day}, {PERIOD_DAYS})) AS recency",
+        f"count_if({day} < 0) OVER ({along(dated_by='price_date DESC')}) AS age",
     )
     trailing = f"if(age BETWEEN 1 AND {VOLATILITY_ROWS}, return_pct, NULL)"
-    periods = (
-        aged.selectExpr("*", f"stddev_samp({trailing}) OVER (PARTITION BY ticker) AS baseline")
-        .groupBy("ticker", "period")
-        .agg(
-            *exprs(
-                "count(*) AS size",
-                "max(baseline) AS baseline",
-                "stddev_samp(return_pct) AS volatility",
-                f"ln(sqrt(avg(return_pct * return_pct)) + {_OFFSET}) AS spread",
-                f"ln(median(abs(return_pct)) + {_OFFSET}) AS move",
-            )
+    typical = "median(abs(return_pct)) OVER (PARTITION BY ticker, period)"
+    capped = placed.selectExpr(
+        "*",
+        f"stddev_samp({trailing}) OVER (PARTITION BY ticker) AS baseline",
+        f"pow(least(abs(return_pct), {_CAP} * {typical}), 2) AS square",
+    )
+    return capped.groupBy("ticker", "period").agg(
+        *exprs(
+            "count(*) AS size",
+            "max(baseline) AS baseline",
+            "stddev_samp(return_pct) AS volatility",
+            f"ln(sqrt(avg(square)) + {_OFFSET}) AS month",
+            f"ln(sqrt(sum(square * recency) / sum(recency)) + {_OFFSET}) AS late",
+            f"ln(sqrt(avg(return_pct * return_pct)) + {_OFFSET}) AS uncapped_month",
         )
     )
+
+
+def _examples(returns: DataFrame, cutoff: date) -> DataFrame:
+    """Per ticker and past period, what was known at its end and the volatility that came next."""
     so_far = along(dated_by="period")
-    known = periods.selectExpr(
+    known = _periods(returns, cutoff).selectExpr(
         "ticker",
         "period",
         "baseline",
+        "late",
+        "month",
+        f"avg(month) OVER ({so_far} ROWS 2 PRECEDING) AS quarter",
+        f"percentile(month, 0.5) OVER ({so_far}) AS usual",
+        f"percentile(uncapped_month, 0.5) OVER ({so_far}) AS uncapped",
         f"sum(size) OVER ({so_far}) AS known_returns",
-        f"percentile(spread, 0.5) OVER ({so_far}) AS usual",
-        f"percentile(move, 0.5) OVER ({so_far}) AS usual_move",
-        f"avg(move) OVER ({so_far} ROWS 2 PRECEDING) AS recent_move",
-        "spread AS last_spread",
-        "move AS last_move",
         f"lead(period) OVER ({so_far}) AS next_period",
         f"lead(size) OVER ({so_far}) AS actual_returns",
         f"lead(volatility) OVER ({so_far}) AS actual",

@@ -1,8 +1,10 @@
 -- The trailing volatility at the forecast's cut-off, and the volatility that followed.
 WITH spans AS (
     SELECT ticker,
-           list(return_pct ORDER BY price_date DESC) FILTER (price_date < DATE '2025-05-15') AS earlier,
-           list(return_pct) FILTER (price_date BETWEEN DATE '2025-05-15' AND DATE '2025-06-13') AS later
+           list(return_pct ORDER BY price_date DESC)
+               FILTER (price_date < DATE '2025-05-15') AS earlier,
+           list(return_pct)
+               FILTER (price_date BETWEEN DATE '2025-05-15' AND DATE '2025-06-13') AS later
     FROM {daily_returns}
     GROUP BY ticker
 )

@@ -46,7 +46,7 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The splits that the feed has applied and the stored bars have not, to check before a rebase."""
+    """The splits that the feed has applied and the stored bars have not: a preview of a rebase."""
     inputs = InputFolder(spark, data_dir)
     return splits.find_splits(inputs.price_history, inputs.price_bars, inputs.asset_registry)
 

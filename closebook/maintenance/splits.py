@@ -71,7 +71,8 @@ def _own_factors(ends: DataFrame, step: float) -> DataFrame:
         factor = F.aggregate(included, end["factor"], lambda rest, later: rest / later["factor"])
         jump = F.coalesce(end["stored_jump"], factor)
         is_split = (F.abs(F.ln(factor)) >= step) & (F.abs(F.ln(jump / factor)) < F.abs(F.ln(jump)))
-        return F.when(is_split, F.array_append(found, end.withField("factor", factor))).otherwise(found)
+        with_this_one = F.array_append(found, end.withField("factor", factor))
+        return F.when(is_split, with_this_one).otherwise(found)
 
     newest_first = F.sort_array(F.collect_list(F.struct(*ends.columns)), asc=False)
     per_ticker = ends.groupBy("ticker").agg(newest_first.alias("ends"))

@@ -122,7 +122,9 @@ def snapshot_from_staging(staged: DataFrame) -> DataFrame:
     return latest_snapshot(_rounded(_trailing_measures(recent, _TICKER_BARS.window)))
 
 
-def executive_summary(snapshot: DataFrame, registry: DataFrame, generated_at: datetime) -> DataFrame:
+def executive_summary(
+    snapshot: DataFrame, registry: DataFrame, generated_at: datetime
+) -> DataFrame:
     """The latest snapshot, with each asset's currency and the build's time, given in UTC."""
     summary = with_currency(snapshot, registry).selectExpr(
         "*",
@@ -144,7 +146,8 @@ def currency_impact(prices: DataFrame, rates: DataFrame, registry: DataFrame) ->
         on="price_date",
         columns={"zar_rate": "rate", "fx_rate_date": "rate_date"},
     )
-    in_dollars = f"try_divide({ticks('close_price', RATE_PLACES)}, {ticks('zar_rate', RATE_PLACES)})"
+    close, rate = (ticks(amount, RATE_PLACES) for amount in ("close_price", "zar_rate"))
+    in_dollars = f"try_divide({close}, {rate})"
     return rated.selectExpr(
         "ticker",
         "ticker_name",

@@ -52,7 +52,8 @@ def mart_currency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two staging views and three marts, and describe each."""
-    return publish.describe_models(build_from(InputFolder(spark, data_dir), Warehouse.sandbox(spark)))
+    models = build_from(InputFolder(spark, data_dir), Warehouse.sandbox(spark))
+    return publish.describe_models(models)
 
 
 def daily_performance_incremental(

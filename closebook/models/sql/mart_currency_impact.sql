@@ -4,7 +4,8 @@ SELECT ticker, bar.ticker_name, price_date,
        close_price AS original_close,
        CASE original_currency
             WHEN 'USD' THEN close_price
-            WHEN 'ZAR' THEN round(round(close_price * 1e4) * 1e6 / nullif(round(rate * 1e6), 0)) / 1e4
+            WHEN 'ZAR'
+                THEN round(round(close_price * 1e4) * 1e6 / nullif(round(rate * 1e6), 0)) / 1e4
        END AS close_price_usd,
        rate AS zar_rate,
        rate_date AS fx_rate_date

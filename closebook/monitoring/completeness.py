@@ -22,7 +22,8 @@ def freshness(history: DataFrame, registry: DataFrame, as_of: date) -> DataFrame
         .agg(*exprs("max(date) AS last_price_date", "max(ingested_at) AS last_ingested_at"))
     )
     days_behind = f"datediff({literal(as_of)}, last_price_date)"
-    return stored.join(registry.selectExpr("ticker", "true AS listed"), "ticker", "full").selectExpr(
+    listed = registry.selectExpr("ticker", "true AS listed")
+    return stored.join(listed, "ticker", "full").selectExpr(
         *stored.columns,
         f"{days_behind} AS days_behind",
         f"""CASE WHEN listed IS NULL THEN 'unregistered'

@@ -38,7 +38,7 @@ def ticker_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in stored histories that weekends and holidays do not explain, as ranges to backfill."""
+    """Holes in stored histories that weekends and holidays do not explain, as date ranges."""
     inputs = InputFolder(spark, data_dir)
     return completeness.history_gaps(inputs.price_history, inputs.asset_registry)
 

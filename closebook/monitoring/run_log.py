@@ -44,7 +44,7 @@ def daily_health(log: DataFrame) -> DataFrame:
 
 
 def outages(log: DataFrame) -> DataFrame:
-    """Each unbroken stretch of failed runs of a watchlist's source, and the success that ended it."""
+    """Each unbroken stretch of failed runs of a watchlist's source, and the success after it."""
 
     def look_ahead(runs: DataFrame, window: WindowSpec) -> DataFrame:
         success_time = F.expr("if(status = 'success', started_at, NULL)")

@@ -1,7 +1,8 @@
 WITH runs AS {dated_runs},
 expected AS (
     SELECT watchlist_id, source,
-           unnest(generate_series(min(run_date), DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS run_date
+           unnest(generate_series(min(run_date), DATE '2025-06-30', INTERVAL 1 DAY))::DATE
+               AS run_date
     FROM runs
     GROUP BY watchlist_id, source
 )

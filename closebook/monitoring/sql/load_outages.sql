@@ -1,7 +1,7 @@
 WITH runs AS (
     SELECT *, lead(started_at) OVER feed AS next_started_at,
            row_number() OVER feed
-           - row_number() OVER (PARTITION BY watchlist_id, source, status ORDER BY started_at, run_id)
+           - count(*) FILTER (status = 'error') OVER feed
                AS island
     FROM {dated_runs}
     WHERE status IN ('success', 'error')

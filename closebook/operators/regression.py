@@ -30,7 +30,8 @@ def fit_huber(
     prediction = "0D"
     for _ in range(passes):
         weight = f"1 / greatest(1D, abs(({target}) - {prediction}) / {literal(threshold)})"
-        (sums,) = rows.selectExpr("*", f"{weight} AS _weight").selectExpr(f"array({products})").first()
+        reweighted = rows.selectExpr("*", f"{weight} AS _weight")
+        (sums,) = reweighted.selectExpr(f"array({products})").first()
         system = np.reshape(sums, (len(terms), -1))
         weights = np.linalg.solve(system[:, :-1] + ridge * np.eye(len(terms)), system[:, -1])
         weighted = (f"{literal(w)} * {term}" for w, term in zip(weights, terms, strict=True))

@@ -49,7 +49,7 @@ def run_load(
     """Load the bars of the last ``lookback_days`` and the rates fetched on ``day``.
 
     Stored rows never change, so a rerun loads nothing. A source that fails is logged and not
-    raised, and the other one is still loaded. Rates are never backfilled: the feed knows only today.
+    raised, and the other one is still loaded. Rates are never backfilled; their feed has no past.
     """
     warehouse.create_raw_tables()
 

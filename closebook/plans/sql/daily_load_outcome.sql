@@ -4,7 +4,7 @@ FROM {unstored_bars}
 WHERE date BETWEEN DATE '2025-06-24' AND DATE '2025-06-30'
 UNION ALL
 SELECT 'fx', count(*),
-       CASE WHEN EXISTS (FROM {payload_quotes} WHERE reason IS NULL AND fetch_date = DATE '2025-06-30')
+       CASE WHEN DATE '2025-06-30' IN (SELECT fetch_date FROM {payload_quotes} WHERE reason IS NULL)
             THEN 'success' ELSE 'error' END
 FROM {unstored_rates}
 WHERE rate_date = DATE '2025-06-30'

@@ -12,4 +12,6 @@ SELECT table_name, column_name, row_count, row_count - present AS null_count,
        column_name IN ('ticker', 'date', 'base_currency', 'quote_currency', 'rate', 'rate_date',
                        'run_id') AS required,
        NOT (required AND null_count > 0) AS passed
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE present)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE present
+)

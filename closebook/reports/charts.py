@@ -84,7 +84,8 @@ def benchmark_correlation(
         returns.where(f"ticker = {literal(benchmark)}")
         .groupBy("price_date")
         .agg(
-            *exprs("count(*) AS n", "sum(x) AS y", "sum(x * x) AS yy", "min(x) AS lo", "max(x) AS hi")
+            *exprs("count(*) AS n", "sum(x) AS y", "sum(x * x) AS yy"),
+            *exprs("min(x) AS lo", "max(x) AS hi"),
         )
     )
     moments = (

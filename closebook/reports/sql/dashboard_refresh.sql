@@ -3,7 +3,8 @@ WITH charts AS (
            ['Asset', 'Ticker', 'Latest Price', '1D Return %', '7D Return %', '30D Return %',
             '30D Volatility', 'As Of'] AS labels,
            [count(asset), count(ticker), count(latest_price), count(return_1d_pct),
-            count(return_7d_pct), count(return_30d_pct), count(volatility_30d), count(as_of)] AS filled
+            count(return_7d_pct), count(return_30d_pct), count(volatility_30d),
+            count(as_of)] AS filled
     FROM {report_market_overview}
     UNION ALL
     SELECT 'indexed_prices', count(*), ['Date', 'Asset', 'Indexed Price (Base=100)'],

@@ -83,7 +83,8 @@ def map_matches(
             i, j = i[is_new], j[is_new]
         return report(Matches(left, right, i, j, products[i, j]))
 
-    banded = _with_buckets(profiles, hashing).selectExpr("*", "posexplode(buckets) AS (band, bucket)")
+    hashed = _with_buckets(profiles, hashing)
+    banded = hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
     return map_tiles(banded, ["band", "bucket"], "ticker", block_rows, search, schema)
 
 
@@ -95,7 +96,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Near-duplicates and near-perfect hedges, with their exact similarity.
 
-    By default a pair right at the threshold is missed once in a hundred, and closer ones less often.
+    By default a pair right at the threshold is missed once in a hundred, closer ones less often.
     """
 
     def list_pairs(matches: Matches) -> pd.DataFrame:

@@ -15,7 +15,9 @@ _SCHEMA = (
 _MIN_SPREAD = 1e-3
 
 
-def correlation_matrices(series: DataFrame, registry: DataFrame, block_rows: int = 256) -> DataFrame:
+def correlation_matrices(
+    series: DataFrame, registry: DataFrame, block_rows: int = 256
+) -> DataFrame:
     """For every two tickers of a watchlist, how their returns vary together on shared days.
 
     The result is one row per pair, so it grows with the square of a watchlist's size. Nothing

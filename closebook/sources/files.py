@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that builds no dictionaries for doubles. Prices rarely repeat, so it is wasted work."""
+    """A writer that builds no dictionaries for doubles, since prices rarely repeat."""
     doubles = (name for name, kind in rows.dtypes if kind == "double")
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
 

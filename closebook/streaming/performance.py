@@ -28,7 +28,7 @@ def start_live_performance(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
 
 
 def update_performance(table: Table, arrived: DataFrame) -> None:
-    """Recompute each ticker from its earliest arrived close on, which repairs what a late one shifts."""
+    """Recompute each ticker from its earliest arrived close on, repairing what it displaces."""
     starts = materialize(arrived.groupBy("ticker").agg(F.expr("min(price_date) AS affected_from")))
     stored = with_run_up(table.prepare().read(), starts, "price_date DESC").select(CLOSE_COLUMNS)
     closes = first_loaded(stored.unionByName(arrived))

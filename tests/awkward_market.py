@@ -53,7 +53,8 @@ def _history(rng):
             closes["THIN"] = level / 7
         for ticker, close in closes.items():
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2, 3])):
-                bad_closes = [None, 0.0, -1.5, 0.00004] + ([] if ticker == "FLAT" else [close * 100])
+                spikes = [] if ticker == "FLAT" else [close * 100]
+                bad_closes = [None, 0.0, -1.5, 0.00004, *spikes]
                 row = _spoil(
                     rng,
                     stored_bar(ticker, day, close),
@@ -75,7 +76,7 @@ def _landed(rng):
     rows = []
     tickers = ["SPY", "TWIN", "twin", "HEDGE", "ÖL", "THIN", "FLAT"]
     for bar_id in range(600):
-        ticker, age = ("SPY", 2) if bar_id % 3 == 0 else (rng.choice(tickers), rng.randrange(-1, 12))
+        ticker, age = (rng.choice(tickers), rng.randrange(-1, 12)) if bar_id % 3 else ("SPY", 2)
         if bar_id % 50 == 1:
             ticker, age = "ONCE", rng.choice([364, 365])
         delivery = rng.randrange(8)
@@ -125,7 +126,8 @@ def _payloads(rng):
         rates = {"ZAR": 17 + payload_id / 8, "EGP": "5.1e1", "KES": 0, "zar": "x", "EUR": [1]}
         rates = _spoil(rng, rates, 0.15, ZAR=[None, "", "1,5", {"mid": 1}, True, "NaN", "1e999"])
         answer = {"rates": rates, "result": "success"}
-        answer = _spoil(rng, answer, 0.1, result=[None, "Success", 1], rates=[None, [], 5, {}, "{}"])
+        bad_rates = [None, [], 5, {}, "{}"]
+        answer = _spoil(rng, answer, 0.1, result=[None, "Success", 1], rates=bad_rates)
         text = json.dumps(answer)
         row = payload(payload_id, days_ago(rng.randrange(8)), text)
         broken = [None, "", text[:-1], f"[{text}]", text + "}", text + text, "<html>", "null"]

@@ -131,11 +131,12 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"unmatched: {actual[len(expected):] or expected[len(actual):]}"
+    assert not actual[len(expected) :], "unexpected rows"
+    assert not expected[len(actual) :], "missing rows"
 
 
 def _sort_key(row):
-    return [(value is None, float(f"{value:.6f}") if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same(got, wanted):

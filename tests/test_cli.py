@@ -52,7 +52,8 @@ def test_failed_checks_fail_the_command_until_the_table_is_repaired(spark, run,
     assert overview.first()["Latest Price"] == 37.0
     for name in ("cli_raw.price_history", "cli_staging.stg_price_history"):
         assert spark.table(name).count() == 3
-    assert spark.sql("SELECT max(close_price_usd) FROM cli_marts.mart_currency_impact").first()[0] == 2
+    converted = spark.sql("SELECT max(close_price_usd) FROM cli_marts.mart_currency_impact")
+    assert converted.first()[0] == 2
 
 
 def test_upkeep_commands_work_on_one_warehouse(run, warehouse):

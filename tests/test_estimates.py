@@ -112,13 +112,15 @@ def test_garch_fits_are_at_least_as_good_as_a_grid_search(spark, sample_dir):
     returns = spec_frame("daily_returns", sample_dir).sort_values("price_date")
     series = returns.groupby("ticker").return_pct.apply(list)
     fits = queries.garch_volatility(spark, sample_dir).collect()
-    assert {fit.ticker for fit in fits} == {t for t, r in series.items() if len(r) >= 100 and any(r)}
+    usable = {ticker for ticker, values in series.items() if len(values) >= 100 and any(values)}
+    assert {fit.ticker for fit in fits} == usable
     grid = np.array([(a, b) for a in range(20) for b in range(20) if a + b < 20]).T / 20
     for fit in fits:
         values = series[fit.ticker]
         assert fit.return_count == len(values)
         assert fit.alpha >= 0 and fit.beta >= 0 and fit.alpha + fit.beta <= 0.999
-        assert (fit.loss, fit.next_volatility) == pytest.approx(garch_loss(values, fit.alpha, fit.beta))
+        recomputed = garch_loss(values, fit.alpha, fit.beta)
+        assert (fit.loss, fit.next_volatility) == pytest.approx(recomputed)
         assert fit.loss <= garch_loss(values, *grid)[0].min() + 1e-9
 
 
@@ -127,7 +129,8 @@ def test_garch_recovers_the_parameters_of_a_simulated_series(spark):
     for step, shock in enumerate(np.random.default_rng(1).standard_normal(6000)):
         rows.append(("A", days_ago(6000 - step), shock * math.sqrt(variance)))
         variance = 0.1 + 0.17 * rows[-1][2] ** 2 + 0.73 * variance
-    (fit,) = fit_garch(frame(spark, "ticker string, price_date date, return_pct double", rows)).collect()
+    returns = frame(spark, "ticker string, price_date date, return_pct double", rows)
+    (fit,) = fit_garch(returns).collect()
     assert (fit.alpha, fit.beta) == pytest.approx((0.17, 0.73), abs=0.04)
 
 
@@ -139,7 +142,8 @@ def test_planted_errors_outscore_all_sound_bars_even_in_a_crash(spark):
     for number in range(20):
         closes = 100 * np.exp(market + np.cumsum(rng.normal(0, 0.004, 120)))
         for step, close in enumerate(closes):
-            spread = {"high": close * 1.01, "low": close * 0.99, "volume": int(rng.uniform(5e3, 2e4))}
+            volume = int(rng.uniform(5e3, 2e4))
+            spread = {"high": close * 1.01, "low": close * 0.99, "volume": volume}
             bars[number, step] = stored_bar(f"T{number}", days_ago(120 - step), close, **spread)
 
     def scaled(key, factor):

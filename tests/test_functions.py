@@ -5,7 +5,13 @@ import pytest
 
 from closebook.functions.dates import hour_start, seconds_between, written_date
 from closebook.functions.json import json_object
-from closebook.functions.numbers import finite, is_number, round_half_up, rounded_return, whole_units
+from closebook.functions.numbers import (
+    finite,
+    is_number,
+    round_half_up,
+    rounded_return,
+    whole_units,
+)
 from closebook.functions.sql import literal
 from closebook.functions.stats import pearson
 from tests.support import frame
@@ -52,7 +58,8 @@ def test_what_counts_as_a_number(spark):
 def test_a_bar_keeps_the_date_as_written(spark):
     stamps = ["2024-01-02T00:00:00+02:00", "2024-01-02 23:59:59-11:00", "2024-01-02"]
     assert set(evaluate(spark, written_date("x"), "string", stamps)) == {date(2024, 1, 2)}
-    others = ["2023-02-29", "2024-1-2T0", "1750982400", " 2024-01-02", "0000-01-01", "2024", "", None]
+    others = ["2023-02-29", "2024-1-2T0", "1750982400", " 2024-01-02", "0000-01-01", "2024"]
+    others += ["", None]
     assert set(evaluate(spark, written_date("x"), "string", others)) == {None}
 
 
@@ -70,10 +77,11 @@ def test_literals_come_back_unchanged(spark):
 
 def test_json_must_be_one_whole_object(spark):
     whole = ['{"a":"1"}', ' {"b":[{}], "a":1} ', '{"a":0,"a":1}']
-    assert [row.a for row in evaluate(spark, json_object("x", "a string"), "string", whole)] == ["1"] * 3
+    assert evaluate(spark, json_object("x", "a string"), "string", whole) == [("1",)] * 3
     # Corrupted on purpose.
-    broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '[{"a":1}]', '{"a":1', "{'a':1}"]
-    broken += ['{"a":NaN}', '{"b":01,"a":1}', '{"b":{"c":tru},"a":1}', '{"a":1,}', "null", "1", "", None]
+    broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '[{"a":1}]', '{"a":1']
+    broken += ["{'a':1}", '{"a":NaN}', '{"b":01,"a":1}', '{"b":{"c":tru},"a":1}', '{"a":1,}']
+    broken += ["null", "1", "", None]
     assert evaluate(spark, json_object("x", "a string"), "string", broken) == [None] * len(broken)
 
 

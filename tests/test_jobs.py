@@ -36,7 +36,8 @@ LANDED = {
 @pytest.fixture
 def landing(spark, tmp_path_factory):
     def land(**changes):
-        return InputFolder(spark, write_folder(tmp_path_factory.mktemp("landing"), **LANDED | changes))
+        folder = tmp_path_factory.mktemp("landing")
+        return InputFolder(spark, write_folder(folder, **LANDED | changes))
 
     return land
 
@@ -70,7 +71,8 @@ def test_unreadable_prices_are_logged_and_rates_still_load(landing, warehouse):
 )
 def test_rates_fail_only_without_a_good_payload(landing, warehouse, body, status):
     inputs = landing(price_bars=[], fx_payloads=[payload(1, TODAY, body)])
-    assert outcomes(run_load(inputs, warehouse, TODAY)) == [("prices", "success", 0), ("fx", status, 0)]
+    records = run_load(inputs, warehouse, TODAY)
+    assert outcomes(records) == [("prices", "success", 0), ("fx", status, 0)]
 
 
 def test_a_run_that_stopped_before_logging_can_be_started_again(landing, warehouse, monkeypatch):
@@ -109,7 +111,8 @@ def test_catching_up_equals_loading_day_by_day(spark, landing, warehouse):
     inputs = landing(price_bars=bars, fx_payloads=payloads)
     assert_same_rows(run_catch_up(inputs, warehouse).collect(), expected)
     for name in ("price_history", "exchange_rates"):
-        tables = (getattr(side, name).read().drop("ingested_at") for side in (warehouse, day_by_day))
+        sides = (warehouse, day_by_day)
+        tables = (getattr(side, name).read().drop("ingested_at") for side in sides)
         assert_same_rows(*(table.collect() for table in tables))
     assert warehouse.ingestion_log.read().select("run_id").distinct().count() == len(expected)
     assert not any(row.records_loaded for row in run_catch_up(inputs, warehouse).collect())

@@ -92,7 +92,8 @@ def test_a_rebase_puts_every_stored_bar_on_the_feeds_latest_scale(spark, warehou
         for age in range(3, 60):
             loaded = loaded_at_age.get(age, age)
             close = quoted(splits, age, loaded) * error.get(age, 1)
-            stored.append(stored_bar(ticker, days_ago(age), close, ingested_at=night_of(days_ago(loaded))))
+            ingested_at = night_of(days_ago(loaded))
+            stored.append(stored_bar(ticker, days_ago(age), close, ingested_at=ingested_at))
             expected.append((ticker, days_ago(age), quoted(splits, age, 0) * error.get(age, 1), 10))
         for fetch in range(35):
             for age in range(fetch, fetch + reach):
@@ -112,7 +113,7 @@ def test_a_rebase_puts_every_stored_bar_on_the_feeds_latest_scale(spark, warehou
 
 def test_sample_returns_no_longer_jump_at_splits(spark, large_dir):
     inputs = InputFolder(spark, large_dir)
-    splits = queries.pending_splits(spark, large_dir).selectExpr("ticker", "split_date AS price_date")
+    splits = queries.pending_splits(spark, large_dir).withColumnRenamed("split_date", "price_date")
     rebased = queries.rebase_split_history(spark, large_dir)
 
     def jumps(history):

@@ -51,7 +51,8 @@ RATES = [
 
 @pytest.fixture(scope="module")
 def registry(spark):
-    assets = [asset("SPY"), asset("RAND", currency="ZAR"), asset("ZERO"), asset("FLAT", charted=False)]
+    assets = [asset("SPY"), asset("RAND", currency="ZAR"), asset("ZERO")]
+    assets.append(asset("FLAT", charted=False))
     return frame(spark, schemas.ASSET_REGISTRY, assets)
 
 
@@ -131,7 +132,8 @@ def test_reports_come_in_their_display_order(models, registry):
 
     indexed = charts.indexed_prices(models.stg_price_history, registry, AS_OF).collect()
     assert len(indexed) == 16 and indexed == sorted(indexed)
-    assert {row.asset: row.indexed_price for row in indexed} == {"SPY": 110, "RAND": 103.33, "ZERO": 50}
+    last_points = {row.asset: row.indexed_price for row in indexed}
+    assert last_points == {"SPY": 110, "RAND": 103.33, "ZERO": 50}
 
     trend = charts.fx_trend(models.stg_exchange_rates, AS_OF).collect()
     assert [row.usd_rate for row in trend] == [18.765432, 1500, 21, 19, 20]

@@ -25,7 +25,8 @@ from tests.support import assert_same_rows, days_ago, frame, physical_plan, sett
 def skewed(spark, size=600):
     """Half of the rows have key 0, and most of those are exact copies."""
     return spark.range(0, size, numPartitions=6).selectExpr(
-        "if(id % 2 = 0, 0, id % 51) AS k", "CASE WHEN id % 7 = 0 THEN id WHEN id % 3 > 0 THEN 5 END AS v"
+        "if(id % 2 = 0, 0, id % 51) AS k",
+        "CASE WHEN id % 7 = 0 THEN id WHEN id % 3 > 0 THEN 5 END AS v",
     )
 
 
@@ -92,7 +93,8 @@ def test_many_keys_in_few_bytes_are_not_broadcast(spark):
 
 
 def test_asof_takes_the_latest_value_that_is_not_later(spark):
-    values = [("a", days_ago(9), 2), ("a", days_ago(9), 1), ("a", days_ago(5), 3), ("b", days_ago(3), 4)]
+    values = [("a", days_ago(9), 2), ("a", days_ago(9), 1), ("a", days_ago(5), 3)]
+    values += [("b", days_ago(3), 4)]
     probes = [("a", days_ago(age)) for age in (10, 9, 6, 5, -900)]
     probes += [("b", days_ago(4)), ("c", days_ago(0)), (None, days_ago(0)), ("a", None)]
     facts = frame(spark, "s string, day date", probes)
@@ -121,7 +123,8 @@ def test_the_median_is_exact_even_with_a_coarse_sketch(spark, accuracy):
     groups[0] = [0.0] * 500 + [1.0] * 500
     rows = frame(spark, "k int, v double", [(k, v) for k, values in groups.items() for v in values])
     result = exact_median(rows, ["k"], "v", "median", "count(*) AS size", accuracy=accuracy)
-    assert_same_rows(result.collect(), [(k, len(v), statistics.median(v)) for k, v in groups.items()])
+    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
+    assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("decay", [0.01, 0.94])

@@ -51,7 +51,8 @@ def test_families_equal_brute_force(profiles, vectors, hashing):
 
 def test_hashing_meant_for_a_large_market_finds_nearly_all_pairs_once(profiles, vectors):
     products = vectors @ vectors.T
-    true = {(name(a), name(b)): products[a, b] for a, b in np.argwhere(np.triu(abs(products) >= 0.9, 1))}
+    qualifying = np.argwhere(np.triu(abs(products) >= 0.9, 1))
+    true = {(name(a), name(b)): products[a, b] for a, b in qualifying}
     hashing = Hashing.cheapest(100_000, 0.9, miss_chance=0.01)
     found = similar_pairs(profiles, hashing=hashing, block_rows=32).collect()
     assert hashing.bits > 5
@@ -78,7 +79,8 @@ def test_a_watchlist_in_many_tiles_gives_the_same_matrix(spark, sample_dir):
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_pairs_and_factor_of_stored_prices(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_spec(queries.approx_correlated_pairs(spark, data_dir), "all_correlated_pairs", data_dir)
+    pairs = queries.approx_correlated_pairs(spark, data_dir)
+    assert_matches_spec(pairs, "all_correlated_pairs", data_dir)
 
     columns, rows = run_spec("profile_weights", data_dir)
     weights = pd.DataFrame(rows, columns=columns)

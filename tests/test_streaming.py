@@ -77,7 +77,8 @@ def test_live_performance(inputs, warehouse, deliver):
 def test_live_board(inputs, warehouse, deliver):
     start = partial(start_live_board, warehouse, registry=lambda: inputs.asset_registry)
     deliver(inputs.price_bars, "rand(1) < 0.5", start)
-    assert_matches_spec(warehouse.live_board.read().drop("bars"), "stream_market_overview", inputs.path)
+    board = warehouse.live_board.read().drop("bars")
+    assert_matches_spec(board, "stream_market_overview", inputs.path)
 
 
 def test_load_alerts(inputs, warehouse, deliver):

@@ -69,7 +69,7 @@ def lines(spark, file_name, texts):
         (parse_json_lines, "a.jsonl", JSON_CASES, [""]),
     ],
 )
-def test_each_line_is_stored_or_quarantined_once(spark, warehouse, parse, file_name, cases, skipped):
+def test_lines_are_stored_or_quarantined_once(spark, warehouse, parse, file_name, cases, skipped):
     landed = lines(spark, file_name, [*cases, *skipped]).union(lines(spark, "a.txt", cases))
     for _ in range(2):
         outcome = store_lines(warehouse, parse(landed)).drop("file_name", "line_text")
@@ -86,7 +86,8 @@ def plain_bar(ticker, ts, numbers):
     except (TypeError, ValueError):
         return BAD_KEY
     *prices, volume = (n if math.isfinite(n) else None for n in numbers)
-    return ("ok", ticker, day, *prices, None if volume is None else int(volume)) if ticker else BAD_KEY
+    volume = None if volume is None else int(volume)
+    return ("ok", ticker, day, *prices, volume) if ticker else BAD_KEY
 
 
 def plain_csv(text):
