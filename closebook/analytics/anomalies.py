@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from closebook.config import VOLATILITY_ROWS
 from closebook.functions.numbers import ticks
-from closebook.functions.sql import literal
+from closebook.functions.sql import exprs, literal
 from closebook.operators.series import BY_TICKER
 from closebook.sources.warehouse import DAY_KEY
 
+FROZEN_CLOSES = 5
 OUTLIER_SCORE = 4.0
 MIN_VOLATILITY = 0.0001
 
@@ -34,6 +35,18 @@ def unit_jumps(closes: DataFrame) -> DataFrame:
     )
 
 
+def frozen_stretches(closes: DataFrame, min_closes: int = FROZEN_CLOSES) -> DataFrame:
+    """The runs of identical closes on traded days. A stuck feed makes an asset look riskless."""
+    moved = closes.selectExpr("*", f"close_price != lag(close_price) OVER ({BY_TICKER}) AS moved")
+    numbered = moved.selectExpr("*", f"count_if(moved) OVER ({BY_TICKER}) AS stretch")
+    stretches = numbered.groupBy("ticker", "stretch", "close_price").agg(
+        *exprs(
+            "min(price_date) AS first_date", "max(price_date) AS last_date", "count(*) AS closes"
+        )
+    )
+    return stretches.where(f"closes >= {min_closes}").drop("stretch")
+
+
 def extreme_returns(returns: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """The returns beyond ``threshold`` standard deviations of the 30 returns before them."""
     earlier = f"{BY_TICKER} ROWS BETWEEN {VOLATILITY_ROWS} PRECEDING AND 1 PRECEDING"

@@ -9,8 +9,7 @@ from closebook.functions.numbers import percent_change
 from closebook.functions.sql import array_of, exprs, literal
 from closebook.models.assets import with_currency
 from closebook.models.closes import daily_closes
-from closebook.models.fx import FIRST_LOADED_RATE, DollarRates, positive_dollar_rates, rate_timeline
-from closebook.operators.groups import first_per_key
+from closebook.models.fx import DollarRates, daily_dollar_rates, rate_timeline
 from closebook.operators.joins import lookup
 from closebook.operators.series import along, latest_with_anchors, with_rolling_measures
 from closebook.sources.warehouse import DAY_KEY
@@ -96,10 +95,10 @@ def returns_in_home_currencies(
 
 def rate_performance(raw_rates: DataFrame) -> DataFrame:
     """Change, rolling mean and volatility of each dollar rate. A rise is a weaker currency."""
-    key = ["quote_currency", "rate_date"]
-    daily = first_per_key(positive_dollar_rates(raw_rates), key, FIRST_LOADED_RATE)
+    daily = daily_dollar_rates(raw_rates)
     return with_rolling_measures(daily, along(["quote_currency"], "rate_date"), "rate").selectExpr(
-        *key,
+        "quote_currency",
+        "rate_date",
         "rate",
         "previous AS prev_rate",
         "change_pct",

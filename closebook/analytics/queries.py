@@ -52,6 +52,11 @@ def price_unit_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unit_jumps(daily_closes(_history(spark, data_dir)))
 
 
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more identical closes, which suggest a stuck feed."""
+    return anomalies.frozen_stretches(daily_closes(_history(spark, data_dir)))
+
+
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily moves that are extreme against the asset's own recent volatility."""
     return anomalies.extreme_returns(daily_returns(_history(spark, data_dir)))

@@ -7,15 +7,16 @@ from closebook.config import BASE_CURRENCY
 from closebook.functions.sql import literal
 from closebook.models.staging import staged_rates
 from closebook.operators.asof import Timeline
+from closebook.operators.groups import first_per_key
 
-FIRST_LOADED_RATE = "ingested_at NULLS LAST, rate"
+_FIRST_LOADED = "ingested_at NULLS LAST, rate"
 _DOLLAR_BASED = f"base_currency = {literal(BASE_CURRENCY)}"
 
 
 def rate_timeline(staged: DataFrame) -> Timeline:
     """Staged rates per dollar by quote currency. Of a repeated key, the first loaded counts."""
     rates = staged.where(_DOLLAR_BASED).drop("base_currency")
-    return Timeline(rates, "quote_currency", "rate_date", FIRST_LOADED_RATE)
+    return Timeline(rates, "quote_currency", "rate_date", _FIRST_LOADED)
 
 
 def positive_dollar_rates(rates: DataFrame) -> DataFrame:
@@ -23,6 +24,12 @@ def positive_dollar_rates(rates: DataFrame) -> DataFrame:
     return staged_rates(rates).where(f"{_DOLLAR_BASED} AND rate > 0")
 
 
+def daily_dollar_rates(rates: DataFrame) -> DataFrame:
+    """One positive rate per dollar, currency and date: the one loaded first."""
+    key = ["quote_currency", "rate_date"]
+    return first_per_key(positive_dollar_rates(rates), key, _FIRST_LOADED)
+
+
 class DollarRates:
     """Conversion rates from raw exchange rates. A zero rate is passed over for an older one."""
 

@@ -48,7 +48,7 @@ def daily_performance(staged: DataFrame) -> DataFrame:
     Volatility is the sample standard deviation of the rounded returns, not annualised.
     ``is_last_of_day`` marks the bar that stands for its date where a key is repeated.
     """
-    return _rounded(_TICKER_BARS.apply(staged, _trailing_measures))
+    return _mart_rows(_TICKER_BARS.apply(staged, _trailing_sums))
 
 
 def returns_from_staging(staged: DataFrame, first_day: date) -> DataFrame:
@@ -59,34 +59,47 @@ def returns_from_staging(staged: DataFrame, first_day: date) -> DataFrame:
     return performance.where(is_recent).select(*DAY_KEY, "ticker_name", "daily_return_pct")
 
 
-def _rounded(measured: DataFrame) -> DataFrame:
-    mean = f"close_ticks / (closes * 1e{PRICE_PLACES})"
-    return measured.selectExpr(
-        "*",
-        f"{round_half_up(mean, PRICE_PLACES)} AS rolling_7d_avg_price",
-        f"{round_half_up('volatility', PRICE_PLACES)} AS rolling_30d_volatility",
-        "NOT next_date <=> price_date AS is_last_of_day",
-    ).select(schemas.DAILY_PERFORMANCE.names)
-
+def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add each bar's neighbours and return, and the sums behind its mean and volatility.
 
-def _trailing_measures(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    Prices and returns are summed as ticks. That is exact, so true halves are rounded rightly, and
+    it is cheaper than a running standard deviation.
+    """
     mean_frame = window.rowsBetween(1 - MEAN_ROWS, 0)
     volatility_frame = window.rowsBetween(1 - VOLATILITY_ROWS, 0)
+    of_closes = {
+        "prev_close_price": F.lag("close_price").over(window),
+        "next_date": F.lead("price_date").over(window),
+        "closes": F.count("close_price").over(mean_frame),
+        "close_sum": F.expr(f"sum({ticks('close_price')})").over(mean_frame),
+    }
+    of_returns = {
+        "returns": F.count("return_ticks").over(volatility_frame),
+        "return_sum": F.sum("return_ticks").over(volatility_frame),
+        "square_sum": F.expr("sum(return_ticks * return_ticks)").over(volatility_frame),
+    }
     daily_return = rounded_return("close_price", "prev_close_price", PRICE_PLACES)
     return (
-        bars.withColumns(
-            {
-                "prev_close_price": F.lag("close_price").over(window),
-                "next_date": F.lead("price_date").over(window),
-                "close_ticks": F.expr(f"sum({ticks('close_price')})").over(mean_frame),
-                "closes": F.count("close_price").over(mean_frame),
-            }
-        )
-        .withColumn("daily_return_pct", F.expr(daily_return))
-        .withColumn("volatility", F.stddev_samp("daily_return_pct").over(volatility_frame))
+        bars.withColumns(of_closes)
+        .selectExpr("*", f"{daily_return} AS daily_return_pct")
+        .selectExpr("*", f"{ticks('daily_return_pct')} AS return_ticks")
+        .withColumns(of_returns)
     )
 
 
+def _mart_rows(summed: DataFrame) -> DataFrame:
+    scale = f"1e{PRICE_PLACES}"
+    mean = f"close_sum / (closes * {scale})"
+    spread = "greatest(returns * square_sum - return_sum * return_sum, 0D)"
+    volatility = f"sqrt(try_divide({spread}, returns * (returns - 1))) / {scale}"
+    return summed.selectExpr(
+        "*",
+        f"{round_half_up(mean, PRICE_PLACES)} AS rolling_7d_avg_price",
+        f"{round_half_up(volatility, PRICE_PLACES)} AS rolling_30d_volatility",
+        "NOT next_date <=> price_date AS is_last_of_day",
+    ).select(schemas.DAILY_PERFORMANCE.names)
+
+
 def latest_snapshot(performance: DataFrame) -> DataFrame:
     """Each ticker's own last bar, with returns over one bar and over 7 and 30 calendar days.
 
@@ -111,15 +124,15 @@ def latest_snapshot(performance: DataFrame) -> DataFrame:
 def snapshot_from_staging(staged: DataFrame) -> DataFrame:
     """``latest_snapshot`` without building the daily mart.
 
-    A ticker's last 31 dates hold both its 30-day anchor and the closes behind its volatility. Spark
-    drops the older ones in each map task, before the shuffle.
+    A ticker's last 31 dates hold both its 30-day anchor and the closes behind its volatility. Only
+    those are measured, and each map task drops what it can before the shuffle.
     """
     depth = max(VOLATILITY_ROWS, *RETURN_HORIZON_DAYS) + 1
     if not crowded_keys(staged, ["ticker"]).isEmpty():
         staged = top_per_key(staged, DAY_KEY, NEWEST_BAR_FIRST, depth)
     age = "dense_rank() OVER (PARTITION BY ticker ORDER BY price_date DESC)"
     recent = staged.selectExpr("*", f"{age} AS age").where(f"age <= {depth}")
-    return latest_snapshot(_rounded(_trailing_measures(recent, _TICKER_BARS.window)))
+    return latest_snapshot(_mart_rows(_trailing_sums(recent, _TICKER_BARS.window)))
 
 
 def executive_summary(

@@ -1,4 +1,5 @@
 -- The daily mart, with each bar's position in its ticker's order.
+-- The volatility is first cleared of floating-point noise, so that a true half goes up.
 WITH numbered AS (
     SELECT *, round(close_price * 1e4) AS ticks,
            row_number() OVER (
@@ -17,7 +18,7 @@ WITH numbered AS (
 )
 SELECT * EXCLUDE (ingested_at),
        round(avg(ticks) OVER (series ROWS 6 PRECEDING)) / 1e4 AS rolling_7d_avg_price,
-       round(stddev_samp(daily_return_pct) OVER (series ROWS 29 PRECEDING), 4)
+       round(round(stddev_samp(daily_return_pct) OVER (series ROWS 29 PRECEDING) * 1e4, 7)) / 1e4
            AS rolling_30d_volatility
 FROM changes
 WINDOW series AS (PARTITION BY ticker ORDER BY position)

@@ -1,13 +1,16 @@
-"""Whether the stored prices are current, whole and on time."""
+"""Whether the stored prices and rates are current, whole and on time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.config import DAILY_LOOKBACK_DAYS
-from closebook.functions.sql import exprs, literal
+from closebook.config import DAILY_LOOKBACK_DAYS, LISTED_CURRENCIES
+from closebook.functions.numbers import percent_change
+from closebook.functions.sql import array_of, exprs, literal
 from closebook.models.assets import with_market
+from closebook.models.fx import daily_dollar_rates
 from closebook.models.staging import USABLE_BAR
 from closebook.operators.joins import lookup
 from closebook.operators.series import along
@@ -90,6 +93,34 @@ def _market_calendar(steps: DataFrame) -> DataFrame:
     )
 
 
+def rate_gaps(
+    raw_rates: DataFrame, as_of: date, currencies: Sequence[str] = LISTED_CURRENCIES
+) -> DataFrame:
+    """The runs of days without a usable dollar rate, from a currency's first through ``as_of``.
+
+    Rates cannot be backfilled, so conversions on those days use ``stale_rate`` for good.
+    ``drift_pct`` is how far the next rate had moved from it, and null while the gap is open.
+    """
+    today = literal(as_of)
+    rates = daily_dollar_rates(raw_rates).where(
+        f"array_contains({array_of(currencies)}, quote_currency) AND rate_date <= {today}"
+    )
+    by_date = along(["quote_currency"], "rate_date")
+    spans = rates.selectExpr(
+        "*",
+        f"coalesce(date_sub(lead(rate_date) OVER ({by_date}), 1), {today}) AS gap_end",
+        f"lead(rate) OVER ({by_date}) AS next_rate",
+    )
+    return spans.where("gap_end > rate_date").selectExpr(
+        "quote_currency",
+        "date_add(rate_date, 1) AS gap_start",
+        "gap_end",
+        "datediff(gap_end, rate_date) AS missing_days",
+        "rate AS stale_rate",
+        f"{percent_change('next_rate', 'rate')} AS drift_pct",
+    )
+
+
 def arrival_delays(history: DataFrame, registry: DataFrame) -> DataFrame:
     """Per market, how many bars were first loaded how many days after their date."""
     arrivals = (

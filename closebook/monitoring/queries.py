@@ -43,8 +43,13 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.history_gaps(inputs.price_history, inputs.asset_registry)
 
 
+def fx_rate_gaps(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The days for which a listed currency has no usable rate, and how far it drifted meanwhile."""
+    return completeness.rate_gaps(InputFolder(spark, data_dir).exchange_rates, as_of)
+
+
 def late_bar_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long bars take to reach the warehouse, to judge whether the lookback is enough."""
+    """How long bars take to reach the warehouse, to tell whether the lookback is enough."""
     inputs = InputFolder(spark, data_dir)
     return completeness.arrival_delays(inputs.price_history, inputs.asset_registry)
 

@@ -5,7 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from closebook.functions.sql import exprs, literal
+from closebook.operators.joins import join_large
 from closebook.operators.union import union_all
+from closebook.sources.scratch import materialize
 
 BAR_RULES = {
     "nonpositive_price": "least(open, high, low, close) <= 0",
@@ -78,6 +80,16 @@ def impossible_bars(history: DataFrame) -> DataFrame:
     )
 
 
+def changing_names(prices: DataFrame) -> DataFrame:
+    """For each ticker whose staged bars carry several names, null included, when each was used."""
+    names = prices.groupBy("ticker", "ticker_name").agg(
+        *exprs("min(price_date) AS first_date", "max(price_date) AS last_date", "count(*) AS bars")
+    )
+    names = materialize(names)
+    renamed = names.groupBy("ticker").count().where("count > 1")
+    return join_large(names, renamed, ["ticker"], "semi")
+
+
 def conversion_gaps(impact: DataFrame, stale_after_days: int = STALE_RATE_DAYS) -> DataFrame:
     """Per currency and month, the currency mart's unconverted rows, stale rates and repeats."""
     aged = impact.selectExpr(

@@ -60,6 +60,11 @@ def check_bar_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.impossible_bars(InputFolder(spark, data_dir).price_history)
 
 
+def check_ticker_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers stored under several names, which charts would show as separate assets."""
+    return audits.changing_names(staged_prices(InputFolder(spark, data_dir).price_history))
+
+
 def check_currency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unconverted prices, stale rates and repeated keys in the currency mart."""
     inputs = InputFolder(spark, data_dir)

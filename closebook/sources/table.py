@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from closebook.functions.sql import literal
 from closebook.sources.files import Location, parquet_writer
 
 MONTH = "month"
@@ -55,11 +54,12 @@ class Table:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The stored rows; of a dated table, optionally only the months with these first days."""
-        rows = self._read(self.path)
-        if self.dated_by and months is not None:
-            listed = ", ".join(map(literal, sorted(months)))
-            rows = rows.where(f"{MONTH} IN ({listed})" if months else "false")
-        return rows.drop(MONTH)
+        if months is None or not self.dated_by:
+            return self._read(self.path).drop(MONTH)
+        # Naming the folders spares listing the files of all other months.
+        folders = (f"{self.path}/{MONTH}={month}" for month in sorted(months))
+        stored = [folder for folder in folders if Location(self.spark, folder).exists()]
+        return self.spark.read.schema(self.schema).parquet(*stored)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(self._with_month(rows)).mode("append").parquet(self.path)

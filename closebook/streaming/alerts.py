@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.config import shuffle_partitions
 from closebook.functions.dates import hour_start
 from closebook.functions.sql import exprs
 from closebook.monitoring.run_log import dated_runs
@@ -40,9 +41,12 @@ def hourly_alerts(log: DataFrame) -> DataFrame:
 
 def start_load_alerts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep the alert table current from appended log rows. A late row updates its own hour."""
-    alerts = hourly_alerts(inbox.read(warehouse.spark, schemas.INGESTION_LOG))
+    # Every state partition writes files in every batch, so there are no more of them than cores.
+    session = warehouse.spark.newSession()
+    partitions = min(shuffle_partitions(warehouse.spark), session.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return inbox.start(
-        alerts,
+        hourly_alerts(inbox.read(session, schemas.INGESTION_LOG)),
         warehouse.progress_path("alerts"),
         lambda changed: upsert(warehouse.load_alerts.prepare(), changed),
     )

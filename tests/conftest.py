@@ -12,7 +12,8 @@ from tests.support import TIGHT_LIMITS, settings, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # Two attempts per task, so that tests can make tasks fail once.
+        SparkSession.builder.master("local[*, 2]")
         .appName("closebook tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
