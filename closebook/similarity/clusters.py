@@ -22,8 +22,8 @@ def families(
 ) -> DataFrame:
     """Link tickers whose similarity reaches the threshold, and group them through any chain.
 
-    Up to some 200,000 distinct profiles the search is exhaustive. A larger market is hashed, with
-    enough bands that the chance of missing even one link of all is negligible; pass
+    Up to half a million distinct profiles the search is exhaustive. A larger market may be hashed,
+    with enough bands that the chance of missing even one link of all is negligible; pass
     ``Hashing(1, 1)`` to search in full regardless.
 
     A family can have quadratically many links, so they are never listed. Identical profiles are

@@ -21,8 +21,8 @@ from closebook.sources.scratch import materialize
 SIMILARITY_THRESHOLD = 0.9
 
 _SEED = 20_250_401
-# Shuffling a profile takes about as long as this many dot products.
-_SHUFFLE_COST = 250
+# Bringing a profile to its tile takes about as long as this many dot products.
+_SHUFFLE_COST = 1000
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,12 @@ class Hashing:
             ]
         return min(options, key=lambda h: h.bands * (_SHUFFLE_COST + profiles / 2**h.bits))
 
+    def buckets(self, profiles: np.ndarray, band: int) -> np.ndarray:
+        """The bucket of each row in one band."""
+        random = np.random.default_rng([_SEED, band])
+        sides = profiles @ random.standard_normal((profiles.shape[1], self.bits)) > 0
+        return (sides != sides[:, :1]) @ (1 << np.arange(self.bits))
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -74,17 +80,19 @@ def map_matches(
     """Let ``report`` turn each tile's matches into rows. A pair is reported in one tile only."""
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        products = np.stack(left["profile"]) @ np.stack(right["profile"]).T
+        x, y = np.stack(left["profile"]), np.stack(right["profile"])
+        products = x @ y.T
         found = is_match(products)
         i, j = np.nonzero(np.triu(found, 1) if left is right else found)
-        left_buckets, right_buckets = np.stack(left["buckets"]), np.stack(right["buckets"])
         for earlier_band in range(left["band"].iat[0]):
-            is_new = left_buckets[i, earlier_band] != right_buckets[j, earlier_band]
+            if not len(i):
+                break
+            is_new = hashing.buckets(x, earlier_band)[i] != hashing.buckets(y, earlier_band)[j]
             i, j = i[is_new], j[is_new]
         return report(Matches(left, right, i, j, products[i, j]))
 
     hashed = _with_buckets(profiles, hashing)
-    banded = hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
+    banded = hashed.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (band, bucket)")
     return map_tiles(banded, ["band", "bucket"], "ticker", block_rows, search, schema)
 
 
@@ -123,14 +131,11 @@ def similar_pairs(
 def _with_buckets(profiles: Profiles, hashing: Hashing) -> DataFrame:
     if hashing.bits == 1:
         return profiles.rows.selectExpr("*", "array(0L) AS buckets")
-    bits, bands = hashing.bits, hashing.bands
-    planes = np.random.default_rng(_SEED).standard_normal((bands, profiles.width, bits))
 
     @F.pandas_udf("array<bigint>")
     def buckets(profile: pd.Series) -> pd.Series:
         matrix = np.stack(profile)
-        sides = (matrix @ band > 0 for band in planes)
-        codes = [(side != side[:, :1]) @ (1 << np.arange(bits)) for side in sides]
-        return pd.Series(list(np.column_stack(codes)))
+        per_band = [hashing.buckets(matrix, band) for band in range(hashing.bands)]
+        return pd.Series(list(np.column_stack(per_band)))
 
     return materialize(profiles.rows.withColumn("buckets", buckets("profile")))

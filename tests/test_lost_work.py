@@ -1,4 +1,4 @@
-"""Results must not change when tasks die or shuffle files vanish with their executor."""
+"""Results must not change when tasks die and are retried, or when shuffles are run again."""
 
 import pytest
 from pyspark import TaskContext

@@ -62,7 +62,7 @@ def test_hashing_meant_for_a_large_market_finds_nearly_all_pairs_once(profiles,
 
 
 def test_the_search_is_exhaustive_until_hashing_pays():
-    assert Hashing.cheapest(100_000, 0.9, NEGLIGIBLE_CHANCE / 1e10) == Hashing(1, 1)
+    assert Hashing.cheapest(500_000, 0.9, NEGLIGIBLE_CHANCE / 500_000**2) == Hashing(1, 1)
     assert Hashing.cheapest(10**9, 0.9, miss_chance=0) == Hashing(1, 1)
     huge = Hashing.cheapest(10**9, 0.9, 1e-30)
     assert (1 - (1 - math.acos(0.9) / math.pi) ** huge.bits) ** huge.bands <= 1e-30
