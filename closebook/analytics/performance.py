@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.config import MEAN_ROWS, RETURN_HORIZON_DAYS, VOLATILITY_ROWS
 from closebook.functions.numbers import percent_change
-from closebook.functions.sql import array_of, exprs
+from closebook.functions.sql import array_of, exprs, once
 from closebook.models.marts import BAR_ORDER
 from closebook.operators.groups import first_per_key_in_series
-from closebook.operators.series import (
-    BY_TICKER,
-    along,
-    latest_with_anchors,
-    with_anchors,
-    with_exponential_average,
-)
+from closebook.operators.series import BY_TICKER, along, with_anchors, with_exponential_average
 from closebook.sources.warehouse import DAY_KEY
 
 EWMA_DECAY = 0.94
@@ -27,7 +22,10 @@ EWMA_DECAY = 0.94
 
 def period_returns(closes: DataFrame, horizons: Sequence[int] = RETURN_HORIZON_DAYS) -> DataFrame:
     """For every close, its return since the last close at least N calendar days before."""
-    columns = [column for n in horizons for column in (f"anchor_{n}d_date", _period_return(n))]
+    columns = []
+    for days in horizons:
+        change = percent_change("close_price", f"anchor_{days}d_close")
+        columns += [f"anchor_{days}d_date", f"{change} AS return_{days}d_pct"]
     return with_anchors(closes, horizons).selectExpr(*DAY_KEY, "close_price", *columns)
 
 
@@ -37,21 +35,29 @@ def snapshots_as_known(closes: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     Of a repeated key the first loaded close counts, so every cut-off that knows the key at all
     agrees on it, and the closes need be cleaned only once.
     """
-    candidates = closes.selectExpr("*", f"explode({array_of(cutoffs)}) AS cutoff_date")
-    known = candidates.where("date(ingested_at) < cutoff_date")
-    return latest_with_anchors(known, RETURN_HORIZON_DAYS, ["ticker", "cutoff_date"]).selectExpr(
+
+    def period_return(days: int) -> str:
+        old_enough = f"filter(newest, c -> datediff(newest[0].day, c.day) >= {days})"
+        change = percent_change("newest[0].close", f"get({old_enough}, 0).close")
+        return f"{change} AS return_{days}d_pct"
+
+    close = "struct(price_date AS day, close_price AS close, date(ingested_at) AS loaded_on)"
+    newest_first = F.expr(f"sort_array(collect_list({close}), false) AS past")
+    series = closes.groupBy("ticker").agg(newest_first)
+    # With one close per day, the anchor N days back is among the newest N + 1.
+    depth = max(RETURN_HORIZON_DAYS) + 1
+    newest = f"slice(filter(past, c -> c.loaded_on < cutoff_date), 1, {depth})"
+    views = series.selectExpr("*", f"explode({array_of(cutoffs)}) AS cutoff_date")
+    known = views.selectExpr("cutoff_date", "ticker", f"{once(newest)} AS newest")
+    return known.where("size(newest) > 0").selectExpr(
         "cutoff_date",
         "ticker",
-        "price_date AS latest_price_date",
-        "close_price AS latest_close",
-        *map(_period_return, RETURN_HORIZON_DAYS),
+        "newest[0].day AS latest_price_date",
+        "newest[0].close AS latest_close",
+        *map(period_return, RETURN_HORIZON_DAYS),
     )
 
 
-def _period_return(days: int) -> str:
-    return f"{percent_change('close_price', f'anchor_{days}d_close')} AS return_{days}d_pct"
-
-
 def calendar_measures(closes: DataFrame) -> DataFrame:
     """Mean and volatility over calendar days, and a row-based volatility that waits for 30 rows."""
     change = percent_change("close_price", "before")

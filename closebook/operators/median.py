@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.sql import exprs, literal
+from closebook.functions.sql import array_of, exprs
 from closebook.operators.joins import lookup
 from closebook.sources.scratch import materialize
 
@@ -23,28 +23,24 @@ def exact_median(
     middle, with a rank error of at most 1 / ``accuracy``. Values outside the bracket are then only
     counted, and the few inside it are sorted. ``rows`` is read twice, so it should be stored.
     """
-    below_middle = literal(max(0.0, 0.5 - 3 / accuracy))
-    # The sketch of the negated values brackets the upper of the two middle values.
-    brackets = materialize(
-        rows.groupBy(*key).agg(
-            *exprs(
-                "count(*) AS _size",
-                f"percentile_approx({value}, {below_middle}, {accuracy}) AS _low",
-                f"-percentile_approx(-{value}, {below_middle}, {accuracy}) AS _high",
-                *aggregates,
-            )
-        )
+    margin = min(0.5, 3 / accuracy)
+    bracket = f"percentile_approx({value}, {array_of([0.5 - margin, 0.5 + margin])}, {accuracy})"
+    groups = materialize(
+        rows.groupBy(*key).agg(*exprs("count(*) AS _size", f"{bracket} AS _bracket", *aggregates))
     )
-    clamped = lookup(rows, brackets.select(*key, "_size", "_low", "_high"), key).selectExpr(
-        *key,
-        "_size",
-        f"CASE WHEN {value} < _low THEN double('-inf') WHEN {value} > _high THEN double('inf')"
-        f" ELSE {value} END AS _value",
+    clamped = lookup(rows, groups.select(*key, "_size", "_bracket"), key).selectExpr(
+        "*",
+        f"""CASE WHEN {value} < _bracket[0] THEN double('-inf')
+                 WHEN {value} > _bracket[1] THEN double('inf')
+                 ELSE {value} END AS _class""",
+    )
+    # The upper of two middle values may lie above the bracket. It is then the least one there.
+    tallies = clamped.groupBy(*key, "_size", "_class").agg(
+        *exprs("count(*) AS _count", f"min({value}) AS _value")
     )
-    tallies = clamped.groupBy(*key, "_size", "_value").count()
     ranked = tallies.selectExpr(
-        "*", f"sum(count) OVER (PARTITION BY {', '.join(key)} ORDER BY _value) AS _rank"
+        "*", f"sum(_count) OVER (PARTITION BY {', '.join(key)} ORDER BY _class) AS _rank"
     )
-    middle = ranked.where("2 * _rank >= _size AND 2 * (_rank - count) <= _size")
+    middle = ranked.where("2 * _rank >= _size AND 2 * (_rank - _count) <= _size")
     medians = middle.groupBy(*key).agg(*exprs(f"avg(_value) AS {name}"))
-    return brackets.drop("_size", "_low", "_high").join(medians, list(key))
+    return groups.drop("_size", "_bracket").join(medians, list(key))

@@ -34,15 +34,13 @@ def with_rolling_measures(rows: DataFrame, window: str, value: str) -> DataFrame
     )
 
 
-def with_anchors(
-    closes: DataFrame, horizons: Sequence[int], key: Sequence[str] = ("ticker",)
-) -> DataFrame:
+def with_anchors(closes: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Add the date and price of the last close at least N calendar days before each row.
 
     The new columns are ``anchor_<N>d_date`` and ``anchor_<N>d_close``.
     """
     anchors = [
-        f"last({source}) OVER ({along(key)} RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING)"
+        f"last({source}) OVER ({BY_TICKER} RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING)"
         f" AS anchor_{days}d_{name}"
         for days in horizons
         for name, source in (("date", "price_date"), ("close", "close_price"))
@@ -50,12 +48,10 @@ def with_anchors(
     return closes.selectExpr("*", *anchors)
 
 
-def latest_with_anchors(
-    closes: DataFrame, horizons: Sequence[int], key: Sequence[str] = ("ticker",)
-) -> DataFrame:
-    """The last row of each series, with the columns of ``with_anchors``."""
-    followed = with_anchors(closes, horizons, key).selectExpr(
-        "*", f"lead(price_date) OVER ({along(key)}) AS _next_date"
+def latest_with_anchors(closes: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The last row of each ticker, with the columns of ``with_anchors``."""
+    followed = with_anchors(closes, horizons).selectExpr(
+        "*", f"lead(price_date) OVER ({BY_TICKER}) AS _next_date"
     )
     return followed.where("_next_date IS NULL").drop("_next_date")
 
