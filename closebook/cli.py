@@ -23,6 +23,7 @@ from closebook.plans.load import import_raw_tables, run_load
 from closebook.plans.nightly import rebuild, run_checks, run_nightly
 from closebook.reports.dashboard import publish_dashboard
 from closebook.sources.folder import InputFolder
+from closebook.sources.starter import starter_registry
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming import alerts, loads, performance
 from closebook.streaming.inbox import Inbox
@@ -46,6 +47,10 @@ class Jobs:
         self.warehouse = Warehouse(spark, options.warehouse)
         self.day = options.as_of or utc_now().date()
 
+    def init_registry(self) -> None:
+        """Put a starter registry of eight assets in an input folder that has none."""
+        self.inputs.create_registry(starter_registry(self.inputs.spark))
+
     def import_raw(self) -> None:
         """Start the raw layer from exported tables in the input folder."""
         import_raw_tables(self.inputs, self.warehouse)

@@ -37,9 +37,9 @@ def risk_groups(pairs: DataFrame, groups: int = GROUPS, seed: int = 7) -> DataFr
 
     scaled = ", ".join(f"{trait} / {literal(overall[trait] or 1.0)}" for trait in _TRAITS)
     points = assets.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
-    model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = array_of(sorted(centres).index(centre) + 1 for centre in centres)
-    return model.transform(points).selectExpr(
-        "ticker", *_TRAITS, f"{numbers}[prediction] AS risk_group"
+    grouped = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
+    moves = dict(grouped.groupBy("prediction").avg("typical_move").collect())
+    calmest_first = array_of(sorted(moves, key=lambda group: (moves[group], group)))
+    return grouped.selectExpr(
+        "ticker", *_TRAITS, f"int(array_position({calmest_first}, prediction)) AS risk_group"
     )

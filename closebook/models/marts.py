@@ -1,6 +1,6 @@
 """The three marts: daily performance, the executive summary, and currency impact."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -17,11 +17,10 @@ from closebook.functions.numbers import round_half_up, rounded_return, ticks
 from closebook.functions.sql import literal
 from closebook.models.assets import with_currency
 from closebook.models.fx import rate_timeline
-from closebook.operators.groups import crowded_keys, first_per_key, top_per_key
+from closebook.operators.groups import crowded_keys, top_per_key
 from closebook.operators.ordered import OrderedGroups
 from closebook.operators.series import latest_with_anchors
 from closebook.sources import schemas
-from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import DAY_KEY
 
 # The order of a ticker's bars. The columns after the date only settle repeated keys.
@@ -42,21 +41,14 @@ PERFORMANCE_COLUMNS = [name for name in schemas.DAILY_PERFORMANCE.names if name
 _TICKER_BARS = OrderedGroups(["ticker"], BAR_ORDER, before=VOLATILITY_ROWS, after=1)
 
 
-def daily_performance(staged: DataFrame) -> DataFrame:
+def daily_performance(staged: DataFrame, min_returns: int = 2) -> DataFrame:
     """Give every staged bar its previous close, return, 7-row mean and 30-row volatility.
 
-    Volatility is the sample standard deviation of the rounded returns, not annualised.
-    ``is_last_of_day`` marks the bar that stands for its date where a key is repeated.
+    Volatility is the sample standard deviation of the rounded returns, not annualised, and is null
+    until its frame holds ``min_returns`` of them. ``is_last_of_day`` marks the bar that stands for
+    its date where a key is repeated.
     """
-    return _mart_rows(_TICKER_BARS.apply(staged, _trailing_sums))
-
-
-def returns_from_staging(staged: DataFrame, first_day: date) -> DataFrame:
-    """The daily mart's returns from ``first_day`` on, without building the mart."""
-    is_recent = f"price_date >= {literal(first_day)}"
-    last_before = first_per_key(staged.where(f"NOT {is_recent}"), ["ticker"], NEWEST_BAR_FIRST)
-    performance = daily_performance(staged.where(is_recent).unionByName(materialize(last_before)))
-    return performance.where(is_recent).select(*DAY_KEY, "ticker_name", "daily_return_pct")
+    return _mart_rows(_TICKER_BARS.apply(staged, _trailing_sums), min_returns)
 
 
 def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -87,7 +79,7 @@ def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def _mart_rows(summed: DataFrame) -> DataFrame:
+def _mart_rows(summed: DataFrame, min_returns: int = 2) -> DataFrame:
     scale = f"1e{PRICE_PLACES}"
     mean = f"close_sum / (closes * {scale})"
     spread = "greatest(returns * square_sum - return_sum * return_sum, 0D)"
@@ -95,7 +87,8 @@ def _mart_rows(summed: DataFrame) -> DataFrame:
     return summed.selectExpr(
         "*",
         f"{round_half_up(mean, PRICE_PLACES)} AS rolling_7d_avg_price",
-        f"{round_half_up(volatility, PRICE_PLACES)} AS rolling_30d_volatility",
+        f"if(returns >= {min_returns}, {round_half_up(volatility, PRICE_PLACES)}, NULL)"
+        " AS rolling_30d_volatility",
         "NOT next_date <=> price_date AS is_last_of_day",
     ).select(schemas.DAILY_PERFORMANCE.names)
 

@@ -13,9 +13,9 @@ SELECT ticker, anchored.ticker_name,
        coalesce(currency, 'USD') AS price_currency,
        price_date AS latest_price_date,
        close_price AS latest_close,
-       round(round(daily_return_pct * 1e4) / 100) / 100 AS return_1d_pct,
-       round((ticks - week_ago) * 1e4 / nullif(week_ago, 0)) / 100 AS return_7d_pct,
-       round((ticks - month_ago) * 1e4 / nullif(month_ago, 0)) / 100 AS return_30d_pct,
+       round(round(daily_return_pct * 1e4) / 100) / 100 + 0 AS return_1d_pct,
+       round((ticks - week_ago) * 1e4 / nullif(week_ago, 0)) / 100 + 0 AS return_7d_pct,
+       round((ticks - month_ago) * 1e4 / nullif(month_ago, 0)) / 100 + 0 AS return_30d_pct,
        rolling_7d_avg_price,
        rolling_30d_volatility AS volatility_30d
 FROM anchored LEFT JOIN asset_registry USING (ticker)

@@ -1,5 +1,6 @@
 -- The daily mart, with each bar's position in its ticker's order.
 -- The volatility is first cleared of floating-point noise, so that a true half goes up.
+-- Adding 0 turns a negative zero into a plain one.
 WITH numbered AS (
     SELECT *, round(close_price * 1e4) AS ticks,
            row_number() OVER (
@@ -10,7 +11,7 @@ WITH numbered AS (
     FROM {stg_price_history}
 ), changes AS (
     SELECT bar.*, earlier.close_price AS prev_close_price,
-           round((bar.ticks - earlier.ticks) * 1e6 / nullif(earlier.ticks, 0)) / 1e4
+           round((bar.ticks - earlier.ticks) * 1e6 / nullif(earlier.ticks, 0)) / 1e4 + 0
                AS daily_return_pct
     FROM numbered AS bar
     LEFT JOIN numbered AS earlier

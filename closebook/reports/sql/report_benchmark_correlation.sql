@@ -5,7 +5,7 @@ WITH recent AS (
 )
 SELECT x.ticker_name AS asset,
        CASE WHEN count(DISTINCT x.r) > 1 AND count(DISTINCT y.r) > 1
-            THEN round(corr(x.r, y.r), 3) END AS correlation
+            THEN round(corr(x.r, y.r), 3) + 0 END AS correlation
 FROM recent AS x JOIN recent AS y USING (price_date)
 WHERE x.ticker != 'SPY' AND y.ticker = 'SPY'
 GROUP BY asset

@@ -1,4 +1,4 @@
-"""Read-only access to a folder of input tables."""
+"""Access to a folder of input tables."""
 
 from dataclasses import dataclass
 
@@ -50,7 +50,16 @@ class InputFolder:
     def ingestion_log(self) -> DataFrame:
         return self._read("ingestion_log", schemas.INGESTION_LOG)
 
+    def create_registry(self, registry: DataFrame) -> None:
+        """Write the asset registry. Fails if the folder already has one."""
+        registry.write.save(self._path_of("asset_registry"), self.format, **self._options)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        options = _CSV_OPTIONS if self.format == "csv" else {}
-        path = f"{self.path}/{table}.{self.format}"
-        return self.spark.read.load(path, self.format, schema, **options)
+        return self.spark.read.load(self._path_of(table), self.format, schema, **self._options)
+
+    def _path_of(self, table: str) -> str:
+        return f"{self.path}/{table}.{self.format}"
+
+    @property
+    def _options(self) -> dict:
+        return _CSV_OPTIONS if self.format == "csv" else {}

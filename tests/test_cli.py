@@ -2,8 +2,10 @@ import csv
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from closebook.cli import main
+from closebook.sources.folder import InputFolder
 from tests.support import (
     INPUT_SCHEMAS,
     TODAY,
@@ -93,6 +95,14 @@ def test_feeds_may_land_as_text(run, inputs, warehouse, file_format):
     assert warehouse.exchange_rates.read().first().rate == 18.5
 
 
+def test_the_starter_registry_never_replaces_an_existing_one(spark, run, inputs):
+    assert run("init-registry", "--input-format", "csv") == 0
+    registry = InputFolder(spark, inputs, "csv").asset_registry
+    assert dict(registry.groupBy("currency").count().collect()) == {"ZAR": 3, "USD": 5}
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("init-registry")
+
+
 def test_a_query_can_be_exported(spark, inputs, tmp_path):
     output = str(tmp_path / "coverage")
     command = ["query", "ingest_ticker_coverage", "--inputs", inputs, "--as-of", str(TODAY)]

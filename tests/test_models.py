@@ -92,6 +92,20 @@ def test_a_move_leaves_the_volatility_after_thirty_rows(spark):
     assert volatility[:2] == [None, None] and all(volatility[2:31]) and volatility[31:] == [0, 0]
 
 
+def test_volatility_can_wait_for_more_returns(models):
+    mart = daily_performance(models.stg_price_history, min_returns=7)
+    assert by_date(mart, "SPY", "rolling_30d_volatility") == [(None,)] * 7 + [(1.6677,)]
+
+
+def test_neither_later_bars_nor_row_order_change_a_row(spark, awkward_dir):
+    prices = staged_prices(InputFolder(spark, awkward_dir).price_history)
+    earlier = "price_date < '2025-06-01'"
+    shuffled = prices.where(earlier).orderBy(F.rand(1)).repartition(5)
+    assert_same_rows(
+        daily_performance(shuffled).collect(), daily_performance(prices).where(earlier).collect()
+    )
+
+
 def test_the_summary_counts_calendar_days_from_each_tickers_own_last_bar(spark, models):
     summary = spark.sql("SELECT * FROM mart_executive_summary")
     assert summary.select("summary_generated_at").dropna().distinct().count() == 1
