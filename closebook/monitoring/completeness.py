@@ -57,14 +57,21 @@ def history_gaps(history: DataFrame, registry: DataFrame) -> DataFrame:
         "market", "date AS next_date", "trading_days_before", "previous_trading_day"
     )
     pauses = lookup(steps.where("datediff(next_date, date) > 1"), left, ["market", "date"])
-    gaps = lookup(pauses, resumed, ["market", "next_date"]).selectExpr(
-        "ticker",
-        "market",
-        "next_trading_day AS gap_start",
-        "previous_trading_day AS gap_end",
-        "trading_days_before - trading_days_through AS missing_days",
+    holes = (
+        lookup(pauses, resumed, ["market", "next_date"])
+        .selectExpr("*", "trading_days_before - trading_days_through AS missing")
+        .where("missing > 0")
     )
-    return gaps.where("missing_days > 0")
+    # A bar on a closed day does not end a gap: holes with no kept trading day between them are one.
+    kept_days = f"trading_days_before - sum(missing) OVER ({along(dated_by='date')})"
+    gaps = holes.selectExpr("*", f"{kept_days} AS kept").groupBy("ticker", "market", "kept")
+    return gaps.agg(
+        *exprs(
+            "min(next_trading_day) AS gap_start",
+            "max(previous_trading_day) AS gap_end",
+            "sum(missing) AS missing_days",
+        )
+    ).drop("kept")
 
 
 def _market_calendar(steps: DataFrame) -> DataFrame:
