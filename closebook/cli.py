@@ -14,7 +14,7 @@ from closebook.functions.dates import utc_now
 from closebook.ingest import store, text_files
 from closebook.ingest.rates import parse_payloads
 from closebook.maintenance import housekeeping, revisions, splits
-from closebook.models.incremental import refresh_daily_performance
+from closebook.models.incremental import refresh_daily_performance, require_full_refresh
 from closebook.models.metastore import register_warehouse
 from closebook.models.publish import open_models
 from closebook.models.staging import staged_prices
@@ -67,6 +67,7 @@ class Jobs:
 
     def catch_up(self) -> None:
         """Load every landed day after downtime."""
+        require_full_refresh(self.warehouse)
         run_catch_up(self.inputs, self.warehouse)
 
     def load_files(self) -> None:
@@ -107,15 +108,18 @@ class Jobs:
     def correct(self) -> None:
         """Apply the feed's latest corrections to the stored bars."""
         bars, registry = self.inputs.price_bars, self.inputs.asset_registry
+        require_full_refresh(self.warehouse)
         revisions.apply_corrections(self.warehouse.price_history, bars, registry)
 
     def rebase(self) -> None:
         """Rescale the stored prices that predate a split."""
         bars, registry = self.inputs.price_bars, self.inputs.asset_registry
+        require_full_refresh(self.warehouse)
         splits.rebase_splits(self.warehouse.price_history, bars, registry)
 
     def repair(self) -> None:
         """Restore one stored bar per ticker and date."""
+        require_full_refresh(self.warehouse)
         housekeeping.repair_keys(self.warehouse.price_history, self.warehouse.repeated_bars)
 
     def compact(self) -> None:

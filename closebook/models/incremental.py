@@ -21,7 +21,7 @@ def refresh_daily_performance(warehouse: Warehouse, staged: DataFrame) -> DataFr
     included, and recompute each affected ticker from its earliest new date. Progress is recorded
     last, so an interrupted refresh is simply run again.
 
-    Changes that keep an old load time, or have none, are not seen; they call for a full build.
+    Changes that keep an old load time, or have none, are not seen; see ``require_full_refresh``.
     """
     mart = warehouse.mart_daily_performance.prepare()
     progress = warehouse.refresh_progress.prepare()
@@ -53,6 +53,13 @@ def refresh_daily_performance(warehouse: Warehouse, staged: DataFrame) -> DataFr
     return differences.where("old_copies = 0").select(PERFORMANCE_COLUMNS)
 
 
+def require_full_refresh(warehouse: Warehouse) -> None:
+    """Make the next refresh rebuild the mart. Call this before stored bars are altered."""
+    progress = warehouse.refresh_progress
+    if progress.exists():
+        progress.overwrite(warehouse.spark.range(0).selectExpr("NULL AS applied_through"))
+
+
 def affected_rows(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows dated on or after their ticker's ``affected_from``."""
     dated = lookup(rows, starts, ["ticker"])

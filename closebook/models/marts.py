@@ -54,8 +54,8 @@ def daily_performance(staged: DataFrame, min_returns: int = 2) -> DataFrame:
 def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
     """Add each bar's neighbours and return, and the sums behind its mean and volatility.
 
-    Prices and returns are summed as ticks. That is exact, so true halves are rounded rightly, and
-    it is cheaper than a running standard deviation.
+    Prices and returns are summed as ticks. Short of extreme spikes that is exact, so true halves
+    are rounded rightly, and it is cheaper than a running standard deviation.
     """
     mean_frame = window.rowsBetween(1 - MEAN_ROWS, 0)
     volatility_frame = window.rowsBetween(1 - VOLATILITY_ROWS, 0)

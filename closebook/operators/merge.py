@@ -65,10 +65,14 @@ def upsert(table: Table, changes: DataFrame) -> DataFrame:
     Only the months that hold a change are rewritten.
     """
     batch = _stage(table, changes)
-    if batch.count:
-        replaced = batch.rows.select(*table.key).distinct()
-        kept = join_large(table.read(batch.months), replaced, table.key, "anti")
+    if not batch.count:
+        return batch.rows
+    stored = table.read(batch.months)
+    if planned_bytes(stored):
+        kept = join_large(stored, batch.rows.select(*table.key).distinct(), table.key, "anti")
         table.rewrite(kept.unionByName(batch.rows.select(table.columns)))
+    else:
+        table.bulk_load(batch.rows)
     return batch.rows
 
 

@@ -116,7 +116,7 @@ class Table:
         """A rebalance joins small months in one task and splits large ones over many."""
         rows = self._with_month(rows)
         if not self.dated_by:
-            return rows
+            return rows.hint("rebalance")
         return rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *self.key)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

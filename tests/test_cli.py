@@ -59,7 +59,7 @@ def test_failed_checks_fail_the_command_until_the_table_is_repaired(spark, run,
 
 
 def test_upkeep_commands_work_on_one_warehouse(run, warehouse):
-    for command in ("import-raw", "catch-up", "load-files", "quarantine", "rebase"):
+    for command in ("import-raw", "catch-up", "load-files", "quarantine", "rebase", "refresh"):
         assert run(command) == 0
     assert closes(warehouse) == [1, 36, 36, 37, 37]
     assert [run("correct"), run("compact", "--month", "2025-06"), run("refresh")] == [0, 0, 0]
