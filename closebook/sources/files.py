@@ -1,14 +1,19 @@
 """Writing and inspecting files, on any file system that Spark can reach."""
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that builds no dictionaries for doubles, since prices rarely repeat."""
+    """A writer with the options that all stored and working data share."""
+    # Prices rarely repeat, so building dictionaries for them is wasted work.
     doubles = (name for name, kind in rows.dtypes if kind == "double")
-    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
+    options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    # By default all jobs work in _temporary/0, and one would publish what a killed one left there.
+    attempt = 1 + secrets.randbelow(2**30)
+    return rows.write.options(**options).option("mapreduce.job.application.attempt.id", attempt)
 
 
 class Location:

@@ -71,7 +71,7 @@ class Table:
         return self.read()
 
     def rewrite(self, rows: DataFrame, expected_count: int | None = None) -> None:
-        """Replace the months that ``rows`` fall in, or all of an undated table, without risk.
+        """Replace the months that ``rows`` fall in, or all of an undated table, surviving a stop.
 
         The rows may derive from the table itself. They are written beside it first, and the table
         is touched only once that copy is complete and, if asked, counted. Should the job stop

@@ -5,12 +5,13 @@ from unittest.mock import Mock
 import pytest
 
 from closebook.concurrency import run_together
+from closebook.config import MAX_BROADCAST_BYTES
 from closebook.operators.merge import MergeCounts, NullKeyError, insert_new, upsert
 from closebook.sources import schemas
 from closebook.sources.files import Location
 from closebook.sources.scratch import materialize, scratch_folder, scratch_scope
 from closebook.sources.table import RowCountMismatch, Table
-from tests.support import frame, stored_bar
+from tests.support import frame, settings, stored_bar
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
@@ -43,6 +44,20 @@ def test_insert_only_merge_never_updates_and_can_be_repeated(table, bars):
     assert closes(table) == [1.0, 2.0, 2.0, 3.0]
 
 
+def test_a_small_batch_is_merged_into_a_table_too_large_to_broadcast(spark, table, bars):
+    table.append(bars(*((f"T{number}", JUNE, number / 7) for number in range(5000))))
+    with settings(spark, {MAX_BROADCAST_BYTES: 10_000}):
+        assert insert_new(table, bars(("T7", JUNE, 9.0), ("T7", MAY, 9.0))) == MergeCounts(1, 1)
+
+
+def test_what_a_killed_append_left_behind_is_never_published(table, bars):
+    offers = bars(("B", JUNE, 3.0))
+    # Made up for the test: the output of a task whose job was killed before it could commit.
+    offers.write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/month={JUNE}")
+    assert insert_new(table, offers) == MergeCounts(inserted=1, already_existed=0)
+    assert closes(table) == [1.0, 2.0, 2.0, 3.0]
+
+
 def test_a_batch_with_a_null_key_changes_nothing(table, bars):
     with pytest.raises(NullKeyError):
         insert_new(table, bars(("B", JUNE, 3.0), (None, JUNE, 4.0)))
