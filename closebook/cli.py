@@ -136,7 +136,7 @@ class Jobs:
             case "fx":
                 query = loads.start_rate_load(warehouse, inbox)
             case "usd-prices":
-                rates = warehouse.exchange_rates.read
+                rates = warehouse.exchange_rates.prepare().read
                 query = loads.start_dollar_prices(warehouse, inbox, registry, rates)
             case "performance":
                 query = performance.start_live_performance(warehouse, inbox)

@@ -68,16 +68,19 @@ def run_load(
 
 
 def import_raw_tables(inputs: InputFolder, warehouse: Warehouse, *names: str) -> Warehouse:
-    """Start the named raw tables, or all three, as copies of those in an input folder."""
-    names = names or RAW_TABLES
-    existing = [name for name in names if getattr(warehouse, name).exists()]
-    if existing:
-        raise FileExistsError(f"{warehouse.root} already has {', '.join(existing)}")
+    """Start the named raw tables, or all three, as copies of those in an input folder.
+
+    A table that already has rows is left alone, so an interrupted import can be run again.
+    """
 
     def copy(name: str) -> None:
-        getattr(warehouse, name).bulk_load(getattr(inputs, name))
+        table = getattr(warehouse, name)
+        if table.exists() and not table.prepare().read().isEmpty():
+            log.warning("%s already has rows and is not imported", table.path)
+        else:
+            table.bulk_load(getattr(inputs, name))
 
-    run_together(warehouse.spark, *(partial(copy, name) for name in names))
+    run_together(warehouse.spark, *(partial(copy, name) for name in names or RAW_TABLES))
     return warehouse
 
 

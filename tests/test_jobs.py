@@ -20,6 +20,7 @@ from tests.support import (
     landed_bar,
     night_of,
     payload,
+    stored_bar,
     write_folder,
 )
 
@@ -118,10 +119,11 @@ def test_catching_up_equals_loading_day_by_day(spark, landing, warehouse):
     assert not any(row.records_loaded for row in run_catch_up(inputs, warehouse).collect())
 
 
-def test_an_import_never_adds_to_existing_tables(landing, warehouse):
+def test_an_import_fills_empty_tables_and_never_adds_to_others(landing, warehouse):
     warehouse.create_raw_tables()
-    with pytest.raises(FileExistsError):
-        import_raw_tables(landing(), warehouse)
+    for close in (1.0, 2.0):
+        import_raw_tables(landing(price_history=[stored_bar("A", TODAY, close)]), warehouse)
+    assert [row.close for row in warehouse.price_history.read().collect()] == [1.0]
 
 
 def test_the_daily_load_of_the_sample_tables(spark, sample_dir):
