@@ -1,5 +1,8 @@
 """Alerts on failing loads."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +29,7 @@ def hourly_alerts(log: DataFrame) -> DataFrame:
         *_ALERT_KEY, "true AS is_run", "if(status = 'error', started_at, NULL) AS failed_at"
     )
     failing = runs.where("status = 'error' AND watchlist_id IS NOT NULL")
-    first_failures = failing.select(*_ALERT_KEY, "watchlist_id").dropDuplicates()
+    first_failures = _first_sightings(failing.select(*_ALERT_KEY, "watchlist_id"))
     events = outcomes.unionByName(first_failures, allowMissingColumns=True)
     hours = events.groupBy(_ALERT_KEY).agg(
         *exprs(
@@ -39,6 +42,16 @@ def hourly_alerts(log: DataFrame) -> DataFrame:
     return hours.where("errors > 0").selectExpr("*", "errors / runs AS error_share")
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Drop repeats. A stream would shuffle every copy to one task, so they are thinned first."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
 def start_load_alerts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep the alert table current from appended log rows. A late row updates its own hour."""
     # Every state partition writes files in every batch, so there are no more of them than cores.
