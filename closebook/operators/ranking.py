@@ -18,6 +18,11 @@ def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.hint("rebalance").orderBy(*order)
 
 
+def sort_with_ties(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for rows of which very many may tie, and would otherwise all go to one task."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add a bigint that counts the rows from 1 in the given total order.
 

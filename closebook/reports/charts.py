@@ -12,7 +12,7 @@ from closebook.functions.sql import exprs, literal
 from closebook.functions.stats import varies
 from closebook.operators.groups import first_per_key
 from closebook.operators.joins import lookup
-from closebook.operators.ranking import number_rows, sort_result
+from closebook.operators.ranking import number_rows, sort_result, sort_with_ties
 
 
 def market_overview(snapshot: DataFrame) -> DataFrame:
@@ -40,15 +40,14 @@ def indexed_prices(
     based = lookup(shown, firsts.selectExpr("ticker", "close_price AS start"), ["ticker"])
     index = round_half_up(f"try_divide({ticks('close_price')} * 100, {ticks('start')})", 2)
     indexed = based.selectExpr("price_date", "ticker_name AS asset", f"{index} AS indexed_price")
-    # The last sort key only spreads the repeats of one asset and date over several tasks.
-    return indexed.orderBy("price_date", F.asc_nulls_last("asset"), F.spark_partition_id())
+    return sort_with_ties(indexed, "price_date", F.asc_nulls_last("asset"), "indexed_price")
 
 
 def fx_trend(rates: DataFrame, as_of: date, days: int = FX_TREND_DAYS) -> DataFrame:
     """The recent staged rates of every currency, whatever their base."""
     recent = rates.where(since("rate_date", as_of, days))
     trend = recent.selectExpr("rate_date", "quote_currency AS currency", "rate AS usd_rate")
-    return trend.orderBy("rate_date", "currency")
+    return sort_with_ties(trend, "rate_date", "currency", "usd_rate")
 
 
 def volatility_ranking(snapshot: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from closebook.operators.groups import first_per_key, first_per_key_in_series
 from closebook.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_large, lookup
 from closebook.operators.median import exact_median
 from closebook.operators.ordered import OrderedGroups
-from closebook.operators.ranking import number_rows
+from closebook.operators.ranking import number_rows, sort_with_ties
 from closebook.operators.regression import fit_huber
 from closebook.operators.series import with_exponential_average
 from closebook.operators.tiles import map_tiles
@@ -108,6 +108,12 @@ def test_asof_takes_the_latest_value_that_is_not_later(spark):
     assert_same_rows(resolve([]), [(*probe, None) for probe in probes])
 
 
+def test_tied_rows_are_sorted_by_several_tasks(spark, tight_limits):
+    ordered = sort_with_ties(skewed(spark), "k")
+    keys = [row.k for row in ordered.collect()]
+    assert keys == sorted(keys) and tasks_holding(ordered, "k = 0") > 1
+
+
 def test_rows_are_numbered_across_partitions(spark, tight_limits):
     rows = skewed(spark).withColumn("id", F.monotonically_increasing_id())
     numbered = sorted(number_rows(rows, "n", F.desc_nulls_last("v"), "id").collect())

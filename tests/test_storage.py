@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -99,6 +100,14 @@ def test_a_rewrite_with_the_wrong_count_is_abandoned(table):
     assert closes(table.prepare()) == [1.0, 2.0, 2.0]
 
 
+def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse, bars):
+    rows = bars(*((f"T{n}", JUNE if n % 100 else MAY, n / 7) for n in range(6000)))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        warehouse.price_history.bulk_load(materialize(rows.repartition(6)))
+    files = Counter(Path(file).parent.name for file in warehouse.price_history.read().inputFiles())
+    assert files[f"month={JUNE}"] > files[f"month={MAY}"] == 1
+
+
 def test_overwrite_drops_months_that_are_gone(table, bars):
     table.overwrite(bars(("B", JUNE, 3.0)))
     assert closes(table) == [3.0]
