@@ -1,7 +1,7 @@
 """Working space on shared storage, which outlives the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -38,10 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes anything that could come out differently on a retry, and gives
     later joins a measured size to plan with.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    parquet_writer(rows).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and free the working space that it took."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder)
 
 
 def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
@@ -50,6 +54,11 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *exprs(*aggregates))), observation.get
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    parquet_writer(rows).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
