@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.corpus import CorpusFolder
+from closebook.llm.corpus import CorpusFolder, in_fold
+from closebook.llm.cross_polytope import mark_near_vectors
 from closebook.llm.curriculum import plan_mix, repeating_schedules, with_size
+from closebook.llm.language_model import score_language
 from closebook.llm.licenses import scan_licenses
 from closebook.llm.line_dedup import drop_boilerplate
+from closebook.llm.minhash import MinHash, mark_near_copies
+from closebook.llm.pieces import Vocabulary, encode
+from closebook.llm.quality import QualityModel, fit_quality, score_quality
+from closebook.llm.toxicity import fit_toxicity, score_toxicity
 from closebook.operators.ranking import sort_with_ties
 from closebook.sources.scratch import materialize
 
+# The rows that the models never learn from, so that they can be judged on them.
+CLASSIFIER_HELD_OUT = in_fold(0, 5)
+LANGUAGE_HELD_OUT = in_fold(2, 7)
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that its source repeats, and how many it lost."""
@@ -39,3 +49,51 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(labels, ',') AS labels",
         "score",
     )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, and the group that they put it in."""
+    marked = mark_near_vectors(CorpusFolder(spark, data_dir).embeddings)
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on three-word shingles."""
+    docs = CorpusFolder(spark, data_dir).documents
+    marked = mark_near_copies(docs, MinHash(shingle_words=3, percent=85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives its text back."""
+    encoded = encode(CorpusFolder(spark, data_dir).documents, Vocabulary.load(), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that saw only good labels and unlabelled text."""
+    folder = CorpusFolder(spark, data_dir)
+    model = quality_model(folder.documents, folder.labels)
+    return _verdicts(score_quality(folder.documents, model))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, which is that of its worst window."""
+    folder = CorpusFolder(spark, data_dir)
+    model = fit_toxicity(folder.documents, folder.labels.where(f"NOT {CLASSIFIER_HELD_OUT}"))
+    return _verdicts(score_toxicity(folder.documents, model))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    scored = score_language(CorpusFolder(spark, data_dir).documents, f"NOT {LANGUAGE_HELD_OUT}")
+    return scored.selectExpr("doc_id", "NOT is_training AS held_out", *scored.columns[2:])
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model of the documents that are not held out, trusting those labelled as good."""
+    return fit_quality(docs.where(f"NOT {CLASSIFIER_HELD_OUT}"), labels.where("quality = 1"))
+
+
+def _verdicts(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr("doc_id", f"{CLASSIFIER_HELD_OUT} AS held_out", "score", "predicted")
