@@ -21,7 +21,7 @@ from closebook.llm.columns import deliver, workspace
 from closebook.llm.copies import collapse_copies, with_components
 from closebook.llm.tiles import Tile, compare_in_tiles
 from closebook.operators.joins import join_large
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, materialize_outcome
 
 # A digit looks at this many rotated axes, so its odds are the same for vectors of any length.
 _AXES = 64

@@ -25,7 +25,7 @@ from closebook.llm.words import Words
 from closebook.operators.components import connected_components
 from closebook.operators.groups import first_per_key
 from closebook.operators.joins import join_large, lookup, shuffle_join
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, materialize_outcome
 
 # Given some items, says which of the numbered others match the numbered one.
 Matcher = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
