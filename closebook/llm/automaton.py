@@ -16,6 +16,8 @@ from closebook.llm.arrays import combine, offsets_of, unroll
 from closebook.llm.words import Words
 
 _ROOT = 0
+# The end token hashes to 0, which makes it the first word of every stream.
+_END = 0
 _LANE_TOKENS = 64
 
 
@@ -116,13 +118,13 @@ class Automaton:
         The root has an arc for every word, which leads back to it if the word is unknown.
         """
         n_words = len(word_probabilities)
-        probability, count = word_probabilities, counts[0]
+        probability, count, is_history = word_probabilities, counts[0], counts[0] > 0
         fallback = np.full(n_words, _ROOT, np.int32)
         keys, has_arc = np.arange(n_words), np.ones(n_words, bool)
         arcs, failures, n_states = [], [([_ROOT], [0.0])], 1
         for shorter, longer, longer_count in zip(stream.grams, stream.grams[1:], counts[1:]):
             states = np.arange(n_states, n_states + len(count), dtype=np.int32)
-            target, lent = np.where(count > 0, states, fallback), smoothing.lent(count)
+            target, lent = np.where(is_history, states, fallback), smoothing.lent(count)
             arcs.append((keys[has_arc], target[has_arc], np.log10(probability[has_arc])))
             failures.append((fallback, np.log10(lent / (count + lent))))
             n_states += len(states)
@@ -134,6 +136,7 @@ class Automaton:
             probability = (seen + lent[history] * probability[suffix]) / (count + lent)[history]
             keys = states[history].astype(np.int64) * n_words + stream.words[end]
             count, fallback, has_arc = seen, target[suffix], seen > 0
+            is_history = has_arc & (stream.words[end] != _END)
         arcs.append((keys[has_arc], fallback[has_arc], np.log10(probability[has_arc])))
         keys, targets, weights = map(np.concatenate, zip(*arcs))
         return cls(n_words, pd.Index(keys), targets, weights, *map(np.concatenate, zip(*failures)))
