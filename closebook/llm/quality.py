@@ -9,7 +9,7 @@ Estimation and PU Learning: A Modern Approach" (2021).
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,10 @@ def fit_quality(
     if len(positives) < _MIN_POSITIVES or not len(unlabelled):
         return QualityModel()
     ranker = _fit_linear(positives[::2], unlabelled, prior=None)
-    return _fit_linear(positives, unlabelled, _estimate_prior(ranker, positives[1::2], described))
+    prior = _estimate_prior(ranker, positives[1::2], described)
+    # Too high a prior lets some bad text pass for free, while too low a one does little harm.
+    cautious = prior / (1 + _sampling_error(len(positives) // 2, len(unlabelled)))
+    return replace(_fit_linear(positives, unlabelled, cautious), prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -134,7 +137,7 @@ def _matrix(sample: DataFrame) -> np.ndarray:
 
 
 def _fit_linear(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> QualityModel:
-    """Minimise the non-negative logistic risk. Without a prior, just tell the samples apart."""
+    """Minimise the non-negative sigmoid risk. Without a prior, just tell the samples apart."""
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.02
     good, mixed = (
         np.column_stack(((sample - centre) / scale, np.ones(len(sample))))
@@ -143,8 +146,8 @@ def _fit_linear(positives: np.ndarray, unlabelled: np.ndarray, prior: float | No
     weights = np.zeros(good.shape[1])
 
     def loss(sample: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        margins = -label * (sample @ weights)
-        return np.logaddexp(0, margins).mean(), -label * sigmoid(margins) @ sample / len(sample)
+        errors = sigmoid(-label * (sample @ weights))
+        return errors.mean(), -label * (errors * (1 - errors)) @ sample / len(sample)
 
     optimizer = Adam({"weights": weights})
     for step in range(_STEPS):
@@ -159,7 +162,7 @@ def _fit_linear(positives: np.ndarray, unlabelled: np.ndarray, prior: float | No
         slope[:-1] += _DECAY * weights[:-1]
         optimizer.step({"weights": slope}, _RATE * (1 - step / _STEPS))
     raw = weights[:-1] / scale
-    return QualityModel(tuple(raw.tolist()), float(weights[-1] - raw @ centre), prior or 0.5)
+    return QualityModel(tuple(raw.tolist()), float(weights[-1] - raw @ centre))
 
 
 def _estimate_prior(ranker: QualityModel, positives: np.ndarray, described: DataFrame) -> float:
@@ -179,6 +182,11 @@ def _estimate_prior(ranker: QualityModel, positives: np.ndarray, described: Data
         histogram[place] = count
     corpus_above = 1 - np.cumsum(histogram)[:-1] / histogram.sum()
     trusted_above = (scores >= cuts[:, None]).mean(axis=1)
-    margin = sum(math.sqrt(math.log(40) / (2 * size)) for size in (len(scores), histogram.sum()))
+    margin = _sampling_error(len(scores), histogram.sum())
     best = np.argmin((corpus_above + margin) / trusted_above)
     return float(np.clip(corpus_above[best] / trusted_above[best], 0.01, 0.99))
+
+
+def _sampling_error(*sizes: int) -> float:
+    """The sum of Hoeffding's 95% bounds on shares measured in samples of these sizes."""
+    return sum(math.sqrt(math.log(2 / 0.05) / (2 * size)) for size in sizes)
