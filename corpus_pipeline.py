@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, clean, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents table; any others
-are dropped. An empty table gives an empty table.
+that the stage before it kept. All but the last return the columns of the documents table; any
+others are dropped. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
