@@ -1,5 +1,7 @@
 """Strict JSON parsing."""
 
+from pyspark.sql.types import StructType
+
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', '_corrupt')"
@@ -9,12 +11,18 @@ _STRICT = (
 def json_object(text: str, members: str) -> str:
     """The declared members; null unless ``text`` is one whole JSON object and they fit their types.
 
-    ``from_json`` ignores whatever follows the first value. Here the text is parsed inside an
-    envelope whose last member is reached only if nothing follows. Any JSON value fits the types
-    ``string`` and ``variant``.
+    ``from_json`` ignores whatever follows the first value. Here the text is parsed as the middle of
+    a list of three, which it leaves intact only if it is one value. The other two hold the text's
+    own digest, so the text cannot imitate them. Any JSON value fits ``string`` and ``variant``.
     """
-    envelope = f"""concat('{{"values":[', {text}, '],"complete":true}}')"""
-    schema = f"values array<struct<{members}>>, complete boolean, _corrupt string"
-    is_whole = "e.complete AND e._corrupt IS NULL AND size(e.values) = 1"
+    guard = """'{"_guard":"', digest, '"}'"""
+    envelope = f"""concat('{{"values":[', {guard}, ',', {text}, ',', {guard}, ']}}')"""
+    schema = f"values array<struct<{members}, _guard string>>, _corrupt string"
+    is_whole = (
+        "e._corrupt IS NULL AND size(e.values) = 3 AND get(e.values, 1) IS NOT NULL"
+        " AND get(e.values, 0)._guard = digest AND get(e.values, 2)._guard = digest"
+    )
     parsed = f"from_json({envelope}, '{schema}', {_STRICT})"
-    return f"transform(array({parsed}), e -> if({is_whole}, e.values[0], NULL))[0]"
+    found = ", ".join(f"e.values[1].{name} AS {name}" for name in StructType.fromDDL(members).names)
+    checked = f"transform(array({parsed}), e -> if({is_whole}, struct({found}), NULL))[0]"
+    return f"transform(array(md5({text})), digest -> {checked})[0]"

@@ -20,7 +20,7 @@ _FIELDS = ("ticker", "ts", *_NUMBERS)
 _CSV_SCHEMA = ", ".join(f"{field} string" for field in (*_FIELDS, "_corrupt"))
 _CSV_OPTIONS = """map('escape', '"', 'columnNameOfCorruptRecord', '_corrupt')"""
 # A variant keeps the difference between the number 1.5 and the text "1.5".
-_JSON_SCHEMA = ", ".join(("ticker string", "ts string", *(f"{n} variant" for n in _NUMBERS)))
+_JSON_SCHEMA = ", ".join(("ticker variant", "ts string", *(f"{n} variant" for n in _NUMBERS)))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     cut_off_inside_quotes = """line_text RLIKE ',"[^",]*+$'"""
     return _with_status(
         records,
+        ticker="bar.ticker",
         is_whole=f"bar._corrupt IS NULL AND NOT {cut_off_inside_quotes}",
         is_numeric=lambda field: f"{field} IN ('', 'NaN') OR {is_number(field)}",
     )
@@ -41,8 +42,10 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines of ``.jsonl`` files as bars with a status."""
     records = lines.where("endswith(file_name, '.jsonl') AND line_text != ''")
     records = records.selectExpr("*", f"{once(json_object('line_text', _JSON_SCHEMA))} AS bar")
+    is_nested = "schema_of_variant(bar.ticker) RLIKE '^(OBJECT|ARRAY)'"
     return _with_status(
         records,
+        ticker=f"if({is_nested}, NULL, try_cast(bar.ticker AS string))",
         is_whole="bar IS NOT NULL",
         is_numeric=lambda field: (
             f"schema_of_variant({field}) RLIKE '^(DECIMAL|BIGINT|DOUBLE|VOID)'"
@@ -58,14 +61,16 @@ def as_keyed_bars(parsed_lines: DataFrame, fetched_at: datetime) -> DataFrame:
     )
 
 
-def _with_status(records: DataFrame, is_whole: str, is_numeric: Callable[[str], str]) -> DataFrame:
+def _with_status(
+    records: DataFrame, ticker: str, is_whole: str, is_numeric: Callable[[str], str]
+) -> DataFrame:
     numbers_fit = " AND ".join(f"(bar.{n} IS NULL OR {is_numeric(f'bar.{n}')})" for n in _NUMBERS)
     typed = records.selectExpr(
         "line_id",
         "file_name",
         "line_text",
         f"{is_whole} AND {numbers_fit} AS fits",
-        "nullif(bar.ticker, '') AS ticker",
+        f"nullif({ticker}, '') AS ticker",
         f"{written_date('bar.ts')} AS date",
         *(f"try_cast(bar.{number} AS double) AS {number}" for number in _NUMBERS),
     )

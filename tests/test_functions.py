@@ -81,6 +81,8 @@ def test_json_must_be_one_whole_object(spark):
     # Corrupted on purpose.
     broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '[{"a":1}]', '{"a":1']
     broken += ["{'a':1}", '{"a":NaN}', '{"b":01,"a":1}', '{"b":{"c":tru},"a":1}', '{"a":1,}']
+    broken += ['{"a":1}],"x":[1', '{"a":1}],"complete":true}<html>', '{"a":1},{}]}<html>']
+    broken += ['{"a":1}],"values":[{},{"a":2}', '{"a":1},{"_guard":""}],"x":[1']
     broken += ["null", "1", "", None]
     assert evaluate(spark, json_object("x", "a string"), "string", broken) == [None] * len(broken)
 

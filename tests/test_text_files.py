@@ -50,7 +50,10 @@ JSON_CASES = {
     '{"ticker":"A","ts":"2025-06-02"} x': MALFORMED,
     '[{"ticker":"A","ts":"2025-06-02"}]': MALFORMED,
     '{"ticker":"A","ts":"2025-06-02"': MALFORMED,
+    '{"ticker":"A","ts":"2025-06-02"}],"x":[1': MALFORMED,
     " ": MALFORMED,
+    '{"ticker":{"a":1},"ts":"2025-06-02"}': BAD_KEY,
+    '{"ticker":null,"ts":"2025-06-02"}': BAD_KEY,
     '{"Ticker":"A","ts":"2025-06-02"}': BAD_KEY,
     '{"ticker":"","ts":"2025-06-02"}': BAD_KEY,
     '{"ticker":"A","ts":20250602}': BAD_KEY,
