@@ -8,6 +8,14 @@ from closebook.sources.warehouse import Warehouse
 from tests.awkward_market import awkward_tables
 from tests.support import TIGHT_LIMITS, settings, write_folder
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +31,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        # Tests run thousands of tiny queries, for which optimising code costs more than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -33,12 +43,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,12 +3,15 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -162,3 +165,35 @@ def settings(spark, values):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@dataclass(frozen=True)
+class Write:
+    """One Parquet write: its physical plan, the files that it read and the rows that it stored."""
+
+    plan: str
+    files_read: list[str]
+    rows: int
+
+
+@contextmanager
+def watching_writes(watch):
+    """Pass every Parquet write inside the block, working data included, to ``watch``."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plan, files_read = physical_plan(writer._df), writer._df.inputFiles()
+        before = set(Path(path.removeprefix("file:")).rglob("*.parquet"))
+        write(writer, path)
+        added = set(Path(path.removeprefix("file:")).rglob("*.parquet")) - before
+        watch(Write(plan, files_read, sum(pq.read_metadata(file).num_rows for file in added)))
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
+def writes_of(job):
+    """The writes that a job makes, and its result."""
+    writes = []
+    with watching_writes(writes.append):
+        return writes, job()

@@ -4,14 +4,27 @@ import pytest
 
 from closebook.catalog import find_queries
 from closebook.specs import spec_names
-from tests.support import TIGHT_LIMITS, assert_matches_spec, physical_plan, run_queries
+from tests.support import (
+    TIGHT_LIMITS,
+    assert_matches_spec,
+    physical_plan,
+    run_queries,
+    watching_writes,
+)
 
 SPECIFIED = sorted(find_queries().keys() & spec_names())
 
 
+def assert_scales(plan):
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.fixture(scope="module")
 def sample_runs(request, spark, sample_dir):
-    return run_queries(request, spark, sample_dir)
+    """Most results are read back from storage, so the plans of the writes are checked too."""
+    with watching_writes(lambda write: assert_scales(write.plan)):
+        return run_queries(request, spark, sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +36,7 @@ def awkward_runs(request, spark, awkward_dir):
 def test_on_the_sample_tables(sample_runs, sample_dir, name):
     result, rows = sample_runs[name].result()
     assert_matches_spec(result, name, sample_dir, rows)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+    assert_scales(physical_plan(result))
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
