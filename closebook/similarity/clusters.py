@@ -1,5 +1,7 @@
 """Families of assets that move almost alike."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -7,43 +9,27 @@ from pyspark.sql import DataFrame
 from closebook.functions.sql import exprs
 from closebook.operators.components import connected_components
 from closebook.operators.joins import join_large
+from closebook.similarity.blocks import map_near_blocks
 from closebook.similarity.profiles import Profiles
-from closebook.similarity.search import SIMILARITY_THRESHOLD, Hashing, Matches, map_matches
-from closebook.sources.scratch import materialize, materialize_measured
-
-NEGLIGIBLE_CHANCE = 1e-15
+from closebook.similarity.search import SIMILARITY_THRESHOLD
+from closebook.sources.scratch import materialize
 
 
 def families(
-    profiles: Profiles,
-    threshold: float = SIMILARITY_THRESHOLD,
-    hashing: Hashing | None = None,
-    block_rows: int = 2048,
+    profiles: Profiles, threshold: float = SIMILARITY_THRESHOLD, block_rows: int = 2048
 ) -> DataFrame:
     """Link tickers whose similarity reaches the threshold, and group them through any chain.
 
-    Up to half a million distinct profiles the search is exhaustive. A larger market may be hashed,
-    with enough bands that the chance of missing even one link of all is negligible; pass
-    ``Hashing(1, 1)`` to search in full regardless.
-
-    A family can have quadratically many links, so they are never listed. Identical profiles are
-    searched as one, and each tile reports only its members' link counts and a spanning forest.
+    The search is exact at every size. A family can have quadratically many links, so they are never
+    listed. Identical profiles are searched as one, and each tile reports only its members' link
+    counts and a spanning forest.
     """
-    shapes, measured = materialize_measured(
-        profiles.rows.groupBy("profile").agg(*exprs("min(ticker) AS ticker", "count(*) AS twins")),
-        "count(*) AS shapes",
-    )
-    count = max(measured["shapes"], 1)
-    forest = materialize(
-        map_matches(
-            Profiles(shapes, profiles.width),
-            hashing or Hashing.cheapest(count, threshold, NEGLIGIBLE_CHANCE / count**2),
-            lambda products: products >= threshold,
-            _spanning_forest,
-            "node string, neighbour string, links bigint",
-            block_rows,
-        )
+    shapes = materialize(
+        profiles.rows.groupBy("profile").agg(*exprs("min(ticker) AS ticker", "count(*) AS twins"))
     )
+    step = partial(_spanning_forest, threshold)
+    schema = "node string, neighbour string, links bigint"
+    forest = materialize(map_near_blocks(shapes, threshold, block_rows, step, schema))
     roots = connected_components(forest.select("node", "neighbour"))
     degrees = forest.groupBy("node").agg(*exprs("sum(links) AS links"))
     labelled = materialize(
@@ -62,11 +48,12 @@ def families(
     return members.select("ticker", "cluster_id", "cluster_size", "links")
 
 
-def _spanning_forest(matches: Matches) -> pd.DataFrame:
+def _spanning_forest(threshold: float, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     """One row per linked member of a tile: its links there, and a member of its component."""
-    left, right = matches.left, matches.right
+    is_link = np.stack(left["profile"]) @ np.stack(right["profile"]).T >= threshold
+    i, j = np.nonzero(np.triu(is_link, 1) if left is right else is_link)
     members = left if left is right else pd.concat([left, right])
-    i, j = matches.i, matches.j + len(members) - len(right)
+    j += len(members) - len(right)
 
     root = np.arange(len(members))
     while (root[i] != root[j]).any():

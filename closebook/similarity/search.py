@@ -1,12 +1,11 @@
 """Finding the profiles that point the same way, or the opposite way.
 
 Profiles are hashed by the sides of random hyperplanes that they lie on (Charikar, 2002), and only
-those that share a bucket in some band are multiplied. Every match is verified, so none is false,
-and the caller sets the chance of missing one.
+those that share a bucket in some band are multiplied. Every match is verified, so none is false.
+Whether a pair is found depends on its two profiles alone, never on the size of the market.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import join_large
 from closebook.operators.tiles import map_tiles
 from closebook.similarity.profiles import Profiles
 from closebook.sources.scratch import materialize
@@ -21,35 +21,24 @@ from closebook.sources.scratch import materialize
 SIMILARITY_THRESHOLD = 0.9
 
 _SEED = 20_250_401
-# Bringing a profile to its tile takes about as long as this many dot products.
-_SHUFFLE_COST = 1000
+_BUCKET = ["band", "bucket"]
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """``bands`` independent hashes of ``bits`` hyperplanes each.
+    """Bands of ``bits`` hyperplanes, enough to miss a pair at the threshold with ``miss_chance``.
 
-    A profile and its negative share a bucket, so one bit gives a single bucket: a full search.
+    More bits make buckets emptier and need more bands. A profile and its negative share a bucket.
     """
 
-    bits: int
-    bands: int
-
-    @classmethod
-    def cheapest(cls, profiles: int, threshold: float, miss_chance: float) -> "Hashing":
-        """The least work that misses a pair at the threshold with at most the given chance.
-
-        Buckets get finer as the market grows, which keeps the work well below quadratic. A small
-        market, or a chance of 0, is searched in full.
-        """
-        options = [cls(1, 1)]
-        if miss_chance > 0 and threshold < 1:
-            same_side = 1 - math.acos(threshold) / math.pi
-            options += [
-                cls(bits, math.ceil(math.log(miss_chance) / math.log1p(-(same_side**bits))))
-                for bits in range(2, 41)
-            ]
-        return min(options, key=lambda h: h.bands * (_SHUFFLE_COST + profiles / 2**h.bits))
+    bits: int = 16
+    miss_chance: float = 0.01
+
+    def bands(self, threshold: float) -> int:
+        same_bucket = (1 - math.acos(threshold) / math.pi) ** self.bits
+        if same_bucket == 1:
+            return 1
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-same_bucket))
 
     def buckets(self, profiles: np.ndarray, band: int) -> np.ndarray:
         """The bucket of each row in one band."""
@@ -58,84 +47,40 @@ class Hashing:
         return (sides != sides[:, :1]) @ (1 << np.arange(self.bits))
 
 
-@dataclass(frozen=True)
-class Matches:
-    """The matching pairs of one tile, as positions in its ``left`` and ``right`` rows."""
-
-    left: pd.DataFrame
-    right: pd.DataFrame
-    i: np.ndarray
-    j: np.ndarray
-    similarity: np.ndarray
-
-
-def map_matches(
-    profiles: Profiles,
-    hashing: Hashing,
-    is_match: Callable[[np.ndarray], np.ndarray],
-    report: Callable[[Matches], pd.DataFrame],
-    schema: str,
-    block_rows: int,
-) -> DataFrame:
-    """Let ``report`` turn each tile's matches into rows. A pair is reported in one tile only."""
-
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        x, y = np.stack(left["profile"]), np.stack(right["profile"])
-        products = x @ y.T
-        found = is_match(products)
-        i, j = np.nonzero(np.triu(found, 1) if left is right else found)
-        for earlier_band in range(left["band"].iat[0]):
-            if not len(i):
-                break
-            is_new = hashing.buckets(x, earlier_band)[i] != hashing.buckets(y, earlier_band)[j]
-            i, j = i[is_new], j[is_new]
-        return report(Matches(left, right, i, j, products[i, j]))
-
-    hashed = _with_buckets(profiles, hashing)
-    banded = hashed.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (band, bucket)")
-    return map_tiles(banded, ["band", "bucket"], "ticker", block_rows, search, schema)
-
-
 def similar_pairs(
     profiles: Profiles,
     threshold: float = SIMILARITY_THRESHOLD,
-    hashing: Hashing | None = None,
+    hashing: Hashing = Hashing(),
     block_rows: int = 2048,
 ) -> DataFrame:
-    """Near-duplicates and near-perfect hedges, with their exact similarity.
+    """Near-duplicates and near-perfect hedges, each once and with its exact similarity.
 
     By default a pair right at the threshold is missed once in a hundred, closer ones less often.
     """
 
-    def list_pairs(matches: Matches) -> pd.DataFrame:
-        first = matches.left["ticker"].to_numpy()[matches.i]
-        second = matches.right["ticker"].to_numpy()[matches.j]
-        return pd.DataFrame(
-            {
-                "ticker_a": np.minimum(first, second),
-                "ticker_b": np.maximum(first, second),
-                "similarity": matches.similarity,
-            }
-        )
-
-    return map_matches(
-        profiles,
-        hashing or Hashing.cheapest(profiles.rows.count(), threshold, miss_chance=0.01),
-        lambda products: np.abs(products) >= threshold,
-        list_pairs,
-        "ticker_a string, ticker_b string, similarity double",
-        block_rows,
-    )
-
-
-def _with_buckets(profiles: Profiles, hashing: Hashing) -> DataFrame:
-    if hashing.bits == 1:
-        return profiles.rows.selectExpr("*", "array(0L) AS buckets")
-
     @F.pandas_udf("array<bigint>")
     def buckets(profile: pd.Series) -> pd.Series:
         matrix = np.stack(profile)
-        per_band = [hashing.buckets(matrix, band) for band in range(hashing.bands)]
+        per_band = [hashing.buckets(matrix, band) for band in range(hashing.bands(threshold))]
         return pd.Series(list(np.column_stack(per_band)))
 
-    return materialize(profiles.rows.withColumn("buckets", buckets("profile")))
+    def list_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        """A pair is listed in the first band in which it shares a bucket."""
+        products = np.stack(left["profile"]) @ np.stack(right["profile"]).T
+        found = np.abs(products) >= threshold
+        i, j = np.nonzero(np.triu(found, 1) if left is right else found)
+        ours, theirs = np.stack(left["buckets"]), np.stack(right["buckets"])
+        for band in range(left["band"].iat[0]):
+            is_new = ours[i, band] != theirs[j, band]
+            i, j = i[is_new], j[is_new]
+        first, second = left["ticker"].to_numpy()[i], right["ticker"].to_numpy()[j]
+        pairs = {"ticker_a": np.minimum(first, second), "ticker_b": np.maximum(first, second)}
+        return pd.DataFrame(pairs | {"similarity": products[i, j]}) if len(i) else pd.DataFrame()
+
+    hashed = materialize(profiles.rows.withColumn("buckets", buckets("profile")))
+    # Only tickers are shuffled to find the shared buckets; profiles travel to those alone.
+    banded = hashed.selectExpr("ticker", "posexplode(buckets) AS (band, bucket)")
+    shared = materialize(banded.groupBy(_BUCKET).count().where("count > 1").drop("count"))
+    members = materialize(join_large(banded, shared, _BUCKET)).join(hashed, "ticker")
+    schema = "ticker_a string, ticker_b string, similarity double"
+    return map_tiles(members, _BUCKET, "ticker", block_rows, list_pairs, schema)

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from closebook.similarity import queries
-from closebook.similarity.clusters import NEGLIGIBLE_CHANCE, families
+from closebook.similarity.blocks import map_near_blocks
+from closebook.similarity.clusters import families
 from closebook.similarity.profiles import Profiles, recent_series
 from closebook.similarity.search import Hashing, similar_pairs
 from closebook.similarity.watchlists import correlation_matrices
@@ -37,8 +38,8 @@ def name(position):
     return f"T{position:03}"
 
 
-@pytest.mark.parametrize("hashing", [Hashing(1, 1), Hashing(3, 25)])
-def test_families_equal_brute_force(profiles, vectors, hashing):
+@pytest.mark.parametrize("block_rows", [7, 2048])
+def test_families_equal_brute_force(profiles, vectors, block_rows):
     linked = reached = vectors @ vectors.T >= 0.9
     for _ in range(8):
         reached = reached @ reached
@@ -46,27 +47,36 @@ def test_families_equal_brute_force(profiles, vectors, hashing):
         (name(n), name(reached[n].argmax()), reached[n].sum(), linked[n].sum() - 1)
         for n in range(len(vectors))
     ]
-    assert_same_rows(families(profiles, hashing=hashing, block_rows=16).collect(), expected)
+    assert_same_rows(families(profiles, block_rows=block_rows).collect(), expected)
 
 
-def test_hashing_meant_for_a_large_market_finds_nearly_all_pairs_once(profiles, vectors):
+def test_hashing_finds_nearly_all_pairs_once(profiles, vectors):
     products = vectors @ vectors.T
     qualifying = np.argwhere(np.triu(abs(products) >= 0.9, 1))
     true = {(name(a), name(b)): products[a, b] for a, b in qualifying}
-    hashing = Hashing.cheapest(100_000, 0.9, miss_chance=0.01)
-    found = similar_pairs(profiles, hashing=hashing, block_rows=32).collect()
-    assert hashing.bits > 5
+    found = similar_pairs(profiles, block_rows=16).collect()
     assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(true)
     assert all(row.similarity == pytest.approx(true[row[:2]]) for row in found)
     assert any(row.similarity < 0 for row in found)
 
 
-def test_the_search_is_exhaustive_until_hashing_pays():
-    assert Hashing.cheapest(500_000, 0.9, NEGLIGIBLE_CHANCE / 500_000**2) == Hashing(1, 1)
-    assert Hashing.cheapest(10**9, 0.9, miss_chance=0) == Hashing(1, 1)
-    huge = Hashing.cheapest(10**9, 0.9, 1e-30)
-    assert (1 - (1 - math.acos(0.9) / math.pi) ** huge.bits) ** huge.bands <= 1e-30
-    assert huge.bands / 2 ** (huge.bits - 1) < 0.001
+def test_whether_a_pair_is_found_does_not_depend_on_the_rest_of_the_market(profiles):
+    coarse, few = Hashing(miss_chance=0.5), f"< '{name(50)}'"
+    alone = similar_pairs(Profiles(profiles.rows.where(f"ticker {few}"), WIDTH), hashing=coarse)
+    among_all = similar_pairs(profiles, hashing=coarse).where(f"ticker_b {few}")
+    assert_same_rows(alone.collect(), among_all.collect())
+
+
+def test_tight_families_far_apart_are_never_multiplied(spark):
+    rng = np.random.default_rng(1)
+    vectors = np.repeat(rng.choice([-1, 1], (3, WIDTH)), 20, axis=0) + rng.random((60, WIDTH)) / 9
+    rows = [(name(n), list(v / np.linalg.norm(v)), n // 20) for n, v in enumerate(vectors)]
+    shapes = frame(spark, "ticker string, profile array<double>, family int", rows)
+
+    def count_families(left, right):
+        return pd.DataFrame({"families": [len({*left["family"], *right["family"]})]})
+
+    assert map_near_blocks(shapes, 0.9, 10, count_families, "families int").collect() == [(1,)] * 9
 
 
 def test_a_watchlist_in_many_tiles_gives_the_same_matrix(spark, sample_dir):
@@ -76,11 +86,18 @@ def test_a_watchlist_in_many_tiles_gives_the_same_matrix(spark, sample_dir):
     assert_matches_spec(matrices, "watchlist_correlation_matrix", sample_dir)
 
 
+def assert_nearly_all_pairs(spark, data_dir):
+    found = queries.approx_correlated_pairs(spark, data_dir).collect()
+    _, qualifying = run_spec("all_correlated_pairs", data_dir)
+    names = {row[:2] for row in found}
+    assert_same_rows(found, [pair for pair in qualifying if pair[:2] in names])
+    assert len(qualifying) - len(found) <= math.ceil(len(qualifying) / 50)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_pairs_and_factor_of_stored_prices(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    pairs = queries.approx_correlated_pairs(spark, data_dir)
-    assert_matches_spec(pairs, "all_correlated_pairs", data_dir)
+    assert_nearly_all_pairs(spark, data_dir)
 
     columns, rows = run_spec("profile_weights", data_dir)
     weights = pd.DataFrame(rows, columns=columns)
