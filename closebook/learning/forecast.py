@@ -24,15 +24,17 @@ _FEATURES = ("usual", *(f"{level} - usual" for level in ("late", "month", "quart
 def forecast_volatility(returns: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each ticker's volatility over the 30 days from ``cutoff``, from earlier returns.
 
-    History is cut into 30-day periods that end at the cut-off, and every past period is a training
-    example. The model starts from a ticker's usual level and learns how far recent calm or turmoil
-    carries over. A robust loss keeps feed spikes in the outcomes from distorting it.
+    History is cut into 30-day periods that end at the cut-off, and every two in a row are a
+    training example. The model starts from a ticker's usual level and learns how far recent calm or
+    turmoil carries over. A robust loss keeps feed spikes in the outcomes from distorting it.
 
     ``baseline`` is the trailing 30-row volatility. ``actual`` is what followed, from
     ``actual_returns`` returns, and null while the period lies ahead.
     """
     examples = materialize(_examples(returns, cutoff))
-    training = examples.where(f"next_period < 0 AND actual_returns >= {MIN_PERIOD_RETURNS}")
+    training = examples.where(
+        f"next_period = period + 1 AND next_period < 0 AND actual_returns >= {MIN_PERIOD_RETURNS}"
+    )
     change = fit_huber(training, _FEATURES, f"ln(actual + {_OFFSET}) - usual", threshold=0.2)
     return examples.where("coalesce(next_period, 0) = 0").selectExpr(
         "ticker",

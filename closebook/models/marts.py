@@ -1,6 +1,6 @@
 """The three marts: daily performance, the executive summary, and currency impact."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from closebook.functions.numbers import round_half_up, rounded_return, ticks
 from closebook.functions.sql import literal
 from closebook.models.assets import with_currency
 from closebook.models.fx import rate_timeline
-from closebook.operators.groups import crowded_keys, top_per_key
+from closebook.operators.groups import first_per_key, top_per_key
 from closebook.operators.ordered import OrderedGroups
 from closebook.operators.series import latest_with_anchors
 from closebook.sources import schemas
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import DAY_KEY
 
 # The order of a ticker's bars. The columns after the date only settle repeated keys.
@@ -51,6 +52,15 @@ def daily_performance(staged: DataFrame, min_returns: int = 2) -> DataFrame:
     return _mart_rows(_TICKER_BARS.apply(staged, _trailing_sums), min_returns)
 
 
+def returns_from(staged: DataFrame, first_day: date) -> DataFrame:
+    """The daily mart's returns from ``first_day`` on. Of older bars, one per ticker is shuffled."""
+    is_recent = f"price_date >= {literal(first_day)}"
+    last_before = first_per_key(staged.where(f"NOT {is_recent}"), ["ticker"], NEWEST_BAR_FIRST)
+    bars = materialize(staged.where(is_recent).unionByName(last_before))
+    recent = daily_performance(bars).where(is_recent)
+    return recent.select("ticker", "ticker_name", "price_date", "daily_return_pct")
+
+
 def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
     """Add each bar's neighbours and return, and the sums behind its mean and volatility.
 
@@ -118,16 +128,22 @@ def snapshot_from_staging(staged: DataFrame) -> DataFrame:
     """``latest_snapshot`` without building the daily mart.
 
     A ticker's last 31 dates hold both its 30-day anchor and the closes behind its volatility. Only
-    those are measured, and each map task drops what it can before the shuffle.
+    those are measured. What each map task keeps of a ticker is thinned on its own first, so that
+    a date with very many repeats never meets in one task.
     """
     depth = max(VOLATILITY_ROWS, *RETURN_HORIZON_DAYS) + 1
-    if not crowded_keys(staged, ["ticker"]).isEmpty():
-        staged = top_per_key(staged, DAY_KEY, NEWEST_BAR_FIRST, depth)
-    age = "dense_rank() OVER (PARTITION BY ticker ORDER BY price_date DESC)"
-    recent = staged.selectExpr("*", f"{age} AS age").where(f"age <= {depth}")
+    recent = _last_dates(staged.selectExpr("*", "spark_partition_id() AS task"), depth, "task")
+    recent = top_per_key(recent, [*DAY_KEY, "task"], NEWEST_BAR_FIRST, depth)
+    recent = _last_dates(recent, depth)
     return latest_snapshot(_mart_rows(_trailing_sums(recent, _TICKER_BARS.window)))
 
 
+def _last_dates(bars: DataFrame, count: int, *within: str) -> DataFrame:
+    series = f"PARTITION BY {', '.join(('ticker', *within))} ORDER BY price_date DESC"
+    aged = bars.selectExpr("*", f"dense_rank() OVER ({series}) AS age")
+    return aged.where(f"age <= {count}").drop("age")
+
+
 def executive_summary(
     snapshot: DataFrame, registry: DataFrame, generated_at: datetime
 ) -> DataFrame:

@@ -1,11 +1,16 @@
 """Choosing rows within groups, and finding the groups that are too large for one task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.config import max_group_rows
 
+MAX_CROWDS = 10_000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: str, count: int, place: str | None = None
@@ -26,10 +31,34 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return top_per_key(rows, key, order, 1)
 
 
-def crowded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should sort, and their ``count``."""
-    limit = max_group_rows(rows.sparkSession)
-    return rows.groupBy(*key).count().where(f"count > {limit}")
+@dataclass(frozen=True)
+class Crowds:
+    """The keys with more rows than one task should sort, as ``sizes`` by their ``hashed`` value.
+
+    Hashes make a null a key like any other, and are short enough to be written into a query.
+    """
+
+    hashed: str
+    sizes: dict[int, int]
+    limit: int
+
+    @classmethod
+    def count(cls, rows: DataFrame, key: Sequence[str]) -> "Crowds":
+        """Count once. Any key beyond the ``MAX_CROWDS`` largest is too small a share to matter."""
+        types, limit = dict(rows.dtypes), max_group_rows(rows.sparkSession)
+        typed = ", ".join(f"try_cast({name} AS {types[name]})" for name in key)
+        hashed = f"xxhash64({typed})"
+        crowded = rows.groupBy(F.expr(hashed)).count().where(f"count > {limit}")
+        return cls(hashed, dict(crowded.orderBy(F.desc("count")).take(MAX_CROWDS)), limit)
+
+    @property
+    def parts(self) -> str:
+        """The SQL expression for how many parts a row's key needs: 1, or a higher power of two."""
+        by_parts = defaultdict(list)
+        for value, size in self.sizes.items():
+            by_parts[1 << ((size - 1) // self.limit).bit_length()].append(f"{value}L")
+        cases = (f"WHEN {self.hashed} IN ({', '.join(by_parts[n])}) THEN {n}" for n in by_parts)
+        return f"CASE {' '.join(cases)} ELSE 1 END" if by_parts else "1"
 
 
 def first_per_key_in_series(
@@ -37,9 +66,6 @@ def first_per_key_in_series(
 ) -> DataFrame:
     """``first_per_key``, partitioned by the ``series`` column of the key for the windows to come.
 
-    One shuffle by series serves both steps, unless a series is crowded. Then its rows are reduced
-    on the whole key first, and only what remains is brought together.
+    Rows are reduced on the whole key first, so that no series is crowded when it is gathered.
     """
-    if crowded_keys(rows, [series]).isEmpty():
-        return first_per_key(rows.repartition(series), key, order)
     return first_per_key(rows, key, order).repartition(series)

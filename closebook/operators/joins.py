@@ -10,15 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.config import max_broadcast_bytes, max_group_rows
-from closebook.operators.groups import crowded_keys
+from closebook.config import max_broadcast_bytes
+from closebook.operators.groups import Crowds
 from closebook.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
 _UNCOUNTED_BYTES = 2**20
-_LOOKUP_SALTS = 32
-_MAX_SALTS = 4096
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -37,12 +35,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a far smaller table: by broadcast if it fits, else with every key salted."""
+    """Join facts to a far smaller table: by broadcast if it fits, else by shuffle."""
     if not fits_broadcast(dimension):
         # Aggregates are planned as large as their input, and storing one shows its true size.
         dimension = materialize(dimension)
         if not fits_broadcast(dimension):
-            return _salted(facts, dimension, key, how, salts=str(_LOOKUP_SALTS))
+            return shuffle_join(facts, dimension, key, how)
     return facts.join(F.broadcast(dimension), list(key), how)
 
 
@@ -57,18 +55,9 @@ def join_large(
 
 def shuffle_join(facts: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join without a broadcast. The facts' keys are counted, and only crowded ones are salted."""
-    crowded = crowded_keys(facts, key)
-    if crowded.isEmpty():
+    crowds = Crowds.count(facts, key)
+    if not crowds.sizes:
         return facts.join(other.hint("merge"), list(key), how)
-    needed = f"least(ceil(count / {max_group_rows(facts.sparkSession)}), {_MAX_SALTS})"
-    salts = materialize(crowded.selectExpr(*key, f"int({needed}) AS _salts"))
-    left, right = (lookup(side, salts, key, "left") for side in (facts, other))
-    return _salted(left, right, key, how, salts="coalesce(_salts, 1)").drop("_salts")
-
-
-def _salted(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, salts: str
-) -> DataFrame:
-    spread = left.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-    copies = right.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    spread = facts.selectExpr("*", f"spark_partition_id() % {crowds.parts} AS _salt")
+    copies = other.selectExpr("*", f"explode(sequence(0, {crowds.parts} - 1)) AS _salt")
     return spread.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.config import max_group_rows, shuffle_partitions
-from closebook.operators.groups import crowded_keys, top_per_key
+from closebook.config import shuffle_partitions
+from closebook.operators.groups import Crowds, top_per_key
 from closebook.operators.joins import lookup
-from closebook.sources.scratch import materialize, materialize_measured
+from closebook.sources.scratch import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -39,16 +39,14 @@ class OrderedGroups:
 
         If ``running_sum`` names one of them, it is replaced by its running sum within the group.
         """
-        crowded = crowded_keys(rows, self.key)
-        if crowded.isEmpty():
+        crowds = Crowds.count(rows.dropna(subset=list(self.key)), self.key)
+        if not crowds.sizes:
             return self._whole(rows, step, running_sum)
-        crowded, measured = materialize_measured(crowded, "sum(count) AS rows")
-        spark = rows.sparkSession
-        slices = math.ceil(measured["rows"] / max_group_rows(spark))
-        slices = min(slices, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-        ordinary = self._whole(lookup(rows, crowded, self.key, "anti"), step, running_sum)
-        sliced = self._sliced(lookup(rows, crowded, self.key, "semi"), slices, step, running_sum)
-        return ordinary.unionByName(sliced)
+        slices = math.ceil(sum(crowds.sizes.values()) / crowds.limit)
+        slices = min(slices, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        is_crowded = " AND ".join([f"{crowds.parts} > 1", *(f"{k} IS NOT NULL" for k in self.key)])
+        ordinary = self._whole(rows.where(f"NOT ({is_crowded})"), step, running_sum)
+        return ordinary.unionByName(self._sliced(rows.where(is_crowded), slices, step, running_sum))
 
     @property
     def window(self) -> WindowSpec:

@@ -55,14 +55,10 @@ def test_sliced_windows_equal_whole_ones(spark, slice_rows):
         assert tasks_holding(result, "k = 0") >= 250 / slice_rows
 
 
-def test_a_crowded_series_is_reduced_before_it_is_brought_together(spark):
-    def shuffles():
-        rows = first_per_key_in_series(skewed(spark), ["k", "v"], "v", series="k")
-        return physical_plan(rows).count("Exchange")
-
-    assert shuffles() == 1
-    with settings(spark, {MAX_GROUP_ROWS: 100}):
-        assert shuffles() == 2
+def test_a_series_is_reduced_before_it_is_brought_together(spark):
+    rows = first_per_key_in_series(skewed(spark), ["k", "v"], "v", series="k")
+    _, by_series, by_key = physical_plan(rows).split("Exchange")
+    assert "Window " in by_series and "WindowGroupLimit" in by_key
 
 
 def test_first_per_key_reduces_before_the_shuffle(spark):
@@ -81,6 +77,14 @@ def test_salted_joins_equal_plain_ones(spark, tight_limits, join, how):
     assert how == "anti" or tasks_holding(joined, "k = 0") > 1
 
 
+def test_a_large_lookup_salts_crowded_keys_only(spark, tight_limits):
+    joined = lookup(skewed(spark), spark.range(51).toDF("k"), ["k"])
+    tasks = defaultdict(set)
+    for row in joined.withColumn("task", F.spark_partition_id()).collect():
+        tasks[row.k].add(row.task)
+    assert [key for key in tasks if len(tasks[key]) > 1] == [0]
+
+
 @pytest.mark.parametrize("join", [lookup, join_large])
 def test_a_small_side_is_broadcast(spark, join):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -167,7 +171,7 @@ def test_members_of_a_group_meet_once_in_small_tiles(spark):
 
 def test_the_robust_fit_ignores_outliers(spark):
     rows = spark.range(2000).selectExpr("randn(1) AS x", "if(id % 20 = 0, 50, 0) AS spike")
-    prediction = fit_huber(rows, ["x"], "1 + 2 * x + spike", threshold=0.1, passes=8)
+    prediction = fit_huber(rows, ["x"], "1 + 2 * x + spike", threshold=0.1)
     assert rows.selectExpr(f"max(abs({prediction} - 1 - 2 * x))").first()[0] < 0.02
-    untrained = fit_huber(rows.where("false"), ["x"], "x", threshold=0.1, passes=1)
+    untrained = fit_huber(rows.where("false"), ["x"], "x", threshold=0.1)
     assert rows.selectExpr(f"max(abs({untrained}))").first()[0] == 0
