@@ -10,9 +10,11 @@ from closebook.functions.dates import since
 from closebook.functions.numbers import round_half_up, ticks
 from closebook.functions.sql import exprs, literal
 from closebook.functions.stats import varies
+from closebook.models.closes import CLOSE_COLUMNS
 from closebook.operators.groups import first_per_key
 from closebook.operators.joins import lookup
 from closebook.operators.ranking import number_rows, sort_result, sort_with_ties
+from closebook.sources.scratch import materialize
 
 
 def market_overview(snapshot: DataFrame) -> DataFrame:
@@ -36,6 +38,7 @@ def indexed_prices(
     """The staged closes of charted assets, each indexed to 100 at its first close in the period."""
     charted = registry.where("charted").select("ticker")
     shown = lookup(prices.where(since("price_date", as_of, days)), charted, ["ticker"], "semi")
+    shown = materialize(shown.select("ticker_name", *CLOSE_COLUMNS))
     firsts = first_per_key(shown, ["ticker"], "price_date, ingested_at NULLS LAST, close_price")
     based = lookup(shown, firsts.selectExpr("ticker", "close_price AS start"), ["ticker"])
     index = round_half_up(f"try_divide({ticks('close_price')} * 100, {ticks('start')})", 2)

@@ -1,11 +1,11 @@
 """The reports, computed straight from a folder of input tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import CHART_DAYS, DEFAULT_AS_OF
-from closebook.models.marts import daily_performance, snapshot_from_staging
+from closebook.models.marts import returns_from, snapshot_from_staging
 from closebook.models.queries import build_from
 from closebook.models.staging import staged_prices, staged_rates
 from closebook.reports import charts
@@ -50,7 +50,7 @@ def report_benchmark_correlation(
 ) -> DataFrame:
     """How closely each asset's daily returns followed the benchmark's over the last 90 days."""
     prices = staged_prices(InputFolder(spark, data_dir).price_history)
-    return charts.benchmark_correlation(daily_performance(prices), as_of)
+    return charts.benchmark_correlation(returns_from(prices, as_of - timedelta(CHART_DAYS)), as_of)
 
 
 def report_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
