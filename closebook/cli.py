@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,15 +15,16 @@ from closebook.functions.dates import utc_now
 from closebook.ingest import store, text_files
 from closebook.ingest.rates import parse_payloads
 from closebook.maintenance import housekeeping, revisions, splits
-from closebook.models.incremental import refresh_daily_performance, require_full_refresh
+from closebook.models.incremental import keeping_progress, refresh_models
 from closebook.models.metastore import register_warehouse
 from closebook.models.publish import open_models
-from closebook.models.staging import staged_prices
 from closebook.plans.catch_up import run_catch_up
-from closebook.plans.load import import_raw_tables, run_load
+from closebook.plans.importing import import_raw_tables
+from closebook.plans.load import run_load
 from closebook.plans.nightly import rebuild, run_checks, run_nightly
 from closebook.reports.dashboard import publish_dashboard
 from closebook.sources.folder import InputFolder
+from closebook.sources.revised import RevisedTable
 from closebook.sources.starter import starter_registry
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming import alerts, loads, performance
@@ -31,7 +33,7 @@ from closebook.streaming.inbox import Inbox
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "json")
-STREAMS = ("prices", "fx", "usd-prices", "performance", "board", "alerts")
+STREAMS = ("prices", "fx", "warehouse", "usd-prices", "performance", "board", "alerts")
 
 
 class JobFailed(Exception):
@@ -44,7 +46,7 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: Namespace):
         self.options = options
         self.inputs = InputFolder(spark, options.inputs, options.input_format)
-        self.warehouse = Warehouse(spark, options.warehouse)
+        self.warehouse = Warehouse(spark, options.warehouse, options.prefix)
         self.day = options.as_of or utc_now().date()
 
     def init_registry(self) -> None:
@@ -53,7 +55,9 @@ class Jobs:
 
     def import_raw(self) -> None:
         """Start the raw layer from exported tables in the input folder."""
-        import_raw_tables(self.inputs, self.warehouse)
+        outcomes = import_raw_tables(self.inputs, self.warehouse)
+        if any(outcome.status == "refused" for outcome in outcomes):
+            raise JobFailed("a table has nulls in required columns")
 
     def nightly(self) -> None:
         """Load both sources, rebuild the models and check them."""
@@ -67,7 +71,6 @@ class Jobs:
 
     def catch_up(self) -> None:
         """Load every landed day after downtime."""
-        require_full_refresh(self.warehouse)
         run_catch_up(self.inputs, self.warehouse)
 
     def load_files(self) -> None:
@@ -87,9 +90,8 @@ class Jobs:
         rebuild(self.inputs, self.warehouse)
 
     def refresh(self) -> None:
-        """Update the daily mart from newly ingested bars only."""
-        prices = staged_prices(self.warehouse.price_history.prepare().read())
-        refresh_daily_performance(self.warehouse, prices)
+        """Update the marts from newly stored bars and rates only."""
+        refresh_models(self.warehouse, self.inputs.asset_registry)
 
     def check(self) -> None:
         """Run the quality gate on the published models."""
@@ -103,28 +105,30 @@ class Jobs:
 
     def register(self) -> None:
         """Expose the raw, staging and marts layers in the session's catalog."""
-        register_warehouse(self.warehouse, self.options.prefix)
+        register_warehouse(self.warehouse)
 
     def correct(self) -> None:
         """Apply the feed's latest corrections to the stored bars."""
         bars, registry = self.inputs.price_bars, self.inputs.asset_registry
-        require_full_refresh(self.warehouse)
         revisions.apply_corrections(self.warehouse.price_history, bars, registry)
 
     def rebase(self) -> None:
         """Rescale the stored prices that predate a split."""
         bars, registry = self.inputs.price_bars, self.inputs.asset_registry
-        require_full_refresh(self.warehouse)
         splits.rebase_splits(self.warehouse.price_history, bars, registry)
 
     def repair(self) -> None:
         """Restore one stored bar per ticker and date."""
-        require_full_refresh(self.warehouse)
         housekeeping.repair_keys(self.warehouse.price_history, self.warehouse.repeated_bars)
 
     def compact(self) -> None:
-        """Rewrite the raw price table into few files per month."""
-        housekeeping.compact(self.warehouse.price_history, self.options.month)
+        """Rewrite the raw price table into few files per month, and fold in all revisions."""
+        with keeping_progress(self.warehouse):
+            housekeeping.compact(self.warehouse.price_history, self.options.month)
+        for table in vars(self.warehouse).values():
+            if isinstance(table, RevisedTable):
+                table.fold()
+        register_warehouse(self.warehouse)
 
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
@@ -135,6 +139,12 @@ class Jobs:
                 query = loads.start_price_load(warehouse, inbox, registry)
             case "fx":
                 query = loads.start_rate_load(warehouse, inbox)
+            case "warehouse":
+                bars, payloads = (
+                    replace(inbox, path=f"{inbox.path}/{feed}")
+                    for feed in ("price_bars", "fx_payloads")
+                )
+                query = loads.start_warehouse_refresh(warehouse, bars, payloads, registry)
             case "usd-prices":
                 rates = warehouse.exchange_rates.prepare().read
                 query = loads.start_dollar_prices(warehouse, inbox, registry, rates)
@@ -176,11 +186,11 @@ def build_parser() -> ArgumentParser:
             jobs[name] = command(name.replace("_", "-"), action)
             jobs[name].add_argument("--warehouse", required=True, help="root of the stored tables")
             jobs[name].add_argument("--input-format", default="parquet", choices=FORMATS)
+            jobs[name].add_argument("--prefix", default="", help="prefix of the database names")
     for name in ("nightly", "load"):
         jobs[name].add_argument("--historical", action="store_true", help="load a year of bars")
     jobs["load"].add_argument("--lookback-days", type=int, default=DAILY_LOOKBACK_DAYS)
     jobs["compact"].add_argument("--month", action="append", type=_month, metavar="YYYY-MM")
-    jobs["register"].add_argument("--prefix", default="", help="prefix of the database names")
     jobs["stream"].add_argument("name", choices=STREAMS)
     jobs["stream"].add_argument("--inbox", required=True, help="folder of arriving Parquet files")
     jobs["stream"].add_argument("--poll-every", help="keep watching, for example '1 minute'")

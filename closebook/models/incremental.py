@@ -1,83 +1,134 @@
-"""Refreshing the daily mart from newly ingested bars only."""
+"""Refreshing the marts at a cost that follows what was appended to the raw layer.
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-
-from closebook.config import VOLATILITY_ROWS
-from closebook.functions.sql import exprs, literal
-from closebook.models.marts import NEWEST_BAR_FIRST, PERFORMANCE_COLUMNS, daily_performance
-from closebook.operators.groups import top_per_key
-from closebook.operators.joins import join_large, lookup
-from closebook.operators.merge import upsert
-from closebook.sources.scratch import materialize, materialize_measured
-from closebook.sources.warehouse import DAY_KEY, Warehouse
+The first refresh builds in full, as does one after stored bars were rewritten or a build was cut
+short. Progress is recorded last and every step can be repeated, so an interrupted refresh is simply
+run again.
+"""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-def refresh_daily_performance(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Bring the daily mart up to date with all staged bars, and return the rows that are new to it.
-
-    The first refresh builds the mart. Later ones take the bars ingested since the last, late ones
-    included, and recompute each affected ticker from its earliest new date. Progress is recorded
-    last, so an interrupted refresh is simply run again.
+from pyspark.sql import DataFrame
 
-    Changes that keep an old load time, or have none, are not seen; see ``require_full_refresh``.
+from closebook.concurrency import run_together
+from closebook.functions.dates import utc_now
+from closebook.functions.sql import literal
+from closebook.models import marts
+from closebook.models.metastore import register_warehouse
+from closebook.models.progress import Progress
+from closebook.models.publish import publish_daily_performance, publish_models
+from closebook.models.reach import Reach, recent_days
+from closebook.models.staging import staged_prices, staged_rates
+from closebook.operators.merge import merge_changes, upsert
+from closebook.sources.scratch import scratch_scope
+from closebook.sources.table import Table
+from closebook.sources.warehouse import MART_TABLES, Warehouse
+
+
+def refresh_daily_performance(warehouse: Warehouse) -> DataFrame:
+    """Bring the daily mart up to date with the stored bars, and return the rows new to it."""
+    history, mart = warehouse.price_history, warehouse.mart_daily_performance
+    progress = _daily_progress(warehouse)
+    if _can_continue(warehouse, progress, mart):
+        if progress.is_current:
+            return mart.read(months=[]).select(marts.PERFORMANCE_COLUMNS)
+        reach = Reach.of(staged_prices(progress.appended(history)), warehouse.recent_days)
+        gained = _refresh_daily(warehouse, reach)
+    else:
+        prices = staged_prices(history.read())
+        built, _ = run_together(
+            warehouse.spark,
+            lambda: publish_daily_performance(warehouse, prices),
+            lambda: warehouse.recent_days.overwrite(recent_days(prices)),
+        )
+        gained = built.distinct()
+    progress.record()
+    register_warehouse(warehouse)
+    return gained
+
+
+def refresh_models(warehouse: Warehouse, registry: DataFrame) -> None:
+    """Bring all three marts up to date with the stored bars and rates, however late they came.
+
+    Rows that nothing new affects are not touched, so a changed registry needs a build.
     """
-    mart = warehouse.mart_daily_performance.prepare()
-    progress = warehouse.refresh_progress.prepare()
-    (applied_through,) = progress.read().selectExpr("max(applied_through)").first()
-    if applied_through is None:
-        built = mart.overwrite(daily_performance(staged))
-        reached = f"coalesce(max(ingested_at), {literal(datetime.min)})"
-        progress.append(staged.selectExpr(f"{reached} AS applied_through"))
-        return built.select(PERFORMANCE_COLUMNS).distinct()
-
-    fresh = staged.where(f"ingested_at > {literal(applied_through)}")
-    affected, extent = materialize_measured(
-        fresh.groupBy("ticker").agg(
-            *exprs("min(price_date) AS affected_from", "max(ingested_at) AS last_ingested_at")
-        ),
-        "string(min(affected_from)) AS first_day",
-    )
-    if extent["first_day"] is None:
-        return mart.read(months=[]).select(PERFORMANCE_COLUMNS)
-
-    starts = affected.select("ticker", "affected_from")
-    bars = materialize(with_run_up(staged, starts, NEWEST_BAR_FIRST).drop("affected_from"))
-    recomputed = materialize(affected_rows(daily_performance(bars), starts))
-    stored = affected_rows(mart.read().where(f"price_date >= '{extent['first_day']}'"), starts)
-
-    differences = materialize(_differences(stored, recomputed))
-    upsert(mart, join_large(recomputed, differences.select(*DAY_KEY).distinct(), DAY_KEY, "semi"))
-    progress.append(affected.selectExpr("max(last_ingested_at) AS applied_through"))
-    return differences.where("old_copies = 0").select(PERFORMANCE_COLUMNS)
-
-
-def require_full_refresh(warehouse: Warehouse) -> None:
-    """Make the next refresh rebuild the mart. Call this before stored bars are altered."""
-    progress = warehouse.refresh_progress
-    if progress.exists():
-        progress.overwrite(warehouse.spark.range(0).selectExpr("NULL AS applied_through"))
-
-
-def affected_rows(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows dated on or after their ticker's ``affected_from``."""
-    dated = lookup(rows, starts, ["ticker"])
-    return dated.where("price_date >= affected_from").drop("affected_from")
-
-
-def with_run_up(rows: DataFrame, starts: DataFrame, newest_first: str) -> DataFrame:
-    """The affected rows and the few before them that their rolling measures reach back to."""
-    dated = lookup(rows, starts, ["ticker"])
-    earlier = dated.where("price_date < affected_from")
-    run_up = top_per_key(earlier, ["ticker"], newest_first, VOLATILITY_ROWS)
-    return dated.where("price_date >= affected_from").unionByName(run_up)
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct mart rows that ``old`` and ``new`` do not hold equally often."""
-    both = old.selectExpr("*", "true AS is_old").unionByName(new.selectExpr("*", "false AS is_old"))
-    copies = both.groupBy(PERFORMANCE_COLUMNS).agg(
-        *exprs("count_if(is_old) AS old_copies", "count_if(NOT is_old) AS new_copies")
-    )
-    return copies.where("old_copies != new_copies")
+    history, rates = warehouse.price_history, warehouse.exchange_rates
+    progress = _models_progress(warehouse)
+    with scratch_scope():
+        if not _can_continue(warehouse, progress, *(getattr(warehouse, m) for m in MART_TABLES)):
+            publish_models(warehouse, history.read(), rates.read(), registry)
+            warehouse.recent_days.overwrite(recent_days(staged_prices(history.read())))
+        elif not progress.is_current:
+            reach = Reach.of(staged_prices(progress.appended(history)), warehouse.recent_days)
+
+            def daily_then_summary() -> None:
+                _refresh_daily(warehouse, reach)
+                _refresh_summary(warehouse, reach, registry)
+
+            run_together(
+                warehouse.spark,
+                daily_then_summary,
+                lambda: _refresh_currency(warehouse, reach, progress.appended(rates), registry),
+            )
+    progress.record()
+    register_warehouse(warehouse)
+
+
+@contextmanager
+def keeping_progress(warehouse: Warehouse) -> Iterator[None]:
+    """For a job that moves raw rows to new files unchanged: marts that were current stay so."""
+    current = [read for read in (_daily_progress, _models_progress) if read(warehouse).is_current]
+    yield
+    for read in current:
+        read(warehouse).record()
+
+
+def _daily_progress(warehouse: Warehouse) -> Progress:
+    return Progress(warehouse.applied_files("daily_performance"), warehouse.price_history.prepare())
+
+
+def _models_progress(warehouse: Warehouse) -> Progress:
+    sources = (warehouse.price_history.prepare(), warehouse.exchange_rates.prepare())
+    return Progress(warehouse.applied_files("models"), *sources)
+
+
+def _can_continue(warehouse: Warehouse, progress: Progress, *built: Table) -> bool:
+    tables = (warehouse.recent_days, *built)
+    return progress.only_appended and all(table.prepare().is_complete() for table in tables)
+
+
+def _refresh_daily(warehouse: Warehouse, reach: Reach) -> DataFrame:
+    mart, published = warehouse.mart_daily_performance, marts.PERFORMANCE_COLUMNS
+    if reach.first_affected is None:
+        return mart.read(months=[]).select(published)
+    bars = reach.needed(staged_prices(warehouse.price_history.read_from(reach.first_read)))
+    stored = reach.affected(mart.read_from(reach.first_affected))
+    changed = merge_changes(mart, stored, reach.affected(marts.daily_performance(bars)))
+    return changed.select(published).subtract(stored.select(published))
+
+
+def _refresh_summary(warehouse: Warehouse, reach: Reach, registry: DataFrame) -> None:
+    if reach.first_read is not None:
+        recent = reach.needed(warehouse.mart_daily_performance.read_from(reach.first_read))
+        summary = marts.executive_summary(marts.latest_snapshot(recent), registry, utc_now())
+        upsert(warehouse.mart_executive_summary, summary)
+
+
+def _refresh_currency(
+    warehouse: Warehouse, reach: Reach, new_rates: DataFrame, registry: DataFrame
+) -> None:
+    """A new rand rate concerns every ticker from its date on; before that, only new bars count."""
+    (rerated,) = new_rates.where("quote_currency = 'ZAR'").selectExpr("min(rate_date)").first()
+    first_day = min(filter(None, (rerated, reach.first_affected)), default=None)
+    if first_day is None:
+        return
+    is_rerated = f"price_date >= {literal(rerated)}" if rerated else "false"
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        return rows.where(is_rerated).unionByName(reach.affected(rows.where(f"NOT {is_rerated}")))
+
+    mart = warehouse.mart_currency_impact
+    prices = concerned(staged_prices(warehouse.price_history.read_from(first_day)))
+    wanted = marts.currency_impact(prices, staged_rates(warehouse.exchange_rates.read()), registry)
+    stored = mart.read().where(f"price_date >= {literal(first_day)}")
+    merge_changes(mart, concerned(stored), wanted)

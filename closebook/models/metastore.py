@@ -1,40 +1,129 @@
-"""Making the warehouse visible to SQL clients that share the session's catalog."""
+"""Making the warehouse visible, with descriptions, to sessions that share the catalog."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from closebook.functions.sql import literal
 from closebook.models import staging
-from closebook.sources.table import MONTH, Table
+from closebook.models.descriptions import COLUMNS, RELATIONS
+from closebook.operators.union import union_all
+from closebook.sources.revised import RevisedTable
+from closebook.sources.table import Table
 from closebook.sources.warehouse import MART_TABLES, RAW_TABLES, Warehouse
 
+LAYERS = ("raw", "staging", "marts")
+
 
-def register_warehouse(warehouse: Warehouse, prefix: str = "") -> None:
-    """Register the layers as the databases ``raw``, ``staging`` and ``marts``, each with a prefix.
+class NameInUse(RuntimeError):
+    """A name belongs to a table whose data the catalog owns, so it is not replaced."""
+
+
+def register_warehouse(warehouse: Warehouse) -> None:
+    """Register each layer as a database, named with the warehouse's ``catalog_prefix``.
 
     Tables are external, so the catalog never owns their files, and staging becomes permanent views.
-    Run this again after each build, so that the catalog learns of new files and months.
+    A mart with revisions is a view that resolves them, until the next build or fold. A session that
+    has read a table keeps its list of files, and needs ``REFRESH TABLE`` to see the next build.
     """
+    if warehouse.catalog_prefix is None:
+        return
     spark = warehouse.spark
-    raw, views, marts = (f"`{prefix}{layer}`" for layer in ("raw", "staging", "marts"))
-    for database in (raw, views, marts):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    raw, views, marts = (_database(warehouse, layer) for layer in LAYERS)
     for database, names in ((raw, RAW_TABLES), (marts, MART_TABLES)):
         for name in names:
-            _register_table(getattr(warehouse, name).prepare(), f"{database}.{name}")
+            _register(warehouse, getattr(warehouse, name).prepare(), database, name)
     for source, columns, condition in (
         ("price_history", staging.PRICE_COLUMNS, staging.USABLE_BAR),
         ("exchange_rates", staging.RATE_COLUMNS, staging.USABLE_RATE),
     ):
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {views}.stg_{source} AS"
-            f" SELECT {', '.join(columns)} FROM {raw}.{source} WHERE {condition}"
+        query = f"SELECT {', '.join(columns)} FROM {raw}.{source} WHERE {condition}"
+        _create_view(spark, views, f"stg_{source}", query)
+
+
+def describe_catalog(spark: SparkSession, prefix: str, relations: Sequence[str]) -> DataFrame:
+    """One row per column of the named relations, from nothing but the session's catalog."""
+
+    def describe(layer: str, table) -> DataFrame:
+        name = f"`{table.database}`.{table.name}"
+        columns = ", ".join(
+            f"struct({literal(column.name)} AS column_name, {position} AS column_position,"
+            f" {literal(column.dataType)} AS data_type, count(*) AS row_count,"
+            f" count({column.name}) AS filled_count, {literal(column.description)} AS description)"
+            for position, column in enumerate(spark.catalog.listColumns(name), start=1)
+        )
+        counted = spark.table(name).selectExpr(f"array({columns}) AS columns")
+        return counted.selectExpr("inline(columns)").selectExpr(
+            f"{literal(table.name)} AS relation",
+            "column_name",
+            f"{literal(layer)} AS layer",
+            f"{literal('view' if table.tableType == 'VIEW' else 'table')} AS materialized",
+            "column_position",
+            "data_type",
+            "row_count",
+            "filled_count",
+            f"{literal(table.description)} AS relation_description",
+            "description AS column_description",
         )
 
+    return union_all(
+        describe(layer, table)
+        for layer in LAYERS
+        for table in spark.catalog.listTables(f"`{prefix}{layer}`")
+        if table.name in relations and not table.isTemporary
+    )
+
+
+def _database(warehouse: Warehouse, layer: str) -> str:
+    name = f"`{warehouse.catalog_prefix}{layer}`"
+    location = literal(warehouse.database_uri(layer))
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+    return name
 
-def _register_table(table: Table, name: str) -> None:
-    folders = f"PARTITIONED BY ({MONTH} date)" if table.dated_by else ""
+
+def _register(warehouse: Warehouse, table: Table, database: str, name: str) -> None:
+    """Columns without a description are the jobs' own, and are not published."""
+    fields = [field for field in table.schema if field.name in COLUMNS]
+    if not (isinstance(table, RevisedTable) and table.has_revisions()):
+        _create_table(table, f"{database}.{name}", fields, RELATIONS[name])
+        return
+    parts = _database(warehouse, "mart_parts")
+    original, revisions = f"{parts}.{name}_original", f"{parts}.{name}_revisions"
+    for part, part_name in ((table, original), (table.revisions, revisions)):
+        _create_table(part, part_name, part.schema, f"A part of {name}; query that instead.")
+    query = table.resolving_sql(original, revisions, [field.name for field in fields])
+    _create_view(table.spark, database, name, query)
+
+
+def _create_table(table: Table, name: str, fields: Sequence[StructField], comment: str) -> None:
+    columns = ", ".join(
+        f"{field.name} {field.dataType.simpleString()} {_comment(field.name)}" for field in fields
+    )
+    _release(table.spark, name)
+    # Looking into the month folders, instead of declaring them, keeps the month out of the columns.
     table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
-        f" USING parquet {folders} LOCATION {literal(table.uri)}"
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true)"
+        f" COMMENT {literal(comment)} LOCATION {literal(table.uri)}"
     )
-    if table.dated_by:
-        table.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-    table.spark.catalog.refreshTable(name)
+
+
+def _create_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    columns = ", ".join(f"{column} {_comment(column)}" for column in spark.sql(query).columns)
+    _release(spark, f"{database}.{name}")
+    spark.sql(
+        f"CREATE VIEW {database}.{name} ({columns}) COMMENT {literal(RELATIONS[name])} AS {query}"
+    )
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    """Forget an earlier view or external table of this name, which removes no file."""
+    if spark.catalog.tableExists(name):
+        kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(spark.catalog.getTable(name).tableType)
+        if kind is None:
+            raise NameInUse(name)
+        spark.sql(f"DROP {kind} {name}")
+
+
+def _comment(column: str) -> str:
+    return f"COMMENT {literal(COLUMNS.get(column, ''))}"

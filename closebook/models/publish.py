@@ -59,7 +59,7 @@ def publish_models(
 
     def performance_then_summary() -> tuple[DataFrame, DataFrame]:
         performance = publish_daily_performance(warehouse, prices)
-        snapshot = marts.latest_snapshot(performance)
+        snapshot = marts.latest_snapshot(warehouse.mart_daily_performance.read())
         return performance, publish_executive_summary(warehouse, snapshot, registry)
 
     (performance, summary), impact = run_together(
@@ -110,8 +110,9 @@ def describe_models(models: Models) -> DataFrame:
 
 
 def _view(name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows
+    published = rows.drop("is_last_of_day")
+    published.createOrReplaceTempView(name)
+    return published
 
 
 def _table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.sql import literal
 from closebook.models import publish
 from closebook.models.incremental import refresh_daily_performance
-from closebook.models.marts import PERFORMANCE_COLUMNS, snapshot_from_staging
+from closebook.models.marts import snapshot_from_staging
 from closebook.models.staging import staged_prices, staged_rates
 from closebook.sources.folder import InputFolder
 from closebook.sources.warehouse import Warehouse
@@ -26,8 +26,7 @@ def stg_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bar with its previous close, return, rolling mean and rolling volatility."""
     prices = staged_prices(InputFolder(spark, data_dir).price_history)
-    stored = publish.publish_daily_performance(Warehouse.sandbox(spark), prices)
-    return stored.select(PERFORMANCE_COLUMNS)
+    return publish.publish_daily_performance(Warehouse.sandbox(spark), prices)
 
 
 def mart_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +59,12 @@ def daily_performance_incremental(
     spark: SparkSession, data_dir: str, built_at: datetime = datetime(2025, 6, 20)
 ) -> DataFrame:
     """The rows that one refresh adds to, or alters in, a daily mart last built at ``built_at``."""
-    warehouse = Warehouse.sandbox(spark)
-    prices = staged_prices(InputFolder(spark, data_dir).price_history)
-    known_then = prices.where(f"ingested_at IS NULL OR ingested_at < {literal(built_at)}")
-    refresh_daily_performance(warehouse, known_then)
-    return refresh_daily_performance(warehouse, prices)
+    warehouse, history = Warehouse.sandbox(spark), InputFolder(spark, data_dir).price_history
+    is_later = f"ingested_at >= {literal(built_at)}"
+    warehouse.price_history.bulk_load(history.where(f"({is_later}) IS NOT TRUE"))
+    refresh_daily_performance(warehouse)
+    warehouse.price_history.bulk_load(history.where(is_later))
+    return refresh_daily_performance(warehouse)
 
 
 def build_from(inputs: InputFolder, warehouse: Warehouse) -> publish.Models:

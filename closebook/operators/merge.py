@@ -1,4 +1,4 @@
-"""Merging rows into a stored table. Both merges can be repeated without harm."""
+"""Merging rows into a stored table. Every merge can be repeated without harm."""
 
 import logging
 from collections.abc import Collection
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.config import max_broadcast_bytes
+from closebook.functions.sql import exprs
 from closebook.operators.joins import fits_broadcast, join_large, planned_bytes
-from closebook.sources.scratch import materialize_measured, scratch_scope
+from closebook.sources.revised import RevisedTable
+from closebook.sources.scratch import materialize, materialize_measured, scratch_scope
 from closebook.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -76,6 +78,31 @@ def upsert(table: Table, changes: DataFrame) -> DataFrame:
     return batch.rows
 
 
+def merge_changes(table: RevisedTable, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Make ``wanted`` the only rows of their keys, writing just the keys that differ.
+
+    ``stored`` must hold the table's current rows of those keys. New keys are appended and altered
+    ones revised, so no stored file is rewritten. Returns the rows that were written.
+    """
+    wanted = materialize(wanted.select(table.columns))
+    both = wanted.selectExpr("*", "1 AS _sign").unionByName(stored.selectExpr("*", "-1 AS _sign"))
+    rows = both.groupBy(table.columns).agg(
+        *exprs("sum(_sign) != 0 AS differs", "min(_sign) < 0 AS is_stored")
+    )
+    keys = rows.groupBy(*table.key).agg(
+        *exprs("bool_or(differs) AS differs", "bool_or(is_stored) AS is_stored")
+    )
+    keys, counts = materialize_measured(
+        keys.where("differs"), "count_if(is_stored) AS altered", "count_if(NOT is_stored) AS new"
+    )
+    changed = join_large(wanted, keys, table.key)
+    if counts["new"]:
+        table.bulk_load(changed.where("NOT is_stored"))
+    if counts["altered"]:
+        table.revise(changed.where("is_stored"))
+    return changed.select(table.columns)
+
+
 def _stage(table: Table, rows: DataFrame) -> _Batch:
     """Compute a batch in full before the table is touched, so a bad input leaves it unchanged."""
     keyless = " OR ".join(f"{column} IS NULL" for column in table.key)

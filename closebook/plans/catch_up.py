@@ -1,6 +1,7 @@
 """Catching up after downtime."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.concurrency import run_together
 from closebook.config import DAILY_LOOKBACK_DAYS
@@ -24,7 +25,7 @@ def run_catch_up(
 
     The days are not replayed one by one. Under insert-only merges a key always comes from its
     earliest offer, so one merge per source gives the same tables, however long the downtime was.
-    Entries are logged at the start of the day that they stand for.
+    Entries are logged at the start of the day that they stand for, and a rerun adds none.
     """
     warehouse.create_raw_tables()
     landed, parsed = landing.price_bars, parse_payloads(landing.fx_payloads)
@@ -37,19 +38,27 @@ def run_catch_up(
         lambda: _insert(warehouse.exchange_rates, first_rates(parsed)),
     )
     entries = materialize(_daily_entries(landed, parsed, bars, rates))
-    warehouse.ingestion_log.append(
-        entries.selectExpr(
-            "*",
-            "uuid() AS run_id",
-            f"if(status = 'error', {literal(NO_GOOD_PAYLOAD)}, NULL) AS error_message",
-            "run_date AS started_at",
-            "NULL AS completed_at",
-            "NULL AS watchlist_id",
-        )
-    )
+    _log_once(warehouse.ingestion_log, entries)
     return entries
 
 
+def _log_once(run_log: Table, entries: DataFrame) -> None:
+    """Ids follow from day and source. A day that is logged already returns only with new rows."""
+    digest = "md5(concat('catch-up ', run_date, ' ', source))"
+    as_uuid = f"regexp_replace({digest}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.*)', '$1-$2-$3-$4-$5')"
+    rows = entries.selectExpr(
+        "*",
+        f"{as_uuid} AS run_id",
+        f"if(status = 'error', {literal(NO_GOOD_PAYLOAD)}, NULL) AS error_message",
+        "run_date AS started_at",
+        "run_date AS completed_at",
+        "bigint(NULL) AS watchlist_id",
+    )
+    first = new_rows(run_log, rows).select(rows.columns)
+    again = rows.where("records_loaded > 0").subtract(first).withColumn("run_id", F.expr("uuid()"))
+    run_log.append(first.union(again))
+
+
 def _insert(table: Table, offers: DataFrame) -> DataFrame:
     inserted = materialize(new_rows(table, stamped(offers, table)))
     table.append(inserted)

@@ -5,20 +5,21 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
-from functools import partial
 
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.concurrency import run_together
 from closebook.config import DAILY_LOOKBACK_DAYS
 from closebook.functions.dates import utc_now
-from closebook.functions.sql import literal
+from closebook.functions.sql import exprs, literal
 from closebook.ingest.bars import keyed_bars, within_lookback
 from closebook.ingest.rates import good_payloads, parse_payloads
+from closebook.ingest.skipped import REASONS, price_warnings, rate_warnings
 from closebook.ingest.store import store_bars, store_rates
 from closebook.operators.merge import MergeCounts
 from closebook.sources.folder import InputFolder
-from closebook.sources.warehouse import RAW_TABLES, Warehouse
+from closebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,42 +51,41 @@ def run_load(
 
     Stored rows never change, so a rerun loads nothing. A source that fails is logged and not
     raised, and the other one is still loaded. Rates are never backfilled; their feed has no past.
+    What each source skipped is stored as warnings under its run id, and their totals are reported.
     """
     warehouse.create_raw_tables()
+    run_ids = {source: str(uuid.uuid4()) for source in ("prices", "fx")}
+
+    def payloads() -> DataFrame:
+        return parse_payloads(landing.fx_payloads.where(f"fetch_date = {literal(day)}"))
 
     def load_prices(now: datetime) -> MergeCounts:
         recent = keyed_bars(within_lookback(landing.price_bars, day, lookback_days))
         return store_bars(warehouse, recent, landing.asset_registry, now)
 
     def load_rates(now: datetime) -> MergeCounts:
-        parsed = parse_payloads(landing.fx_payloads.where(f"fetch_date = {literal(day)}"))
+        parsed = payloads()
         counts = store_rates(warehouse, parsed, now)
         if not counts.offered and good_payloads(parsed).isEmpty():
             raise FeedError(f"{NO_GOOD_PAYLOAD} on {day}")
         return counts
 
-    return [_logged(warehouse, "prices", load_prices), _logged(warehouse, "fx", load_rates)]
-
+    def skipped_prices() -> DataFrame:
+        return price_warnings(landing.price_bars, landing.asset_registry, day, lookback_days)
 
-def import_raw_tables(inputs: InputFolder, warehouse: Warehouse, *names: str) -> Warehouse:
-    """Start the named raw tables, or all three, as copies of those in an input folder.
-
-    A table that already has rows is left alone, so an interrupted import can be run again.
-    """
+    def load_both() -> list[LoadRecord]:
+        loads = {"prices": load_prices, "fx": load_rates}
+        return [_logged(warehouse, run_ids[source], source, loads[source]) for source in loads]
 
-    def copy(name: str) -> None:
-        table = getattr(warehouse, name)
-        if table.exists() and not table.prepare().read().isEmpty():
-            log.warning("%s already has rows and is not imported", table.path)
-        else:
-            table.bulk_load(getattr(inputs, name))
+    def warn_of_both() -> None:
+        _warn(warehouse, run_ids["prices"], "prices", skipped_prices)
+        _warn(warehouse, run_ids["fx"], "fx", lambda: rate_warnings(payloads()))
 
-    run_together(warehouse.spark, *(partial(copy, name) for name in names or RAW_TABLES))
-    return warehouse
+    return run_together(warehouse.spark, load_both, warn_of_both)[0]
 
 
 def _logged(
-    warehouse: Warehouse, source: str, load: Callable[[datetime], MergeCounts]
+    warehouse: Warehouse, run_id: str, source: str, load: Callable[[datetime], MergeCounts]
 ) -> LoadRecord:
     started_at = utc_now()
     try:
@@ -93,11 +93,26 @@ def _logged(
     except Exception as error:
         outcome = (0, "error", f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH])
         log.error("loading %s failed: %s", source, error)
-    record = LoadRecord(str(uuid.uuid4()), source, *outcome, started_at, max(started_at, utc_now()))
+    record = LoadRecord(run_id, source, *outcome, started_at, max(started_at, utc_now()))
     _append_to_log(warehouse, record)
     return record
 
 
+def _warn(warehouse: Warehouse, run_id: str, source: str, find: Callable[[], DataFrame]) -> None:
+    """Store a source's warnings and report their totals. A failure here does not fail the load."""
+    totals = Observation()
+    sums = (f"sum(if(reason = '{r}', greatest(records, 1), 0)) AS {r}" for r in REASONS)
+    try:
+        warnings = find().selectExpr("*", f"'{run_id}' AS run_id", f"'{source}' AS source")
+        warehouse.load_warnings.prepare().append(warnings.observe(totals, *exprs(*sums)))
+    except Exception as error:
+        log.error("the warnings of %s could not be stored: %s", source, error)
+        return
+    for reason, total in totals.get.items():
+        if total:
+            log.warning("%s skipped: %s %d", source, reason, total)
+
+
 def _append_to_log(warehouse: Warehouse, record: LoadRecord) -> None:
     """The load covers all watchlists, so its log rows name none."""
     values = asdict(record) | {"watchlist_id": None}

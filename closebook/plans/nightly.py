@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Row
 
 from closebook.config import DAILY_LOOKBACK_DAYS, HISTORICAL_LOOKBACK_DAYS
+from closebook.models.metastore import register_warehouse
 from closebook.models.publish import Models, publish_models
 from closebook.plans.load import LoadRecord, run_load
 from closebook.quality.gate import check_models
@@ -42,10 +43,12 @@ def run_nightly(
 
 
 def rebuild(landing: InputFolder, warehouse: Warehouse) -> Models:
-    """Publish all models from the warehouse's raw layer, without loading anything."""
+    """Build all models from the warehouse's raw layer, and publish their names in the catalog."""
     warehouse.create_raw_tables()
     history, rates = warehouse.price_history.read(), warehouse.exchange_rates.read()
-    return publish_models(warehouse, history, rates, landing.asset_registry)
+    models = publish_models(warehouse, history, rates, landing.asset_registry)
+    register_warehouse(warehouse)
+    return models
 
 
 def run_checks(models: Models) -> list[Row]:

@@ -1,27 +1,36 @@
 """Trial runs of the jobs. Each works on a sandbox copy of a folder's raw tables."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.concurrency import run_together
 from closebook.config import DEFAULT_AS_OF, HISTORICAL_LOOKBACK_DAYS
 from closebook.functions.sql import array_of, literal
 from closebook.ingest.bars import keyed_bars
 from closebook.ingest.rates import parse_payloads
 from closebook.ingest.store import store_bars, store_rates
-from closebook.models.marts import PERFORMANCE_COLUMNS
+from closebook.models.metastore import describe_catalog
 from closebook.plans.catch_up import run_catch_up
-from closebook.plans.load import import_raw_tables, run_load
-from closebook.plans.nightly import run_nightly
+from closebook.plans.load import run_load
+from closebook.plans.nightly import rebuild, run_nightly
 from closebook.sources.folder import InputFolder
-from closebook.sources.warehouse import Warehouse
+from closebook.sources.warehouse import RAW_TABLES, Warehouse
 
 DEFAULT_LOAD_TIME = datetime(2025, 7, 1, 1)
 
 
-def sandbox_copy(inputs: InputFolder, *tables: str) -> Warehouse:
+def sandbox_copy(inputs: InputFolder, *tables: str, catalog_prefix: str | None = None) -> Warehouse:
     """A sandbox warehouse that holds copies of the named raw tables, or of all three."""
-    return import_raw_tables(inputs, Warehouse.sandbox(inputs.spark), *tables)
+    warehouse = Warehouse.sandbox(inputs.spark, catalog_prefix)
+
+    def copy(name: str) -> None:
+        getattr(warehouse, name).bulk_load(getattr(inputs, name))
+
+    run_together(inputs.spark, *(partial(copy, name) for name in tables or RAW_TABLES))
+    return warehouse
 
 
 def nightly_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -39,7 +48,7 @@ def first_run_backfill(
     """Set up an empty warehouse from a year of landed bars, and return its daily mart."""
     inputs = InputFolder(spark, data_dir)
     result = run_nightly(inputs, Warehouse.sandbox(spark), as_of, historical=True)
-    return result.models.mart_daily_performance.select(PERFORMANCE_COLUMNS)
+    return result.models.mart_daily_performance
 
 
 def ingest_daily(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -51,6 +60,26 @@ def ingest_daily(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
     return logged.drop("watchlist_id")
 
 
+def ingest_warnings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the daily load, and return what it skipped beside what it logged."""
+    inputs = InputFolder(spark, data_dir)
+    warehouse = sandbox_copy(inputs)
+    run_ids = array_of(record.run_id for record in run_load(inputs, warehouse, as_of))
+    logged = warehouse.ingestion_log.read().where(f"array_contains({run_ids}, run_id)")
+    return (
+        warehouse.load_warnings.read()
+        .join(F.broadcast(logged), ["run_id", "source"])
+        .select("source", "subject", "reason", "records", "run_id", "status", "records_loaded")
+    )
+
+
+def publish_catalog(spark: SparkSession, data_dir: str, prefix: str = "sandbox_") -> DataFrame:
+    """Build the models, and describe them and their sources as another session finds them."""
+    inputs, sources = InputFolder(spark, data_dir), ("price_history", "exchange_rates")
+    models = rebuild(inputs, sandbox_copy(inputs, *sources, catalog_prefix=prefix))
+    return describe_catalog(spark.newSession(), prefix, [*sources, *vars(models)])
+
+
 def ingest_historical(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Backfill a year into an existing warehouse, and return the bars that were inserted."""
     inputs = InputFolder(spark, data_dir)

@@ -9,13 +9,8 @@ from closebook.operators.union import union_all
 from closebook.quality import audits
 from closebook.quality.gate import check_models
 from closebook.sources.folder import InputFolder
-from closebook.sources.warehouse import BAR_KEY, RATE_KEY, Warehouse
+from closebook.sources.warehouse import REQUIRED_COLUMNS, Warehouse
 
-REQUIRED_COLUMNS = {
-    "price_history": BAR_KEY,
-    "exchange_rates": (*RATE_KEY, "rate"),
-    "ingestion_log": ("run_id",),
-}
 IDENTIFYING_COLUMNS = {
     "asset_registry": "ticker_name",
     "price_bars": "bar_id",

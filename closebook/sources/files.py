@@ -30,6 +30,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def children(self) -> list[str]:
+        """The names in this folder."""
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

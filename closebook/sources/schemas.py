@@ -54,6 +54,9 @@ INGESTION_LOG = _schema(
     completed_at=_TIME,
     watchlist_id=_LONG,
 )
+LOAD_WARNINGS = _schema(
+    run_id=_STRING, source=_STRING, subject=_STRING, reason=_STRING, records=_LONG
+)
 FILE_BARS = _schema(line_id=_LONG, ticker=_STRING, date=_DATE, **_PRICES, volume=_LONG)
 BAR_VERSIONS = _schema(
     ticker=_STRING,
@@ -108,7 +111,13 @@ CURRENCY_IMPACT = _schema(
     zar_rate=_DOUBLE,
     fx_rate_date=_DATE,
 )
-REFRESH_PROGRESS = _schema(applied_through=_TIME)
+
+# What incremental jobs remember.
+APPLIED_FILES = _schema(table_name=_STRING, file=_STRING)
+RECENT_DAYS = _schema(ticker=_STRING, first_date=_DATE, days=T.ArrayType(_DATE))
+WATCHED_RUNS = _schema(
+    run_id=_STRING, source=_STRING, hour_start=_TIME, failed_at=_TIME, failed_watchlist=_LONG
+)
 
 # What the streams keep current.
 LIVE_PERFORMANCE = _schema(

@@ -1,6 +1,6 @@
 """A stored Parquet table with a declared schema."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,6 +30,10 @@ class Table:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def columns(self) -> list[str]:
         return self.schema.names
@@ -46,6 +50,16 @@ class Table:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def is_complete(self) -> bool:
+        """Whether the table has been written, and no overwrite of it was cut short."""
+        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+
+    def files(self) -> set[str]:
+        """The data files, relative to the table. A name is never used for other contents."""
+        depth = 2 if self.dated_by else 1
+        found = self._read(self.path).inputFiles() if self.exists() else ()
+        return {"/".join(file.split("/")[-depth:]) for file in found}
+
     def prepare(self) -> "Table":
         """Create the table if it is absent, and finish a rewrite that was interrupted."""
         Location(self.spark, self.path).create_folder()
@@ -61,13 +75,28 @@ class Table:
         stored = [folder for folder in folders if Location(self.spark, folder).exists()]
         return self.spark.read.schema(self.schema).parquet(*stored)
 
+    def read_from(self, day: date) -> DataFrame:
+        """The rows of a dated table from this day on. Earlier months are not even listed."""
+        folders = (name.partition("=") for name in Location(self.spark, self.path).children())
+        months = (date.fromisoformat(value) for column, _, value in folders if column == MONTH)
+        rows = self.read([month for month in months if month >= day.replace(day=1)])
+        return rows.where(f"{self.dated_by} >= DATE '{day}'")
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's ``files``."""
+        paths = (f"{self.path}/{file}" for file in sorted(files))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(self._with_month(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all contents with rows that can be derived again, and return the stored ones."""
         self._apply_pending()
-        self._replace(self._with_month(rows), self.path, "static")
+        typed = self._with_month(rows)
+        # Otherwise every task would write a file into every month.
+        gathered = typed.hint("rebalance", MONTH) if self.dated_by else typed
+        self._replace(gathered, self.path, "static")
         return self.read()
 
     def rewrite(self, rows: DataFrame, expected_count: int | None = None) -> None:

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from closebook.sources import schemas
+from closebook.sources.files import Location
+from closebook.sources.revised import RevisedTable
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.table import Table
 
@@ -14,20 +16,34 @@ BAR_KEY = ("ticker", "date")
 RATE_KEY = ("base_currency", "quote_currency", "rate_date")
 DAY_KEY = ("ticker", "price_date")
 
+REQUIRED_COLUMNS = {
+    "price_history": BAR_KEY,
+    "exchange_rates": (*RATE_KEY, "rate"),
+    "ingestion_log": ("run_id",),
+}
+
 
 class Warehouse:
-    """All stored tables under one root folder. Constructing it touches no storage."""
+    """All stored tables under one root folder. Constructing it touches no storage.
+
+    Builds publish the layers in the catalog under ``catalog_prefix``, or not at all if it is None.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog_prefix = catalog_prefix
 
         def table(path: str, schema: StructType, key=(), dated_by=None) -> Table:
             return Table(spark, f"{self.root}/{path}", schema, key, dated_by)
 
+        def revised(path: str, schema: StructType, dated_by=None) -> RevisedTable:
+            return RevisedTable(spark, f"{self.root}/{path}", schema, DAY_KEY, dated_by)
+
         self.price_history = table("raw/price_history", schemas.PRICE_HISTORY, BAR_KEY, "date")
         self.exchange_rates = table("raw/exchange_rates", schemas.EXCHANGE_RATES, RATE_KEY)
         self.ingestion_log = table("raw/ingestion_log", schemas.INGESTION_LOG, ("run_id",))
+        self.load_warnings = table("raw/load_warnings", schemas.LOAD_WARNINGS)
         self.file_bars = table("raw/file_bars", schemas.FILE_BARS, ("line_id",), "date")
         self.bar_versions = table("raw/bar_versions", schemas.BAR_VERSIONS)
 
@@ -38,16 +54,18 @@ class Warehouse:
         )
         self.repeated_bars = table("quarantine/repeated_bars", schemas.PRICE_HISTORY)
 
-        self.mart_daily_performance = table(
-            "marts/daily_performance", schemas.DAILY_PERFORMANCE, DAY_KEY, "price_date"
+        self.mart_daily_performance = revised(
+            "marts/daily_performance", schemas.DAILY_PERFORMANCE, "price_date"
         )
-        self.mart_executive_summary = table("marts/executive_summary", schemas.EXECUTIVE_SUMMARY)
-        self.mart_currency_impact = table("marts/currency_impact", schemas.CURRENCY_IMPACT)
-        self.refresh_progress = table("marts/refresh_progress", schemas.REFRESH_PROGRESS)
-
-        self.live_performance = table(
-            "live/performance", schemas.LIVE_PERFORMANCE, DAY_KEY, "price_date"
+        self.mart_executive_summary = table(
+            "marts/executive_summary", schemas.EXECUTIVE_SUMMARY, ("ticker",)
         )
+        self.mart_currency_impact = revised("marts/currency_impact", schemas.CURRENCY_IMPACT)
+        self.recent_days = table("progress/recent_days", schemas.RECENT_DAYS)
+
+        self.live_performance = revised("live/performance", schemas.LIVE_PERFORMANCE, "price_date")
+        self.live_recent_days = table("live/recent_days", schemas.RECENT_DAYS)
+        self.watched_runs = table("live/runs", schemas.WATCHED_RUNS, ("run_id",), "hour_start")
         self.live_board = table("live/board", schemas.LIVE_BOARD, ("ticker",))
         self.live_usd_prices = table(
             "live/usd_prices", schemas.LIVE_USD_PRICES, ("bar_id",), "price_date"
@@ -55,15 +73,23 @@ class Warehouse:
         self.load_alerts = table("live/load_alerts", schemas.LOAD_ALERTS, ("source", "hour_start"))
 
     @classmethod
-    def sandbox(cls, spark: SparkSession) -> "Warehouse":
+    def sandbox(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Warehouse":
         """An empty warehouse that lasts as long as this application, for trying jobs out."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), catalog_prefix)
 
     def create_raw_tables(self) -> None:
         """Create the three raw tables where they are absent."""
         for name in RAW_TABLES:
             getattr(self, name).prepare()
 
+    def applied_files(self, job: str) -> Table:
+        """The ledger of the raw files that an incremental job has applied."""
+        return Table(self.spark, f"{self.root}/progress/applied/{job}", schemas.APPLIED_FILES)
+
+    def database_uri(self, layer: str) -> str:
+        """The catalog's own folder for a layer, which it may remove: no table lies in it."""
+        return Location(self.spark, f"{self.root}/catalog/{layer}").uri
+
     def dashboard_path(self, chart: str) -> str:
         return f"{self.root}/dashboard/{chart}"
 

@@ -1,65 +1,53 @@
-"""Alerts on failing loads."""
+"""Alerts on failing loads. Their state is a stored table of runs, so the stream itself has none."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.config import shuffle_partitions
 from closebook.functions.dates import hour_start
 from closebook.functions.sql import exprs
 from closebook.monitoring.run_log import dated_runs
-from closebook.operators.merge import upsert
+from closebook.operators.joins import lookup
+from closebook.operators.merge import insert_new, upsert
 from closebook.sources import schemas
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.inbox import Inbox
 
 _ALERT_KEY = ["source", "hour_start"]
 
 
-def hourly_alerts(log: DataFrame) -> DataFrame:
-    """One row per source and clock hour with a failed load. ``log`` may be a stream.
-
-    A streaming aggregate cannot count distinct values, so each watchlist's first failure of an hour
-    is singled out beforehand and counted as an event of its own.
-    """
-    runs = dated_runs(log).selectExpr("*", f"{hour_start('started_at')} AS hour_start")
-    outcomes = runs.selectExpr(
-        *_ALERT_KEY, "true AS is_run", "if(status = 'error', started_at, NULL) AS failed_at"
+def start_load_alerts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+    """Keep the alert table current from appended log rows. A late row updates its own hour."""
+    runs = dated_runs(inbox.read(warehouse.spark, schemas.INGESTION_LOG)).selectExpr(
+        "run_id",
+        "source",
+        f"{hour_start('started_at')} AS hour_start",
+        "if(status = 'error', started_at, NULL) AS failed_at",
+        "if(status = 'error', watchlist_id, NULL) AS failed_watchlist",
     )
-    failing = runs.where("status = 'error' AND watchlist_id IS NOT NULL")
-    first_failures = _first_sightings(failing.select(*_ALERT_KEY, "watchlist_id"))
-    events = outcomes.unionByName(first_failures, allowMissingColumns=True)
-    hours = events.groupBy(_ALERT_KEY).agg(
+    return inbox.start(runs, warehouse.progress_path("run_alerts"), partial(_update, warehouse))
+
+
+def hourly_alerts(runs: DataFrame) -> DataFrame:
+    """One row per source and clock hour in which one of the stored runs failed."""
+    hours = runs.groupBy(_ALERT_KEY).agg(
         *exprs(
-            "count(is_run) AS runs",
+            "count(*) AS runs",
             "count(failed_at) AS errors",
-            "count(watchlist_id) AS failing_watchlists",
+            "count(DISTINCT failed_watchlist) AS failing_watchlists",
             "min(failed_at) AS first_error_at",
         )
     )
     return hours.where("errors > 0").selectExpr("*", "errors / runs AS error_share")
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop repeats. A stream would shuffle every copy to one task, so they are thinned first."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
-
-
-def start_load_alerts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep the alert table current from appended log rows. A late row updates its own hour."""
-    # Every state partition writes files in every batch, so there are no more of them than cores.
-    session = warehouse.spark.newSession()
-    partitions = min(shuffle_partitions(warehouse.spark), session.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return inbox.start(
-        hourly_alerts(inbox.read(session, schemas.INGESTION_LOG)),
-        warehouse.progress_path("alerts"),
-        lambda changed: upsert(warehouse.load_alerts.prepare(), changed),
-    )
+def _update(warehouse: Warehouse, arrived: DataFrame) -> None:
+    """Store each run once, then count the hours that the batch touches again."""
+    runs = warehouse.watched_runs.prepare()
+    insert_new(runs, arrived.distinct())
+    hours = materialize(arrived.select(_ALERT_KEY).distinct())
+    (months,) = hours.selectExpr(f"collect_set({runs.month_of_row})").first()
+    touched = lookup(runs.read(months), hours, _ALERT_KEY, "semi")
+    upsert(warehouse.load_alerts.prepare(), hourly_alerts(touched))

@@ -9,6 +9,7 @@ from closebook.ingest.bars import keyed_bars, registered
 from closebook.ingest.rates import parse_payloads
 from closebook.ingest.store import quarantine_payloads, store_bars, store_rates
 from closebook.models.fx import DollarRates
+from closebook.models.incremental import refresh_models
 from closebook.operators.merge import insert_new
 from closebook.sources import schemas
 from closebook.sources.warehouse import Warehouse
@@ -36,6 +37,34 @@ def start_rate_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return inbox.start(payloads, warehouse.progress_path("fx"), merge)
 
 
+def start_warehouse_refresh(
+    warehouse: Warehouse, bar_inbox: Inbox, payload_inbox: Inbox, registry: TableReader
+) -> StreamingQuery:
+    """Merge both feeds into the raw layer, and refresh all three marts after each batch.
+
+    The feeds are read as one stream, so that the marts have a single writer.
+    """
+
+    def merge(batch: DataFrame) -> None:
+        assets = registry()
+        bars, payloads = (
+            batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in ("bar", "payload")
+        )
+        parsed = parse_payloads(payloads)
+        run_together(
+            warehouse.spark,
+            lambda: store_bars(warehouse, keyed_bars(bars), assets),
+            lambda: store_rates(warehouse, parsed),
+            lambda: quarantine_payloads(warehouse, parsed),
+        )
+        refresh_models(warehouse, assets)
+
+    bars = bar_inbox.read(warehouse.spark, schemas.PRICE_BARS).selectExpr("struct(*) AS bar")
+    payloads = payload_inbox.read(warehouse.spark, schemas.FX_PAYLOADS)
+    both = bars.unionByName(payloads.selectExpr("struct(*) AS payload"), allowMissingColumns=True)
+    return bar_inbox.start(both, warehouse.progress_path("warehouse"), merge)
+
+
 def start_dollar_prices(
     warehouse: Warehouse, inbox: Inbox, registry: TableReader, raw_rates: TableReader
 ) -> StreamingQuery:

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from closebook.functions.numbers import percent_change
 from closebook.ingest.bars import LAST_FETCHED, keyed_bars, registered
 from closebook.models.closes import CLOSE_COLUMNS, first_loaded, positive_closes
-from closebook.models.incremental import affected_rows, with_run_up
+from closebook.models.reach import Reach, recent_days
 from closebook.operators.groups import first_per_key, top_per_key
-from closebook.operators.merge import upsert
+from closebook.operators.merge import merge_changes
 from closebook.operators.series import BY_TICKER, with_rolling_measures
 from closebook.sources import schemas
-from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 from closebook.sources.warehouse import BAR_KEY, Warehouse
 from closebook.streaming.inbox import Inbox, TableReader
@@ -23,18 +22,23 @@ from closebook.streaming.inbox import Inbox, TableReader
 def start_live_performance(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep returns, mean price and volatility current from rows appended to the price table."""
     closes = positive_closes(inbox.read(warehouse.spark, schemas.PRICE_HISTORY))
-    merge = partial(update_performance, warehouse.live_performance)
+    merge = partial(update_performance, warehouse)
     return inbox.start(closes, warehouse.progress_path("performance"), merge)
 
 
-def update_performance(table: Table, arrived: DataFrame) -> None:
-    """Recompute each ticker from its earliest arrived close on, repairing what it displaces."""
-    starts = materialize(arrived.groupBy("ticker").agg(F.expr("min(price_date) AS affected_from")))
-    stored = with_run_up(table.prepare().read(), starts, "price_date DESC").select(CLOSE_COLUMNS)
-    closes = first_loaded(stored.unionByName(arrived))
+def update_performance(warehouse: Warehouse, arrived: DataFrame) -> None:
+    """Recompute each ticker from its earliest arrived close on, and store the rows that differ."""
+    table, remembered = warehouse.live_performance.prepare(), warehouse.live_recent_days.prepare()
+    if not remembered.is_complete() and table.files():
+        remembered.overwrite(recent_days(table.read()))
+    reach = Reach.of(arrived, remembered)
+    if reach.first_read is None:
+        return
+    stored = reach.needed(table.read_from(reach.first_read))
+    closes = first_loaded(stored.select(CLOSE_COLUMNS).unionByName(arrived))
     measured = with_rolling_measures(closes, BY_TICKER, "close_price")
-    changes = affected_rows(measured, starts).withColumnRenamed("change_pct", "return_pct")
-    upsert(table, changes.select(table.columns))
+    wanted = reach.affected(measured).withColumnRenamed("change_pct", "return_pct")
+    merge_changes(table, reach.affected(table.read_from(reach.first_affected)), wanted)
 
 
 def start_live_board(warehouse: Warehouse, inbox: Inbox, registry: TableReader) -> StreamingQuery:

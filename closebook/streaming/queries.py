@@ -1,13 +1,22 @@
-"""The streaming jobs, replayed over a folder of input tables into an empty sandbox warehouse."""
+"""The streaming jobs, replayed over a folder of input tables into a sandbox warehouse."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.functions.sql import exprs
+from closebook.models.incremental import refresh_models
+from closebook.plans.queries import sandbox_copy
 from closebook.sources.folder import InputFolder
+from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.alerts import start_load_alerts
-from closebook.streaming.loads import start_dollar_prices, start_price_load, start_rate_load
+from closebook.streaming.loads import (
+    start_dollar_prices,
+    start_price_load,
+    start_rate_load,
+    start_warehouse_refresh,
+)
 from closebook.streaming.performance import start_live_board, start_live_performance
 from closebook.streaming.replay import replay
 
@@ -16,21 +25,54 @@ def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price table that overlapping and repeated deliveries settle into."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
     start = partial(start_price_load, warehouse, registry=lambda: inputs.asset_registry)
-    replay(inputs.price_bars, "fetched_at", start)
+    replay([inputs.price_bars], "fetched_at", start)
     return warehouse.price_history.read()
 
 
 def stream_fx_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rate table that a continuous load builds, with bad payloads set aside."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
-    replay(inputs.fx_payloads, "fetched_at", partial(start_rate_load, warehouse))
+    replay([inputs.fx_payloads], "fetched_at", partial(start_rate_load, warehouse))
     return warehouse.exchange_rates.read()
 
 
+def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, what the marts hold once both feeds were streamed into a built warehouse."""
+    inputs = InputFolder(spark, data_dir)
+    warehouse = sandbox_copy(inputs, "price_history", "exchange_rates")
+    refresh_models(warehouse, inputs.asset_registry)
+    start = partial(start_warehouse_refresh, warehouse, registry=lambda: inputs.asset_registry)
+    replay([inputs.price_bars, inputs.fx_payloads], "fetched_at", start)
+
+    def per_ticker(mart: Table, *aggregates: str) -> DataFrame:
+        return mart.read().groupBy("ticker").agg(*exprs(*aggregates))
+
+    daily = per_ticker(
+        warehouse.mart_daily_performance,
+        "count(*) AS daily_rows",
+        "avg(rolling_30d_volatility) AS mean_volatility",
+    )
+    converted = per_ticker(
+        warehouse.mart_currency_impact,
+        "count(*) AS currency_rows",
+        "avg(close_price_usd) AS mean_close_usd",
+        "sum(datediff(price_date, fx_rate_date)) AS rate_age_days",
+    )
+    summary = warehouse.mart_executive_summary.read()
+    return (
+        summary.join(daily, "ticker", "left")
+        .join(converted, "ticker", "left")
+        .select(
+            *("ticker", "latest_price_date", "latest_close", "return_30d_pct", "volatility_30d"),
+            *("daily_rows", "currency_rows", "mean_volatility", "mean_close_usd", "rate_age_days"),
+        )
+    )
+
+
 def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns, mean price and volatility, kept current as bars are stored."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
-    replay(inputs.price_history, "ingested_at", partial(start_live_performance, warehouse))
+    replay([inputs.price_history], "ingested_at", partial(start_live_performance, warehouse))
     return warehouse.live_performance.read().drop("ingested_at")
 
 
@@ -38,7 +80,7 @@ def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each asset's newest close and one-day return."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
     start = partial(start_live_board, warehouse, registry=lambda: inputs.asset_registry)
-    replay(inputs.price_bars, "fetched_at", start)
+    replay([inputs.price_bars], "fetched_at", start)
     return warehouse.live_board.read().drop("bars")
 
 
@@ -47,12 +89,12 @@ def stream_usd_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
     registry, rates = lambda: inputs.asset_registry, lambda: inputs.exchange_rates
     start = partial(start_dollar_prices, warehouse, registry=registry, raw_rates=rates)
-    replay(inputs.price_bars, "fetched_at", start)
+    replay([inputs.price_bars], "fetched_at", start)
     return warehouse.live_usd_prices.read()
 
 
 def stream_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per source and hour in which loads failed."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.sandbox(spark)
-    replay(inputs.ingestion_log, "completed_at", partial(start_load_alerts, warehouse))
+    replay([inputs.ingestion_log], "completed_at", partial(start_load_alerts, warehouse))
     return warehouse.load_alerts.read()

@@ -1,6 +1,6 @@
 """Feeding stored history through a streaming job, to backfill its table or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,20 +12,24 @@ from closebook.streaming.inbox import Inbox
 
 
 def replay(
-    rows: DataFrame, arrived_at: str, start: Callable[[Inbox], StreamingQuery], batches: int = 3
+    feeds: Sequence[DataFrame],
+    arrived_at: str,
+    start: Callable[..., StreamingQuery],
+    batches: int = 3,
 ) -> None:
-    """Deliver all rows unchanged, oldest first, in batches of about equal size.
+    """Deliver all rows unchanged, oldest first, in batches that split the first feed evenly.
 
-    Rows with the same ``arrived_at`` share a batch, and those without one come first. The job stops
-    after every batch and resumes from its saved progress.
+    ``start`` is given an inbox for each feed. Rows with the same ``arrived_at`` share a batch, and
+    those without one come first. The job stops after every batch and resumes from its progress.
     """
-    inbox = Inbox(f"{scratch_folder(rows.sparkSession)}/inbox")
+    inboxes = [Inbox(f"{scratch_folder(rows.sparkSession)}/inbox") for rows in feeds]
     shares = array_of(batch / batches for batch in range(1, batches + 1))
-    (ends,) = rows.selectExpr(f"percentile_approx({arrived_at}, {shares}, 100)").first()
+    (ends,) = feeds[0].selectExpr(f"percentile_approx({arrived_at}, {shares}, 100)").first()
     reached = [
         f"({arrived_at} IS NULL OR {arrived_at} <= {literal(end)})"
         for end in sorted(set(ends or []))[:-1]
     ]
     for delivered, due in pairwise(["false", *reached, "true"]):
-        rows.where(f"{due} AND NOT {delivered}").write.mode("append").parquet(inbox.path)
-        start(inbox).awaitTermination()
+        for rows, inbox in zip(feeds, inboxes):
+            rows.where(f"{due} AND NOT {delivered}").write.mode("append").parquet(inbox.path)
+        start(*inboxes).awaitTermination()

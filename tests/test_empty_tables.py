@@ -10,6 +10,7 @@ FIXED_SIZES = {
     "check_not_null": 22,
     "dashboard_refresh": 19,
     "ingest_daily": 2,
+    "publish_catalog": 59,
     "quality_gate": 19,
 }
 

@@ -6,7 +6,8 @@ import pytest
 from closebook.models.queries import mart_executive_summary
 from closebook.plans import queries
 from closebook.plans.catch_up import run_catch_up
-from closebook.plans.load import MAX_ERROR_LENGTH, import_raw_tables, run_load
+from closebook.plans.importing import import_raw_tables
+from closebook.plans.load import MAX_ERROR_LENGTH, run_load
 from closebook.plans.nightly import run_nightly
 from closebook.sources.folder import InputFolder
 from closebook.sources.table import Table
@@ -21,6 +22,7 @@ from tests.support import (
     night_of,
     payload,
     stored_bar,
+    stored_rate,
     write_folder,
 )
 
@@ -117,6 +119,45 @@ def test_catching_up_equals_loading_day_by_day(spark, landing, warehouse):
         assert_same_rows(*(table.collect() for table in tables))
     assert warehouse.ingestion_log.read().select("run_id").distinct().count() == len(expected)
     assert not any(row.records_loaded for row in run_catch_up(inputs, warehouse).collect())
+    logged = warehouse.ingestion_log.read().collect()
+    assert len({uuid.UUID(row.run_id) for row in logged}) == len(logged) == len(expected)
+    assert all(row.completed_at for row in logged)
+
+    late = landed_bar(99, "A", days_ago(4), 1.0, fetched_at=night_of(TODAY))
+    run_catch_up(landing(price_bars=[*bars, late], fx_payloads=payloads), warehouse)
+    added = set(warehouse.ingestion_log.read().collect()) - set(logged)
+    assert outcomes(added) == [("prices", "success", 1)]
+
+
+def test_the_load_says_what_it_skipped(landing, warehouse, caplog):
+    bars = [landed_bar(n, ticker, TODAY, 1.0) for n, ticker in enumerate(["A", "a", "B ", None])]
+    bars += [landed_bar(4, "B", TODAY, 1.0, ts="2025-02-30"), landed_bar(5, "B", days_ago(7), 1.0)]
+    payloads = [payload(1, TODAY, GOOD_BODY), payload(2, TODAY, REFUSAL)]
+    payloads.append(payload(3, days_ago(1), ""))
+    registry = [asset("A"), asset("B")]
+    inputs = landing(asset_registry=registry, price_bars=2 * bars, fx_payloads=2 * payloads)
+    prices, fx = ((record.run_id, record.source) for record in run_load(inputs, warehouse, TODAY))
+    expected = [
+        (*prices, "B", "no_data", 0),
+        (*prices, "B", "bad_date", 1),
+        (*prices, "*", "unknown_ticker", 2),
+        (*prices, "*", "no_ticker", 1),
+        (*fx, "*", "not_success", 1),
+        *((*fx, quote, "missing_rate", 1) for quote in "EGP NGN KES ETB AED SAR QAR".split()),
+    ]
+    assert_same_rows(warehouse.load_warnings.read().collect(), expected)
+    assert {"prices skipped: no_data 1", "fx skipped: missing_rate 7"} <= set(caplog.messages)
+
+
+def test_an_import_refuses_a_table_with_a_null_in_a_required_column(landing, warehouse):
+    bars = [stored_bar("A", TODAY, 1.0), *[stored_bar(None, TODAY, 1.0)] * 2]
+    inputs = landing(price_history=bars, exchange_rates=[stored_rate("", TODAY, 0.0)] * 2)
+    assert list(map(astuple, import_raw_tables(inputs, warehouse))) == [
+        ("price_history", "refused", 3, 2, ("ticker",)),
+        ("exchange_rates", "imported", 2, 0, ()),
+        ("ingestion_log", "imported", 0, 0, ()),
+    ]
+    assert warehouse.price_history.read().isEmpty() and warehouse.exchange_rates.read().count() == 2
 
 
 def test_an_import_fills_empty_tables_and_never_adds_to_others(landing, warehouse):
@@ -135,6 +176,11 @@ def test_the_daily_load_of_the_sample_tables(spark, sample_dir):
     assert all(row.started_at <= row.completed_at for row in rows)
 
 
+def test_the_warnings_of_the_sample_tables(spark, sample_dir):
+    warnings = queries.ingest_warnings(spark, sample_dir)
+    assert_matches_spec(warnings.drop("run_id"), "daily_load_warnings", sample_dir)
+
+
 def test_the_backfill_of_the_sample_tables(spark, sample_dir):
     inserted = queries.ingest_historical(spark, sample_dir)
     assert_matches_spec(inserted.drop("ingested_at"), "backfilled_bars", sample_dir)

@@ -1,21 +1,29 @@
 """Models, reports and checks on a made-up market that is small enough to work out by hand."""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.models.incremental import refresh_daily_performance
 from closebook.models.marts import daily_performance
-from closebook.models.publish import publish_models
+from closebook.models.publish import publish_daily_performance, publish_models
 from closebook.models.staging import staged_prices
 from closebook.quality.gate import check_models
-from closebook.reports import charts
+from closebook.reports import charts, queries
 from closebook.sources import schemas
 from closebook.sources.folder import InputFolder
 from closebook.sources.warehouse import Warehouse
-from tests.support import asset, assert_same_rows, frame, physical_plan, stored_bar, stored_rate
+from tests.support import (
+    assert_same_rows,
+    asset,
+    frame,
+    physical_plan,
+    settings,
+    stored_bar,
+    stored_rate,
+    writes_of,
+)
 
 AS_OF = date(2024, 2, 5)
 
@@ -182,19 +190,26 @@ def test_the_daily_mart_takes_one_shuffle_and_pushes_its_filter_down(spark, samp
     assert "GreaterThan(volume,0)" in plan
 
 
-def test_incremental_refreshes_end_where_a_full_build_does(spark, warehouse, awkward_dir):
-    prices = staged_prices(InputFolder(spark, awkward_dir).price_history)
-    for until in (datetime(2025, 5, 1), datetime(2025, 6, 10)):
-        known = prices.where(f"ingested_at IS NULL OR ingested_at < TIMESTAMP_NTZ '{until}'")
-        refresh_daily_performance(warehouse, known)
-    assert not refresh_daily_performance(warehouse, prices).isEmpty()
-    assert refresh_daily_performance(warehouse, prices).isEmpty()
-    stored = warehouse.mart_daily_performance.read()
-    assert_same_rows(stored.collect(), daily_performance(prices).collect())
-
-
-def test_a_mart_built_from_bars_without_load_times_is_not_built_again(spark, warehouse):
-    bars = [stored_bar("A", day("01-02"), 1, ingested_at=None), stored_bar("A", day("01-03"), 2)]
-    for known in (bars[:1], bars):
-        prices = staged_prices(frame(spark, schemas.PRICE_HISTORY, known))
-        assert refresh_daily_performance(warehouse, prices).count() == 1
+def test_the_daily_mart_is_published_with_twelve_columns_in_few_files(spark, warehouse, sample_dir):
+    prices = staged_prices(InputFolder(spark, sample_dir).price_history)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        published = publish_daily_performance(warehouse, prices)
+    assert spark.table("mart_daily_performance").columns == published.columns
+    months = [file.partition("/")[0] for file in warehouse.mart_daily_performance.files()]
+    assert len(published.columns) == 12 and len(months) == len(set(months)) > 12
+
+
+def test_the_indexed_chart_scans_the_price_table_once(spark, sample_dir):
+    writes, report = writes_of(lambda: queries.report_indexed_prices_year(spark, sample_dir))
+    assert [write.plan.count("volume:bigint") for write in writes] == [1]
+    assert not any("price_history" in file for file in report.inputFiles())
+
+
+def test_the_correlation_chart_measures_only_recent_bars(spark, sample_dir):
+    prices = staged_prices(InputFolder(spark, sample_dir).price_history)
+    recent = prices.where("price_date >= '2025-04-01'").count()
+    (kept,), report = writes_of(lambda: queries.report_benchmark_correlation(spark, sample_dir))
+    assert recent < kept.rows <= recent + prices.select("ticker").distinct().count()
+    _, shuffled = kept.plan.split("Exchange")
+    assert "WindowGroupLimit" in shuffled
+    assert not any("price_history" in file for file in report.inputFiles())

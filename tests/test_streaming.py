@@ -10,7 +10,7 @@ from closebook.streaming.alerts import start_load_alerts
 from closebook.streaming.inbox import Inbox
 from closebook.streaming.loads import start_dollar_prices, start_price_load, start_rate_load
 from closebook.streaming.performance import start_live_board, start_live_performance
-from tests.support import assert_matches_spec, assert_same_rows, run_spec
+from tests.support import assert_matches_spec, assert_same_rows, run_spec, writes_of
 
 
 class CrashingInbox(Inbox):
@@ -41,6 +41,7 @@ def deliver(tmp_path):
         resumed = start(Inbox(path))
         resumed.awaitTermination()
         assert [progress.batchId for progress in resumed.recentProgress] == [1]
+        return resumed
 
     return deliver_in_two_batches
 
@@ -82,5 +83,8 @@ def test_live_board(inputs, warehouse, deliver):
 
 
 def test_load_alerts(inputs, warehouse, deliver):
-    deliver(inputs.ingestion_log, "rand(1) < 0.5", partial(start_load_alerts, warehouse))
+    start = partial(start_load_alerts, warehouse)
+    writes, resumed = writes_of(lambda: deliver(inputs.ingestion_log, "rand(1) < 0.5", start))
+    assert not resumed.lastProgress.stateOperators
+    assert not any("Arrow" in write.plan or "Python" in write.plan for write in writes)
     assert_matches_spec(warehouse.load_alerts.read(), "stream_load_alerts", inputs.path)
