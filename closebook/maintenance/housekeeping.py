@@ -33,8 +33,8 @@ def repeated_keys(history: DataFrame) -> DataFrame:
 def repair_keys(table: Table, quarantine: Table) -> DataFrame:
     """Keep one whole row per ticker and date: a usable one if possible, then the first loaded.
 
-    The others reach the quarantine before they leave the table, so a stop loses nothing, though
-    the rerun may quarantine them again. Returns the repaired keys with their ``removed_rows``.
+    The others reach the quarantine before they leave the table, so a stop loses nothing, and a
+    rerun adds only those that it lacks. Returns the repaired keys with their ``removed_rows``.
     """
     history = table.prepare().read()
     repeated = materialize(repeated_keys(history))
@@ -45,7 +45,8 @@ def repair_keys(table: Table, quarantine: Table) -> DataFrame:
         )
     )
     kept = first_per_key(rivals, BAR_KEY, f"{_BEST_FIRST}, row_id")
-    quarantine.append(rivals.join(kept.select("row_id"), "row_id", "anti"))
+    removed = rivals.join(kept.select("row_id"), "row_id", "anti").select(quarantine.columns)
+    quarantine.append(removed.exceptAll(quarantine.prepare().read()))
     upsert(table, kept)
     if not repeated_keys(table.read()).isEmpty():
         raise RepeatedKeysRemain(table.path)

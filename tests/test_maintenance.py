@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,6 @@ from closebook.maintenance.housekeeping import compact, repair_keys
 from closebook.maintenance.revisions import apply_corrections
 from closebook.maintenance.splits import find_splits, rebase_splits
 from closebook.models.closes import daily_returns
-from closebook.plans.load import import_raw_tables
 from closebook.sources import schemas
 from closebook.sources.folder import InputFolder
 from tests.support import (
@@ -31,7 +31,8 @@ def inputs(spark, awkward_dir):
 
 @pytest.fixture
 def table(inputs, warehouse):
-    return import_raw_tables(inputs, warehouse, "price_history").price_history
+    warehouse.price_history.bulk_load(inputs.price_history)
+    return warehouse.price_history
 
 
 def test_corrections_can_be_applied_twice(inputs, table):
@@ -42,7 +43,10 @@ def test_corrections_can_be_applied_twice(inputs, table):
     assert_same_rows(table.read().collect(), once)
 
 
-def test_a_repair_loses_no_row(inputs, table, warehouse):
+def test_a_repair_neither_loses_nor_doubles_a_row_even_after_a_stop(inputs, table, warehouse):
+    stop = patch("closebook.maintenance.housekeeping.upsert", side_effect=KeyboardInterrupt)
+    with stop, pytest.raises(KeyboardInterrupt):
+        repair_keys(table, warehouse.repeated_bars)
     assert not repair_keys(table, warehouse.repeated_bars).isEmpty()
     assert repair_keys(table, warehouse.repeated_bars).isEmpty()
     kept_and_removed = table.read().union(warehouse.repeated_bars.read())
