@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.analytics import anomalies, benchmark, currency, markets, performance
+from closebook.analytics import anomalies, backtests, benchmark, currency, markets, performance
 from closebook.config import DEFAULT_AS_OF
 from closebook.models.assets import with_market
 from closebook.models.closes import daily_closes, daily_returns, first_loaded, positive_closes
@@ -127,6 +127,17 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.monthly_quantiles(_market_returns(spark, data_dir))
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's one-day 95% value at risk from its own past, and how often it was exceeded."""
+    return backtests.value_at_risk(daily_returns(_history(spark, data_dir)))
+
+
+def watchlist_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist as an equal-weight dollar portfolio, against holding the benchmark."""
+    registry = InputFolder(spark, data_dir).asset_registry
+    return backtests.equal_weight_portfolios(usd_prices_all_currencies(spark, data_dir), registry)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputFolder(spark, data_dir).price_history
 
