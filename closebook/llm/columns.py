@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 def workspace(rows: DataFrame, **working: str) -> DataFrame:
     """The named SQL expressions over ``rows``, whose own columns are set aside under numbers."""
-    aside = [F.col(_quoted(name)).alias(_aside(n)) for n, name in enumerate(rows.columns)]
-    return rows.select(*aside, *(F.expr(sql).alias(name) for name, sql in working.items()))
+    names = [*map(_aside, range(len(rows.columns))), *working]
+    return rows.selectExpr("*", *(f"{sql} AS _new" for sql in working.values())).toDF(*names)
 
 
 def deliver(work: DataFrame, rows: DataFrame, *names: str, **computed: str) -> DataFrame:
@@ -39,7 +39,3 @@ def group_key(value: str) -> str:
 
 def _aside(number: int) -> str:
     return f"_input{number}"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

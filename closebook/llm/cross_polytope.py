@@ -93,6 +93,7 @@ def mark_near_vectors(vectors: DataFrame, method: CrossPolytope = CrossPolytope(
     null, empty or zero, or hold a null or non-finite number, are linked with nothing, nor are two
     of different lengths. Every row is a vector and comes back, so repeated rows are linked with
     each other. A null id is kept only in a component with no other id.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     digest = "unhex(md5(string(embedding)))"
     work = workspace(vectors, id="vec_id", vector="embedding", digest=digest)

@@ -7,6 +7,7 @@ a moment is the demand so far, and inverting that places each document in time.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,7 @@ def plan_mix(
     reading) and ``taken`` (size times readings). Every row is a document, even a repeated one or
     one with a null id; rows that tie in the hash and in size may swap results. Null is a source
     like any other. Nothing is taken of a null or zero size, or of a source without a schedule.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     work = workspace(
         docs,
@@ -93,6 +95,21 @@ def training_order(plan: DataFrame) -> DataFrame:
     return sort_with_ties(deliver(readings, plan, "epoch", "position"), "position", "source")
 
 
+def with_reading_number(stored: DataFrame) -> DataFrame:
+    """Add ``reading``: each row's place, from 0, in a training order that was stored as Parquet.
+
+    Spark does not read files in order, so this is how later steps keep it. It is null for rows that
+    do not come straight from files.
+    """
+    try:
+        work = workspace(stored, file="_metadata.file_path", within="_metadata.row_index")
+    except AnalysisException:
+        return deliver(workspace(stored), stored, reading="bigint(NULL)")
+    files = work.groupBy("file").count()
+    starts = files.selectExpr("file", "sum(count) OVER (ORDER BY file) - count AS start")
+    return deliver(lookup(work, materialize(starts), ["file"]), stored, reading="start + within")
+
+
 def _size_before(group: str, order: str) -> str:
     return f"sum(size) OVER (PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - size"
 

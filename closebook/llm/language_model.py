@@ -44,7 +44,7 @@ def score_language(
 
     Every row is scored, and learned from if it meets the test, even a repeated one or one with a
     null id. A null test is not met, and a null text is empty. Without training rows all scores are
-    0. ``block_bytes`` bounds a task's memory and changes no result.
+    0, and an empty table stays empty. ``block_bytes`` bounds a task's memory and changes no result.
     """
     texts = docs.selectExpr(
         "doc_id", f"({learn_from}) <=> true AS is_training", "coalesce(text, '') AS text"

@@ -46,6 +46,7 @@ def scan_licenses(
     ``min_coverage`` and all of its key phrases. Every place of a name is a match.
 
     Each row is treated alone, whatever its id. A null or empty text has no matches and scores 0.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     postings, entries = _build_index(templates)
     indexed = ", ".join(map(literal, postings))

@@ -37,6 +37,7 @@ def drop_boilerplate(
     Every row is a page, even a repeated one, and every row comes back. Pages with a null site form
     one site. Blank lines always stay, a null text stays null with no lines, and a page of nothing
     but boilerplate becomes empty. Texts of any length are read whole.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     work = workspace(pages, site=group_key(site), text="string(text)")
     marked = lookup(work, _boilerplate_by_site(work, ratio, min_pages), ["site"], "left")

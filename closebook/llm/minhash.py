@@ -120,6 +120,7 @@ def mark_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     Words of the whole ``text`` lie between ASCII white space, with A-Z lowered. A null text, or one
     without words, is linked with nothing. Links follow from texts alone: every row comes back,
     repeated rows get the same result, and a null id is kept only in a component with no other id.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     return deliver(_marked(docs, method), docs, "n_shingles", "component_id", "kept")
 

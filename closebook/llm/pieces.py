@@ -167,6 +167,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
 
     Each row is treated alone, whatever its id. A null text has null ids and an empty one none;
     both count 0. Of two splits with the same score, the one with the longer last piece wins.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
 
     def encode_portion(texts: pa.Array) -> pa.Array:

@@ -82,6 +82,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     Nothing but the text counts, so repeated rows score alike and ids may be null. A null text, or
     one without words, scores 0.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     described = workspace(docs, text="string(text)").select("*", _features())
     score = f"if(features IS NULL, 0D, 1 / (1 + exp(-({model.logit('features')}))))"

@@ -65,6 +65,7 @@ def fingerprint(docs: DataFrame, text: str = "text", spots: Spots = Spots()) ->
 
     Each row is treated alone, whatever its id, so equal texts have equal fingerprints. That of a
     null or empty text is empty.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     work = workspace(docs, signatures=spots.signatures(text))
     digits = f"transform(signatures, hash -> lpad(hex(hash), {_HEX_DIGITS}, '0'))"

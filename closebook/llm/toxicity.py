@@ -145,6 +145,7 @@ def score_toxicity(
 
     Nothing but the text counts, so repeated rows score alike and ids may be null. A null text, or
     one without words, scores 0.
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     score = in_portions(model.scores, "text", "double", size=2**21)
     scored = workspace(docs, text="string(text)").select("*", score.alias("score"))

@@ -3,9 +3,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from closebook.llm.curriculum import plan_mix, repeating_schedules, training_order, with_size
+from closebook.llm.curriculum import (
+    plan_mix,
+    repeating_schedules,
+    training_order,
+    with_reading_number,
+    with_size,
+)
 from closebook.llm.queries import curriculum_mix
 from closebook.llm.specs import SOURCE_TARGETS
+from closebook.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, collected, document, documents, run_sql, words_of
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -40,6 +47,13 @@ def test_every_stretch_of_training_has_the_scheduled_mix(spark):
         assert read == pytest.approx({s: 1500 * area for s, area in demand.items()}, abs=1.6)
 
 
+def test_a_stored_order_is_numbered_across_its_files(spark):
+    rows = spark.range(0, 300, 3, numPartitions=12)
+    numbered = with_reading_number(materialize(rows)).collect()
+    assert sorted(numbered) == [(3 * place, place) for place in range(100)]
+    assert {row.reading for row in with_reading_number(rows).collect()} == {None}
+
+
 def test_odd_rows_without_any_broadcast(spark, tight_limits):
     rows = [*ODD_ROWS, *(document(n, "a b c", "books") for n in range(50))]
     docs = documents(spark, rows)

@@ -56,6 +56,7 @@ def test_a_run_ends_with_the_tokens_of_the_mix(spark, results, sample_dir):
     decoded = decode(corpus_pipeline.run(spark, sample_dir), Vocabulary.load())
     tables = (decoded, results["curriculum_mix"])
     assert_same_rows(*(table.select("doc_id", "text").collect() for table in tables))
+    assert sorted(row.reading for row in decoded.collect()) == list(range(decoded.count()))
 
 
 @pytest.mark.parametrize(
@@ -64,7 +65,7 @@ def test_a_run_ends_with_the_tokens_of_the_mix(spark, results, sample_dir):
         ("quality_classifier", 9),
         ("line_dedup", 13),
         ("minhash_dedup", 12),
-        ("curriculum_mix", 11),
+        ("curriculum_mix", 10),
         ("sentencepiece", 13),
     ],
 )
