@@ -8,7 +8,13 @@ others are dropped. An empty table gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.llm.corpus import CorpusFolder
-from closebook.llm.curriculum import plan_mix, repeating_schedules, training_order, with_size
+from closebook.llm.curriculum import (
+    plan_mix,
+    repeating_schedules,
+    training_order,
+    with_reading_number,
+    with_size,
+)
 from closebook.llm.line_dedup import drop_boilerplate
 from closebook.llm.minhash import drop_near_copies
 from closebook.llm.pieces import Vocabulary, encode
@@ -43,9 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, checked by decoding them. A null text has null ids."""
-    encoded = encode(docs, Vocabulary.load(), verify=True)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
+    """Each row's place in training and its token ids, checked by decoding; null for a null text."""
+    encoded = encode(with_reading_number(docs), Vocabulary.load(), verify=True)
+    return encoded.select("doc_id", "source", "reading", "n_tokens", "token_ids", "round_trip")
 
 
 STAGES = [
