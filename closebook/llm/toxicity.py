@@ -170,11 +170,13 @@ def train(texts: pa.Array, is_toxic: np.ndarray, share: float, seed: int = 0) ->
     initial = weights["embedding"].copy()
     model = ToxicityModel(list(vocabularies), weights)
     rows, clean = model.rows(windows), np.flatnonzero(~labels)
-    optimizer = Adam(weights)
+    optimizer, telling = Adam(weights), evidence[rows].sum(axis=0)[windows.words].sum(axis=1)
     for number in range(_ROUNDS):
-        suspicion = model.logits(windows) if number else evidence[rows].sum(0)[windows.words].sum(1)
-        best = windows.best(suspicion)
-        pools = (best[labels[best]], best[~labels[best]], clean)
+        best = windows.best(model.logits(windows) if number else telling)
+        toxic = best[labels[best]]
+        # A toxic label that nothing explains would only teach the network to blame common words.
+        explained = toxic[telling[toxic] > 0]
+        pools = (explained if len(explained) else toxic, best[~labels[best]], clean)
         for step in range(_STEPS):
             batch = np.concatenate([random.choice(pool, _BATCH) for pool in pools])
             gradients = _gradients(model, rows, windows.words[batch].T, labels[batch])
