@@ -68,6 +68,7 @@ def _history(rng):
                     ingested_at=[None, night_of(days_ago(1)), datetime(2025, 6, 1)],
                 )
                 rows.append(row)
+    rows += [stored_bar("TWIN", days_ago(age), 256.0 + age % 3) for age in range(101, 125)]
     hot = [stored_bar("SPY", days[50], rng.choice([120.0, 120.0, 121.5])) for _ in rows[::2]]
     return rows + hot
 
