@@ -28,7 +28,7 @@ from closebook.operators.joins import join_large, lookup, shuffle_join
 from closebook.sources.scratch import materialize, materialize_outcome
 
 # Given some items, says which of the numbered others match the numbered one.
-Matcher = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
+Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _SHINGLES_AT_ONCE = 256
 _ROW_BYTES = 256
@@ -101,8 +101,8 @@ class MinHash:
         return among
 
     def text_matcher(self) -> Matcher:
-        def among(texts: Sequence[str]):
-            sets = list(self.shingle_sets(pa.array(texts, pa.large_string())))
+        def among(texts: Sequence[bytes]):
+            sets = list(self.shingle_sets(pa.array(texts, pa.large_binary())))
             sizes, bits = np.array([len(shingles) for shingles in sets]), _shared_bits(sets)
 
             def matches(one: int, others: np.ndarray) -> np.ndarray:
@@ -155,7 +155,7 @@ def _search(work: DataFrame, method: MinHash) -> DataFrame:
     wanted = materialize(nodes.select("node", "digest").join(neighbours, "node"))
     texts = (
         join_large(work.select("digest", "text"), wanted, ["digest"])
-        .selectExpr("group", "node", "text AS item")
+        .selectExpr("group", "node", "binary(text) AS item")
         .dropDuplicates(["group", "node"])
     )
     links = _forest(texts, method.text_matcher(), method.tile_bytes)

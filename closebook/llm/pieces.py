@@ -115,8 +115,8 @@ class Vocabulary:
         """Write the id of each piece of the best split at the place where it begins."""
         base, check, value = self.trie.base.data, self.trie.check.data, self.trie.value.data
         scores = self.scores.data
-        best = [0.0] + [-np.inf] * len(stretch)
-        last_piece, last_start = [0] * len(best), [0] * len(best)
+        best = np.append(0, np.full(len(stretch), -np.inf)).data
+        last_piece, last_start = (row.data for row in np.zeros((2, len(best)), np.int32))
         for start in range(len(stretch)):
             node = ROOT
             for end in range(start + 1, len(best)):

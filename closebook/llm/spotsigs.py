@@ -24,6 +24,7 @@ COMMON_WORDS = """
 """.split()
 
 _HEX_DIGITS = 12
+_LIST_ENTRIES = 256
 
 
 @dataclass(frozen=True)
@@ -115,11 +116,12 @@ def match_fingerprints(
     classed = materialize(classed)
     sets = materialize(classed.drop("doc_id").dropDuplicates(["class_id"]))
     index = materialize(_rarest_signatures(sets, threshold))
-    probes = index.selectExpr(
-        "signature", "explode(sequence(part - 1, part + 1)) AS part", "class_id AS other_class_id"
+    entries = index.selectExpr("*", "pmod(xxhash64(class_id), salts) AS salt")
+    probes = index.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").selectExpr(
+        "signature", "salt", "explode(sequence(part - 1, part + 1)) AS part", "class_id AS other"
     )
-    met = index.join(probes, ["signature", "part"]).where("class_id < other_class_id")
-    pairs = materialize(met.select("class_id", "other_class_id").distinct())
+    met = entries.join(probes, ["signature", "part", "salt"]).where("class_id < other")
+    pairs = materialize(met.selectExpr("class_id", "other AS other_class_id").distinct())
     pairs = join_large(pairs, sets, ["class_id"])
     pairs = join_large(pairs, sets.toDF("other_class_id", "others"), ["other_class_id"])
     alike = pairs.selectExpr(
@@ -132,6 +134,7 @@ def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     """The inverted index by length partition, pruned to what a match must share one of.
 
     Those are a set's rarest signatures, so a passage that many texts quote is left out of it.
+    A list that is still long has several ``salts``, which spread it over as many tasks.
     """
     postings = sets.selectExpr(
         "class_id",
@@ -145,7 +148,7 @@ def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
         join_large(postings, shared, ["signature"], "left")
         .selectExpr("*", f"{rarity} AS rarity")
         .where("rarity <= needed AND count IS NOT NULL")
-        .select("signature", "part", "class_id")
+        .selectExpr("signature", "part", "class_id", f"ceil(count / {_LIST_ENTRIES}) AS salts")
     )
 
 

@@ -32,7 +32,7 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7), (3, 5)
 _EMBEDDING, _UNITS = 6, 8
 _COMMON, _TELLING, _SUSPECTS, _SIGNIFICANCE = 256, 4096, 3, 16.0
-_ROUNDS, _STEPS, _BATCH, _RATE, _DECAY = 2, 120, 32, 0.02, 0.01
+_PASSES, _STEPS, _BATCH, _RATE, _DECAY = 2, 120, 32, 0.02, 0.01
 _WINDOWS_AT_ONCE = 512
 
 
@@ -171,7 +171,7 @@ def train(texts: pa.Array, is_toxic: np.ndarray, share: float, seed: int = 0) ->
     model = ToxicityModel(list(vocabularies), weights)
     rows, clean = model.rows(windows), np.flatnonzero(~labels)
     optimizer, telling = Adam(weights), evidence[rows].sum(axis=0)[windows.words].sum(axis=1)
-    for number in range(_ROUNDS):
+    for number in range(_PASSES):
         best = windows.best(model.logits(windows) if number else telling)
         toxic = best[labels[best]]
         # A toxic label that nothing explains would only teach the network to blame common words.

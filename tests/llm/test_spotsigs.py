@@ -65,6 +65,7 @@ def test_matching_equals_brute_force(spark):
     passage = prose(50, 0)
     bases = [f"{passage} {prose(30 + 25 * n, n + 1)}" for n in range(8)]
     texts = [edited(base, changes, changes) for base in bases for changes in (0, 0, 1, 3, 6, 12)]
+    texts += [f"{prose(60, 99)} of {prose(4, 100 + n)} x{n}" for n in range(300)]
     rows = [*(document(n, text) for n, text in enumerate(texts)), *ODD_ROWS]
     prints = fingerprint(documents(spark, rows))
     classed = [(row, hashlib.md5(row.fingerprint.encode()).hexdigest()) for row in prints.collect()]
