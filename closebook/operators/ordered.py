@@ -2,20 +2,17 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.config import shuffle_partitions
 from closebook.operators.groups import Crowds, top_per_key
 from closebook.operators.joins import lookup
 from closebook.sources.scratch import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
-_SLICES_PER_PARTITION = 4
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -26,7 +23,7 @@ class OrderedGroups:
     rows that follow it, so the result is the same.
 
     ``order`` columns sort ascending with nulls last, and rows that tie on all of them must be
-    interchangeable. A group with a null in its ``key`` is never sliced.
+    interchangeable.
     """
 
     key: Sequence[str]
@@ -39,14 +36,15 @@ class OrderedGroups:
 
         If ``running_sum`` names one of them, it is replaced by its running sum within the group.
         """
-        crowds = Crowds.count(rows.dropna(subset=list(self.key)), self.key)
+        crowds = Crowds.count(rows, self.key)
         if not crowds.sizes:
             return self._whole(rows, step, running_sum)
+        ordinary = self._whole(rows.where(f"{crowds.parts} = 1"), step, running_sum)
+        # As a struct, a key with a null in it still joins with itself.
+        crowded = rows.where(f"{crowds.parts} > 1").withColumn("_key", F.struct(*self.key))
         slices = math.ceil(sum(crowds.sizes.values()) / crowds.limit)
-        slices = min(slices, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        is_crowded = " AND ".join([f"{crowds.parts} > 1", *(f"{k} IS NOT NULL" for k in self.key)])
-        ordinary = self._whole(rows.where(f"NOT ({is_crowded})"), step, running_sum)
-        return ordinary.unionByName(self._sliced(rows.where(is_crowded), slices, step, running_sum))
+        sliced = replace(self, key=["_key"])._sliced(crowded, slices, step, running_sum)
+        return ordinary.unionByName(sliced.drop("_key"))
 
     @property
     def window(self) -> WindowSpec:

@@ -35,8 +35,8 @@ def tasks_holding(rows, condition):
     return len({row.task for row in placed.collect()})
 
 
-@pytest.mark.parametrize("slice_rows", [5, 50])
-def test_sliced_windows_equal_whole_ones(spark, slice_rows):
+@pytest.mark.parametrize(("slice_rows", "hot_key"), [(5, "0"), (50, "0"), (50, "NULL")])
+def test_sliced_windows_equal_whole_ones(spark, slice_rows, hot_key):
     def step(rows, window):
         return rows.withColumns(
             {
@@ -46,13 +46,14 @@ def test_sliced_windows_equal_whole_ones(spark, slice_rows):
             }
         )
 
-    rows, window = skewed(spark), Window.partitionBy("k").orderBy(F.asc_nulls_last("v"))
+    rows = skewed(spark).selectExpr(f"if(k = 0, {hot_key}, k) AS k", "v")
+    window = Window.partitionBy("k").orderBy(F.asc_nulls_last("v"))
     running = F.sum("total").over(window.rowsBetween(Window.unboundedPreceding, 0))
     expected = step(rows, window).withColumn("total", running).collect()
     with settings(spark, {MAX_GROUP_ROWS: slice_rows, "spark.sql.shuffle.partitions": 30}):
         result = OrderedGroups(["k"], ["v"], before=9, after=2).apply(rows, step, "total")
         assert_same_rows(result.collect(), expected)
-        assert tasks_holding(result, "k = 0") >= 250 / slice_rows
+        assert tasks_holding(result, f"k <=> {hot_key}") >= 250 / slice_rows
 
 
 def test_a_series_is_reduced_before_it_is_brought_together(spark):
