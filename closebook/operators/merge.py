@@ -85,12 +85,15 @@ def merge_changes(table: RevisedTable, stored: DataFrame, wanted: DataFrame) ->
     ones revised, so no stored file is rewritten. Returns the rows that were written.
     """
     wanted = materialize(wanted.select(table.columns))
-    both = wanted.selectExpr("*", "1 AS _sign").unionByName(stored.selectExpr("*", "-1 AS _sign"))
-    rows = both.groupBy(table.columns).agg(
-        *exprs("sum(_sign) != 0 AS differs", "min(_sign) < 0 AS is_stored")
-    )
-    keys = rows.groupBy(*table.key).agg(
-        *exprs("bool_or(differs) AS differs", "bool_or(is_stored) AS is_stored")
+    # Hashes of equal rows cancel out, so only keys are shuffled to find those that differ.
+    values = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
+    digest = f"cast(xxhash64({values}) AS decimal(19))"
+    gained = wanted.selectExpr(*table.key, f"{digest} AS digest", "false AS is_stored")
+    lost = stored.selectExpr(*table.key, f"-{digest} AS digest", "true AS is_stored")
+    keys = (
+        gained.union(lost)
+        .groupBy(*table.key)
+        .agg(*exprs("sum(digest) != 0 AS differs", "bool_or(is_stored) AS is_stored"))
     )
     keys, counts = materialize_measured(
         keys.where("differs"), "count_if(is_stored) AS altered", "count_if(NOT is_stored) AS new"

@@ -29,7 +29,7 @@ class RevisedTable(Table):
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         original = super().read(months)
-        if not self.has_revisions():
+        if not self.revisions.exists():
             return original
         revisions = self.revisions.read()
         if months is not None and self.dated_by:
