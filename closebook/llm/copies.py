@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.sql import exprs
 from closebook.operators.components import connected_components
-from closebook.operators.joins import join_large
+from closebook.operators.joins import shuffle_join
 from closebook.sources.scratch import materialize
 
 
@@ -22,9 +22,9 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``root`` node of each node's component, and its least ``id`` as ``component_id``."""
     leaves = connected_components(links)
     members = leaves.union(leaves.select("root", "root").distinct())
-    members = materialize(join_large(nodes.select("node", "id"), members, ["node"]))
-    least = materialize(members.groupBy("root").agg(*exprs("min(id) AS least")))
-    named = materialize(join_large(members.drop("id"), least, ["root"]))
-    return join_large(nodes, named, ["node"], "left").selectExpr(
+    members = materialize(nodes.select("node", "id").join(members, "node"))
+    least = members.groupBy("root").agg(*exprs("min(id) AS least"))
+    named = shuffle_join(members.drop("id"), least, ["root"], "inner")
+    return nodes.join(named, "node", "left").selectExpr(
         *nodes.columns, "coalesce(root, node) AS root", "coalesce(least, id) AS component_id"
     )

@@ -24,7 +24,7 @@ from closebook.llm.tiles import Tile, compare_in_tiles
 from closebook.llm.words import Words
 from closebook.operators.components import connected_components
 from closebook.operators.groups import first_per_key
-from closebook.operators.joins import join_large, lookup, shuffle_join
+from closebook.operators.joins import lookup, shuffle_join
 from closebook.sources.scratch import materialize, materialize_outcome
 
 # Given some items, says which of the numbered others match the numbered one.
@@ -32,6 +32,7 @@ Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _SHINGLES_AT_ONCE = 256
 _ROW_BYTES = 256
+_MEMBER = ("group", "node", "centrality")
 
 
 @dataclass(frozen=True)
@@ -122,24 +123,30 @@ def mark_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     repeated rows get the same result, and a null id is kept only in a component with no other id.
     An empty table stays empty, and a column named like an added one is replaced.
     """
-    return deliver(_marked(docs, method), docs, "n_shingles", "component_id", "kept")
+    work = _workspace(docs)
+    found = materialize_outcome(docs.sparkSession, lambda: _search(work, method))
+    marked = (
+        shuffle_join(work, found.drop("id"), ["digest"], "left")
+        .fillna({"n_shingles": 0})
+        .withColumn("component_id", F.coalesce("component_id", "id"))
+    )
+    return deliver(marked, docs, "n_shingles", "component_id", kept="id <=> component_id")
 
 
 def drop_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that ``mark_near_copies`` keeps, and just one of a component even if ids repeat."""
-    kept = _marked(docs, method).where("kept").drop("text")
-    return deliver(first_per_key(kept, ["root", "component_id"], "digest"), docs)
+    work = _workspace(docs)
+    found = materialize_outcome(docs.sparkSession, lambda: _search(work, method))
+    beaten = found.join(first_per_key(found, ["root"], "id NULLS LAST, digest"), "digest", "anti")
+    # One shuffle of the texts serves both steps.
+    originals = first_per_key(work.drop("text"), ["digest"], "id NULLS LAST")
+    return deliver(originals.join(beaten, "digest", "anti"), docs)
 
 
-def _marked(docs: DataFrame, method: MinHash) -> DataFrame:
-    work = workspace(docs, id="doc_id", text="string(text)", digest="unhex(md5(text))")
-    found = materialize_outcome(docs.sparkSession, lambda: _search(work, method))
-    return (
-        join_large(work, found, ["digest"], "left")
-        .fillna({"n_shingles": 0})
-        .withColumn("component_id", F.coalesce("component_id", "id"))
-        .withColumn("kept", F.expr("id <=> component_id"))
-    )
+def _workspace(docs: DataFrame) -> DataFrame:
+    """Equal texts share a ``digest``, unless they have no words: those are nobody's copies."""
+    digest = r"if(text RLIKE '\\S', unhex(md5(text)), binary(string(doc_id)))"
+    return workspace(docs, id="doc_id", text="string(text)", digest=digest)
 
 
 def _search(work: DataFrame, method: MinHash) -> DataFrame:
@@ -147,24 +154,24 @@ def _search(work: DataFrame, method: MinHash) -> DataFrame:
     returns = "struct<n_shingles: bigint, signature: binary>"
     sketches = work.select("id", "digest", in_portions(method.sketch, "text", returns).alias("s"))
     nodes = collapse_copies(sketches.select("id", "digest", "s.*").where("n_shingles > 0"))
+    buckets = materialize(_shared_buckets(nodes, method))
+    # The original of many edited copies shares more buckets with them than they do with each other.
+    candidates = nodes.join(buckets.groupBy("node").agg(*exprs("sum(size) AS centrality")), "node")
 
-    signatures = nodes.selectExpr("node", "signature AS item")
-    bucketed = _shared_buckets(nodes, method).join(signatures, "node")
-    leaves = connected_components(_forest(bucketed, method.signature_matcher(), method.tile_bytes))
+    signed = buckets.join(candidates, "node").selectExpr(*_MEMBER, "signature AS item")
+    leaves = connected_components(_forest(signed, method.signature_matcher(), method.tile_bytes))
     neighbours = leaves.union(leaves.select("root", "root").distinct()).toDF("node", "group")
-    wanted = materialize(nodes.select("node", "digest").join(neighbours, "node"))
-    texts = (
-        join_large(work.select("digest", "text"), wanted, ["digest"])
-        .selectExpr("group", "node", "binary(text) AS item")
-        .dropDuplicates(["group", "node"])
-    )
+
+    wanted = neighbours.join(candidates, "node")
+    texts = work.select("digest", "text").dropDuplicates(["digest"]).join(wanted, "digest")
+    texts = texts.selectExpr(*_MEMBER, "binary(text) AS item")
     links = _forest(texts, method.text_matcher(), method.tile_bytes)
     found = with_components(nodes.drop("signature"), links)
-    return found.select("digest", "n_shingles", "root", "component_id")
+    return found.select("digest", "id", "n_shingles", "root", "component_id")
 
 
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """The ``(group, node)`` of buckets with several members; of equal buckets, only one."""
+    """The ``(group, node, size)`` of buckets with several members; of equal buckets, only one."""
     width = 2 * method.band_size
     bands = nodes.selectExpr("*", f"explode(sequence(0, {method.bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(signature, 1 + band * {width}, {width})) AS group"
@@ -177,18 +184,20 @@ def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
         .groupBy("size", "least", "roster")
         .agg(*exprs("min(group) AS group"))
     )
-    return join_large(bands, materialize(shared.select("group")), ["group"])
+    return shuffle_join(bands, shared.select("group", "size"), ["group"], "inner")
 
 
 def _forest(members: DataFrame, matcher: Matcher, tile_bytes: int) -> DataFrame:
     """Links that connect the nodes of each ``group`` as all matches between their items would.
 
-    In a group too large for one tile, every member is first tried against one of them. Those that
-    match are connected already and need not meet each other, so a mass of near copies costs time in
-    proportion to its size. The rest still meet everyone.
+    In a group too large for one tile, every member is first tried against the most central. Those
+    that match are connected already and need not meet each other, so a mass of near copies costs
+    time in proportion to its size. The rest still meet everyone.
     """
     members = materialize(members.selectExpr("*", f"octet_length(item) + {_ROW_BYTES} AS weight"))
-    totals = members.groupBy("group").agg(*exprs("min(node) AS node", "sum(weight) AS total"))
+    totals = members.groupBy("group").agg(
+        *exprs("max_by(node, centrality) AS node", "sum(weight) AS total")
+    )
     crowded = materialize(totals.where(f"total > {tile_bytes}").drop("total"))
     pivots = lookup(members, crowded, ["group", "node"])
     pivots = materialize(pivots.selectExpr("group", "node AS pivot", "item AS pivot_item"))
@@ -206,7 +215,7 @@ def _forest(members: DataFrame, matcher: Matcher, tile_bytes: int) -> DataFrame:
     crowds = lookup(members, crowded.select("group"), ["group"])
     tried = shuffle_join(crowds, pivots, ["group"], "inner")
     settled = materialize(tried.where(match("item", "pivot_item")).select("group", "node", "pivot"))
-    marked = join_large(members, settled, ["group", "node"], "left")
+    marked = members.join(settled, ["group", "node"], "left")
     marked = marked.selectExpr(*members.columns, "pivot IS NULL AS is_active")
     tiled = compare_in_tiles(marked, ["group"], tile_bytes, stars, ["node", "root"])
     return tiled.union(settled.select("node", "pivot"))
