@@ -20,7 +20,7 @@ from closebook.llm.arrays import in_portions
 from closebook.llm.columns import deliver, workspace
 from closebook.llm.copies import collapse_copies, with_components
 from closebook.llm.tiles import Tile, compare_in_tiles
-from closebook.operators.joins import join_large
+from closebook.operators.joins import shuffle_join
 from closebook.sources.scratch import materialize, materialize_outcome
 
 # A digit looks at this many rotated axes, so its odds are the same for vectors of any length.
@@ -41,7 +41,7 @@ class CrossPolytope:
     """
 
     threshold: float = 0.95
-    digits: int = 3
+    digits: int = 4
     probes: int = 4
     miss: float = 1e-4
     tile_rows: int = 1024
@@ -99,7 +99,7 @@ def mark_near_vectors(vectors: DataFrame, method: CrossPolytope = CrossPolytope(
     work = workspace(vectors, id="vec_id", vector="embedding", digest=digest)
     linked = materialize_outcome(vectors.sparkSession, lambda: _search(work, method))
     marked = (
-        join_large(work, linked, ["digest"], "left")
+        shuffle_join(work, linked, ["digest"], "left")
         .fillna({"n_links": 0})
         .withColumn("component_id", F.coalesce("component_id", "id"))
     )
@@ -119,7 +119,7 @@ def _search(work: DataFrame, method: CrossPolytope) -> DataFrame:
     )
     key = ["length", "bucket"]
     met = visits.groupBy(*key).agg(*exprs("bool_or(lives) AND count(*) > 1 AS met")).where("met")
-    members = materialize(join_large(visits, materialize(met.select(*key)), key))
+    members = materialize(shuffle_join(visits, met.select(*key), key, "inner"))
     members = members.selectExpr(*key, "node", "lives AS is_active", "1 AS weight")
     members = members.join(nodes.select("node", "copies", "vector", "codes"), "node")
     step = partial(_verify, method.threshold, tables)
