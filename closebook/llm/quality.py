@@ -21,7 +21,7 @@ from closebook.llm.arrays import combine, distinct, in_portions, unpack_bytes
 from closebook.llm.columns import deliver, let, workspace
 from closebook.llm.training import Adam, bounded_sample, labels_of, sigmoid
 from closebook.llm.words import Words
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, scratch_scope
 
 SAMPLE_ROWS = 20_000
 THRESHOLD = 0.3
@@ -53,6 +53,7 @@ class QualityModel:
         return " + ".join((f"{self.bias!r}D", *terms))
 
 
+@scratch_scope()
 def fit_quality(
     docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS
 ) -> QualityModel:

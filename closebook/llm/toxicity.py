@@ -21,7 +21,7 @@ from closebook.llm.gru import Weights, forward, initial_weights
 from closebook.llm.training import Adam, bounded_sample, labels_of, sigmoid
 from closebook.llm.words import WHITE_SPACE, Words
 from closebook.operators.union import union_all
-from closebook.sources.scratch import materialize_measured
+from closebook.sources.scratch import materialize_measured, scratch_scope
 
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 5_000_000
@@ -109,6 +109,7 @@ class ToxicityModel:
         return np.concatenate((table.take(rows[0], axis=0), characters), axis=-1)
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
