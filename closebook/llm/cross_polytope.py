@@ -36,7 +36,7 @@ class CrossPolytope:
 
     There are enough tables that a pair at the threshold is lost with a chance of about ``miss``,
     and a closer one with much less. Each of the ``digits`` makes buckets 128 times emptier at the
-    price of more tables: take one more for each hundredfold beyond a million vectors. A vector
+    price of more tables: take one more for each hundredfold beyond 100 million vectors. A vector
     tries ``probes`` buckets in each table. ``tile_rows`` bounds memory and changes no result.
     """
 
