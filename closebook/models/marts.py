@@ -16,6 +16,7 @@ from closebook.config import (
 from closebook.functions.numbers import round_half_up, rounded_return, ticks
 from closebook.functions.sql import literal
 from closebook.models.assets import with_currency
+from closebook.models.closes import CLOSE_COLUMNS
 from closebook.models.fx import rate_timeline
 from closebook.operators.groups import first_per_key, top_per_key
 from closebook.operators.ordered import OrderedGroups
@@ -55,8 +56,10 @@ def daily_performance(staged: DataFrame, min_returns: int = 2) -> DataFrame:
 def returns_from(staged: DataFrame, first_day: date) -> DataFrame:
     """The daily mart's returns from ``first_day`` on. Of older bars, one per ticker is shuffled."""
     is_recent = f"price_date >= {literal(first_day)}"
-    last_before = first_per_key(staged.where(f"NOT {is_recent}"), ["ticker"], NEWEST_BAR_FIRST)
-    bars = materialize(staged.where(is_recent).unionByName(last_before))
+    older = staged.where(f"NOT {is_recent}").select(CLOSE_COLUMNS)
+    newest_first = "price_date DESC, ingested_at DESC NULLS FIRST, close_price DESC"
+    last_before = first_per_key(older, ["ticker"], newest_first)
+    bars = materialize(staged.where(is_recent).unionByName(last_before, allowMissingColumns=True))
     recent = daily_performance(bars).where(is_recent)
     return recent.select("ticker", "ticker_name", "price_date", "daily_return_pct")
 
