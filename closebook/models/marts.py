@@ -14,7 +14,7 @@ from closebook.config import (
     VOLATILITY_ROWS,
 )
 from closebook.functions.numbers import round_half_up, rounded_return, ticks
-from closebook.functions.sql import literal
+from closebook.functions.sql import exprs, literal
 from closebook.models.assets import with_currency
 from closebook.models.closes import CLOSE_COLUMNS
 from closebook.models.fx import rate_timeline
@@ -41,6 +41,9 @@ PERFORMANCE_COLUMNS = [name for name in schemas.DAILY_PERFORMANCE.names if name
 
 # The oldest return in a volatility frame needs the close before it, hence a full frame of history.
 _TICKER_BARS = OrderedGroups(["ticker"], BAR_ORDER, before=VOLATILITY_ROWS, after=1)
+_DAILY_RETURN = (
+    f"{rounded_return('close_price', 'prev_close_price', PRICE_PLACES)} AS daily_return_pct"
+)
 
 
 def daily_performance(staged: DataFrame, min_returns: int = 2) -> DataFrame:
@@ -50,7 +53,9 @@ def daily_performance(staged: DataFrame, min_returns: int = 2) -> DataFrame:
     until its frame holds ``min_returns`` of them. ``is_last_of_day`` marks the bar that stands for
     its date where a key is repeated.
     """
-    return _mart_rows(_TICKER_BARS.apply(staged, _trailing_sums), min_returns)
+    measured = _with_rolling_measures(_TICKER_BARS.apply(staged, _trailing_sums), min_returns)
+    is_last_of_day = "NOT next_date <=> price_date AS is_last_of_day"
+    return measured.selectExpr(*PERFORMANCE_COLUMNS, is_last_of_day)
 
 
 def returns_from(staged: DataFrame, first_day: date) -> DataFrame:
@@ -60,8 +65,12 @@ def returns_from(staged: DataFrame, first_day: date) -> DataFrame:
     newest_first = "price_date DESC, ingested_at DESC NULLS FIRST, close_price DESC"
     last_before = first_per_key(older, ["ticker"], newest_first)
     bars = materialize(staged.where(is_recent).unionByName(last_before, allowMissingColumns=True))
-    recent = daily_performance(bars).where(is_recent)
-    return recent.select("ticker", "ticker_name", "price_date", "daily_return_pct")
+    lagged = _TICKER_BARS.apply(bars, _with_previous_close).where(is_recent)
+    return lagged.selectExpr("ticker", "ticker_name", "price_date", _DAILY_RETURN)
+
+
+def _with_previous_close(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    return bars.withColumn("prev_close_price", F.lag("close_price").over(window))
 
 
 def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -83,16 +92,15 @@ def _trailing_sums(bars: DataFrame, window: WindowSpec) -> DataFrame:
         "return_sum": F.sum("return_ticks").over(volatility_frame),
         "square_sum": F.expr("sum(return_ticks * return_ticks)").over(volatility_frame),
     }
-    daily_return = rounded_return("close_price", "prev_close_price", PRICE_PLACES)
-    return (
-        bars.withColumns(of_closes)
-        .selectExpr("*", f"{daily_return} AS daily_return_pct")
-        .selectExpr("*", f"{ticks('daily_return_pct')} AS return_ticks")
-        .withColumns(of_returns)
-    )
+    return _with_return(bars.withColumns(of_closes)).withColumns(of_returns)
+
 
+def _with_return(bars: DataFrame) -> DataFrame:
+    returns = bars.selectExpr("*", _DAILY_RETURN)
+    return returns.selectExpr("*", f"{ticks('daily_return_pct')} AS return_ticks")
 
-def _mart_rows(summed: DataFrame, min_returns: int = 2) -> DataFrame:
+
+def _with_rolling_measures(summed: DataFrame, min_returns: int = 2) -> DataFrame:
     scale = f"1e{PRICE_PLACES}"
     mean = f"close_sum / (closes * {scale})"
     spread = "greatest(returns * square_sum - return_sum * return_sum, 0D)"
@@ -102,8 +110,7 @@ def _mart_rows(summed: DataFrame, min_returns: int = 2) -> DataFrame:
         f"{round_half_up(mean, PRICE_PLACES)} AS rolling_7d_avg_price",
         f"if(returns >= {min_returns}, {round_half_up(volatility, PRICE_PLACES)}, NULL)"
         " AS rolling_30d_volatility",
-        "NOT next_date <=> price_date AS is_last_of_day",
-    ).select(schemas.DAILY_PERFORMANCE.names)
+    )
 
 
 def latest_snapshot(performance: DataFrame) -> DataFrame:
@@ -111,7 +118,10 @@ def latest_snapshot(performance: DataFrame) -> DataFrame:
 
     Short and stale histories stay; a return without an old enough close is null.
     """
-    latest = latest_with_anchors(performance.where("is_last_of_day"), RETURN_HORIZON_DAYS)
+    return _snapshot(latest_with_anchors(performance.where("is_last_of_day"), RETURN_HORIZON_DAYS))
+
+
+def _snapshot(latest: DataFrame) -> DataFrame:
     return latest.selectExpr(
         "ticker",
         "ticker_name",
@@ -130,21 +140,46 @@ def latest_snapshot(performance: DataFrame) -> DataFrame:
 def snapshot_from_staging(staged: DataFrame) -> DataFrame:
     """``latest_snapshot`` without building the daily mart.
 
-    A ticker's last 31 dates hold both its 30-day anchor and the closes behind its volatility. Only
-    those are measured. What each map task keeps of a ticker is thinned on its own first, so that
-    a date with very many repeats never meets in one task.
+    A ticker's last 31 dates hold both its 30-day anchor and the closes behind its volatility, so
+    no map task sends more. What each keeps of a ticker is thinned on its own first, so that a date
+    with very many repeats never meets in one task.
     """
     depth = max(VOLATILITY_ROWS, *RETURN_HORIZON_DAYS) + 1
-    recent = _last_dates(staged.selectExpr("*", "spark_partition_id() AS task"), depth, "task")
-    recent = top_per_key(recent, [*DAY_KEY, "task"], NEWEST_BAR_FIRST, depth)
-    recent = _last_dates(recent, depth)
-    return latest_snapshot(_mart_rows(_trailing_sums(recent, _TICKER_BARS.window)))
-
-
-def _last_dates(bars: DataFrame, count: int, *within: str) -> DataFrame:
-    series = f"PARTITION BY {', '.join(('ticker', *within))} ORDER BY price_date DESC"
-    aged = bars.selectExpr("*", f"dense_rank() OVER ({series}) AS age")
-    return aged.where(f"age <= {count}").drop("age")
+    aged = staged.selectExpr("*", "spark_partition_id() AS task").selectExpr(
+        "*", "dense_rank() OVER (PARTITION BY ticker, task ORDER BY price_date DESC) AS age"
+    )
+    recent = top_per_key(aged.where(f"age <= {depth}"), [*DAY_KEY, "task"], NEWEST_BAR_FIRST, depth)
+    return _snapshot(_with_rolling_measures(_latest_sums(recent)))
+
+
+def _latest_sums(bars: DataFrame) -> DataFrame:
+    """The trailing sums and the anchors of each ticker's last bar, and of no other."""
+    newest_first = f"PARTITION BY ticker ORDER BY {NEWEST_BAR_FIRST}"
+    placed = bars.selectExpr(
+        *DAY_KEY,
+        "close_price",
+        f"row_number() OVER ({newest_first}) AS place",
+        f"lead(close_price) OVER ({newest_first}) AS prev_close_price",
+        f"first(ticker_name) OVER ({newest_first} ROWS UNBOUNDED PRECEDING) AS latest_name",
+        f"first(price_date) OVER ({newest_first} ROWS UNBOUNDED PRECEDING) AS latest_date",
+    )
+    in_mean, in_volatility = (f"FILTER (WHERE place <= {n})" for n in (MEAN_ROWS, VOLATILITY_ROWS))
+    sums = exprs(
+        "min_by(close_price, place) AS close_price",
+        "min_by(daily_return_pct, place) AS daily_return_pct",
+        f"count(close_price) {in_mean} AS closes",
+        f"sum({ticks('close_price')}) {in_mean} AS close_sum",
+        f"count(return_ticks) {in_volatility} AS returns",
+        f"sum(return_ticks) {in_volatility} AS return_sum",
+        f"sum(return_ticks * return_ticks) {in_volatility} AS square_sum",
+        *(
+            f"min_by(close_price, place) FILTER (WHERE price_date <= latest_date - {days})"
+            f" AS anchor_{days}d_close"
+            for days in RETURN_HORIZON_DAYS
+        ),
+    )
+    latest = exprs("ticker", "latest_name AS ticker_name", "latest_date AS price_date")
+    return _with_return(placed).groupBy(*latest).agg(*sums)
 
 
 def executive_summary(
