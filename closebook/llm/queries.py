@@ -78,7 +78,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, which is that of its worst window."""
+    """Every document's toxicity, judged from its worst few windows."""
     folder = CorpusFolder(spark, data_dir)
     model = fit_toxicity(folder.documents, folder.labels.where(f"NOT {CLASSIFIER_HELD_OUT}"))
     return _verdicts(score_toxicity(folder.documents, model))

@@ -1,8 +1,10 @@
-"""A toxicity classifier: a recurrent network reads every window of a text, and the worst counts.
+"""A toxicity classifier: a recurrent network reads every window of a text, and the worst count.
 
 A word enters as an embedding of itself and one of its leading and trailing characters, so that an
 unseen spelling is still recognised. Labels belong to whole documents, so training works on the
-window that best explains each label and chooses it again as the network improves.
+window that best explains each label and chooses it again as the network improves. A last layer then
+weighs a text's worst few windows together, so that insults far apart add up while one stray word
+does not condemn a long text.
 """
 
 import string
@@ -30,10 +32,15 @@ WINDOW, STRIDE = 32, 24
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7), (3, 5)
-_EMBEDDING, _UNITS = 6, 8
+_EMBEDDING, _UNITS, _INPUT_BOUND = 6, 8, 3.0
 _COMMON, _TELLING, _SUSPECTS, _SIGNIFICANCE = 256, 4096, 3, 16.0
 _PASSES, _STEPS, _BATCH, _RATE, _DECAY = 2, 120, 32, 0.02, 0.01
+_REPETITIVE_WINDOWS, _WORD_DROPOUT = 8, 0.5
 _WINDOWS_AT_ONCE = 512
+# The last layer sees this many windows. All but the worst count only as being above _CALM or not.
+_WORST, _CALM = 3, -3.0
+_VERDICT_STEPS, _VERDICT_RATE, _VERDICT_DECAY = 300, 0.1, 0.1
+_MISLABELLED = 0.01
 
 
 @dataclass(frozen=True)
@@ -69,6 +76,20 @@ class _Windows:
         ends = self.offsets[1:][np.diff(self.offsets) > 0]
         return np.lexsort((values, self.owners))[ends - 1]
 
+    def worst(self, logits: np.ndarray, attended: np.ndarray) -> np.ndarray:
+        """The inputs of the last layer, for each text that has words: its worst windows, and a 1.
+
+        Of two overlapping windows that attend most to the same word, only the worse counts.
+        """
+        text, window = unroll(np.diff(self.offsets))
+        order = np.lexsort((-logits, text))
+        words = (text << 32 | STRIDE * window + attended)[order]
+        order = order[np.sort(np.unique(words, return_index=True)[1])]
+        row, rank = unroll(np.unique(text[order], return_counts=True)[1])
+        worst = np.full((row.max(initial=-1) + 1, _WORST), -np.inf)
+        worst[row[rank < _WORST], rank[rank < _WORST]] = logits[order[rank < _WORST]]
+        return np.column_stack((worst[:, 0], sigmoid(worst[:, 1:] - _CALM), np.ones(len(worst))))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -80,17 +101,21 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         windows = _Windows.cover(texts)
         scores = np.zeros(len(texts))
-        np.maximum.at(scores, windows.owners, sigmoid(self.logits(windows).astype(float)))
+        worst = windows.worst(*self.read(windows))
+        scores[np.diff(windows.offsets) > 0] = sigmoid(worst @ self.weights["verdict"])
         return pa.array(scores)
 
-    def logits(self, windows: _Windows) -> np.ndarray:
+    def read(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's logit, and the place in it that gets the most attention."""
         vectors = self.embed(self.rows(windows))
         logits = np.empty(len(windows.words), np.float32)
+        attended = np.empty(len(logits), np.int64)
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             words = windows.words[some].T
-            logits[some] = forward(self.weights, vectors.take(words, axis=0), words >= 0).logits
-        return logits
+            run = forward(self.weights, vectors.take(words, axis=0), words >= 0)
+            logits[some], attended[some] = run.logits, run.attention.argmax(axis=0)
+        return logits, attended
 
     def rows(self, windows: _Windows) -> np.ndarray:
         """The embedding row of each kind and distinct word, then of padding; 0 for the unknown."""
@@ -104,9 +129,11 @@ class ToxicityModel:
         return rows
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
+        """Inputs are bounded, so that one word with many telling affixes cannot pass for two."""
         table = self.weights["embedding"]
         characters = sum(table.take(kind, axis=0) for kind in rows[1:])
-        return np.concatenate((table.take(rows[0], axis=0), characters), axis=-1)
+        vectors = np.concatenate((table.take(rows[0], axis=0), characters), axis=-1)
+        return _INPUT_BOUND * np.tanh(vectors / _INPUT_BOUND)
 
 
 @scratch_scope()
@@ -161,7 +188,7 @@ def train(texts: pa.Array, is_toxic: np.ndarray, share: float, seed: int = 0) ->
     weights = initial_weights(2 * _EMBEDDING, _UNITS, random)
     if labels.all() or not labels.any():
         weights["embedding"] = np.zeros((1, _EMBEDDING), np.float32)
-        weights["output_bias"][:] = -np.inf
+        weights["verdict"] = np.array([*np.zeros(_WORST), -np.inf])
         return ToxicityModel([values[:0] for values in windows.features], weights)
 
     vocabularies, evidence = zip(*_choose_features(windows, is_toxic))
@@ -173,28 +200,55 @@ def train(texts: pa.Array, is_toxic: np.ndarray, share: float, seed: int = 0) ->
     rows, clean = model.rows(windows), np.flatnonzero(~labels)
     optimizer, telling = Adam(weights), evidence[rows].sum(axis=0)[windows.words].sum(axis=1)
     for number in range(_PASSES):
-        best = windows.best(model.logits(windows) if number else telling)
+        best = windows.best(model.read(windows)[0] if number else telling)
         toxic = best[labels[best]]
         # A toxic label that nothing explains would only teach the network to blame common words.
         explained = toxic[telling[toxic] > 0]
         pools = (explained if len(explained) else toxic, best[~labels[best]], clean)
         for step in range(_STEPS):
             batch = np.concatenate([random.choice(pool, _BATCH) for pool in pools])
-            gradients = _gradients(model, rows, windows.words[batch].T, labels[batch])
+            words = windows.words[batch]
+            # A harmless word stays harmless however often it is repeated.
+            words[-_REPETITIVE_WINDOWS:] = words[-_REPETITIVE_WINDOWS:, :1]
+            used = rows[:, words.T]
+            # Words often pass as unknown, so that their characters must carry the evidence too.
+            used[0] *= random.random(used[0].shape) >= _WORD_DROPOUT
+            gradients = _gradients(model, used, words.T >= 0, labels[batch])
             gradients["embedding"] += _DECAY * (weights["embedding"] - initial)
             optimizer.step(gradients, _RATE * (1 - step / _STEPS))
-    # The batches showed as many toxic texts as clean ones.
-    weights["output_bias"] += np.log(share / (1 - share))
+    worst = windows.worst(*model.read(windows))
+    weights["verdict"] = _fit_verdict(worst, is_toxic[np.diff(windows.offsets) > 0], share)
     return model
 
 
+def _fit_verdict(worst: np.ndarray, is_toxic: np.ndarray, share: float) -> np.ndarray:
+    """The weights of the last layer, allowing for a few wrong labels.
+
+    They start from the worst window alone and are never negative, so no amount of clean text can
+    dilute an insult. Classes are weighted to their ``share`` of the corpus.
+    """
+    initial = np.array([1, *np.zeros(_WORST - 1), np.log(share / (1 - share))])
+    importance = np.where(is_toxic, share / is_toxic.mean(), (1 - share) / (1 - is_toxic.mean()))
+    verdict = initial.copy()
+    optimizer = Adam({"verdict": verdict})
+    for step in range(_VERDICT_STEPS):
+        toxic = sigmoid(worst @ verdict)
+        labelled = _MISLABELLED + (1 - 2 * _MISLABELLED) * toxic
+        slopes = (labelled - is_toxic) * toxic * (1 - toxic) / (labelled * (1 - labelled))
+        gradient = (importance * slopes) @ worst + _VERDICT_DECAY * (verdict - initial)
+        optimizer.step({"verdict": gradient}, _VERDICT_RATE * (1 - step / _VERDICT_STEPS))
+        verdict[:-1] = np.maximum(verdict[:-1], 0)
+    return verdict
+
+
 def _gradients(
-    model: ToxicityModel, rows: np.ndarray, words: np.ndarray, labels: np.ndarray
+    model: ToxicityModel, used: np.ndarray, present: np.ndarray, labels: np.ndarray
 ) -> Weights:
-    """The gradient of the mean logistic loss of some windows."""
-    used = rows[:, words]
-    run = forward(model.weights, model.embed(used), words >= 0)
+    """The gradient of the mean logistic loss of some windows, given as embedding rows."""
+    inputs = model.embed(used)
+    run = forward(model.weights, inputs, present)
     gradients, of_inputs = run.gradients((sigmoid(run.logits) - labels) / len(labels))
+    of_inputs *= 1 - (inputs / _INPUT_BOUND) ** 2
     of_table = np.zeros_like(model.weights["embedding"])
     for kind, kind_rows in enumerate(used):
         for unit in range(_EMBEDDING):

@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from closebook.llm.gru import forward, initial_weights
 from closebook.llm.queries import toxicity_scores
-from closebook.llm.toxicity import STRIDE, WINDOW, fit_toxicity, score_toxicity
+from closebook.llm.toxicity import STRIDE, WINDOW, fit_toxicity, score_toxicity, train
 from tests.llm.support import ODD_ROWS, collected, document, documents, prose, read_table
 from tests.support import frame
 
@@ -62,6 +63,27 @@ def test_characters_give_an_unseen_spelling_away(spark, model):
     assert verdicts(spark, model, [f"{prose(20, 3000)} zwonkhound and zwonkfool"]) == [1]
 
 
+def test_a_harmless_word_stays_harmless_however_often_it_is_repeated(spark, model):
+    assert not any(verdicts(spark, model, [f"{word} " * 200 for word in prose(150, 4000).split()]))
+
+
+def test_insults_far_apart_add_up_where_a_single_one_is_tolerated():
+    def scattered(count, seed):
+        draw, words = random.Random(seed), prose(6 * WINDOW, seed).split()
+        for part in draw.sample(range(3), count):
+            words[2 * WINDOW * part + draw.randrange(WINDOW)] = draw.choice(INSULTS)
+        return " ".join(words)
+
+    counts = np.tile([0, 0, 0, 0, 0, 0, 0, 1, 2, 3], 60)
+    known, unseen = (
+        pa.array([scattered(count, first + n) for n, count in enumerate(counts)])
+        for first in (0, 10_000)
+    )
+    scores = train(known, counts > 1, share=0.2).scores(unseen).to_numpy()
+    for count in range(4):
+        assert np.mean((scores[counts == count] >= 0.5) == (count > 1)) >= 0.9
+
+
 def test_odd_rows(spark, model):
     rows = collected(score_toxicity(documents(spark, ODD_ROWS), model), "score", "predicted")
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score < 0.5 for row in rows)
