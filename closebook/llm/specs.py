@@ -7,6 +7,28 @@ _LOWERED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 
+TEXTS_WITHOUT_BOILERPLATE = """
+WITH pages AS MATERIALIZED (
+    SELECT row_number() OVER () AS page, doc_id, source, text, string_split(text, chr(10)) AS parts,
+           count(*) OVER (PARTITION BY source) AS site_pages
+    FROM documents
+), lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare
+    FROM (SELECT page, source, site_pages,
+                 unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM pages)
+), judged AS (
+    SELECT *, bare != '' AND seen >= 3 AND seen / site_pages > 0.01 AS dropped
+    FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, bare) AS seen FROM lines)
+), cleaned AS (
+    SELECT page, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text
+    FROM judged GROUP BY page
+)
+SELECT doc_id, source, cleaned.text,
+       coalesce(n_lines, 0) AS n_lines, coalesce(n_dropped, 0) AS n_dropped
+FROM pages LEFT JOIN cleaned USING (page)
+"""
+
 SOURCE_TARGETS = r"""
 WITH sized AS (
     SELECT doc_id, source,

@@ -2,7 +2,8 @@ from collections import Counter
 
 from closebook.llm.line_dedup import drop_boilerplate, host_of
 from closebook.llm.queries import line_dedup
-from tests.llm.support import ODD_ROWS, collected, document, documents, read_table
+from closebook.llm.specs import TEXTS_WITHOUT_BOILERPLATE
+from tests.llm.support import ODD_ROWS, collected, document, documents, read_table, run_sql
 from tests.support import assert_same_rows, frame, physical_plan
 
 
@@ -53,3 +54,6 @@ def test_the_sample_corpus(spark, sample_dir):
     rows = result.collect()
     assert_same_rows(outcomes(rows), plainly(pages, 0.01))
     assert sum(row.n_dropped for row in rows) > 100 and "Python" not in physical_plan(result)
+    columns, expected = run_sql(TEXTS_WITHOUT_BOILERPLATE, sample_dir)
+    assert result.columns == columns
+    assert_same_rows(rows, expected)
