@@ -12,7 +12,8 @@ from closebook.llm.line_dedup import drop_boilerplate
 from closebook.llm.minhash import MinHash, mark_near_copies
 from closebook.llm.pieces import Vocabulary, encode
 from closebook.llm.quality import QualityModel, fit_quality, score_quality
-from closebook.llm.toxicity import fit_toxicity, score_toxicity
+from closebook.llm.spotsigs import fingerprint
+from closebook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from closebook.operators.ranking import sort_with_ties
 from closebook.sources.scratch import materialize
 
@@ -51,6 +52,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's signatures and fingerprint, as ``match_fingerprints`` takes them."""
+    fingerprinted = fingerprint(CorpusFolder(spark, data_dir).documents)
+    return fingerprinted.select("doc_id", "signatures", "fingerprint")
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more, and the group that they put it in."""
     marked = mark_near_vectors(CorpusFolder(spark, data_dir).embeddings)
@@ -80,7 +87,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, judged from its worst few windows."""
     folder = CorpusFolder(spark, data_dir)
-    model = fit_toxicity(folder.documents, folder.labels.where(f"NOT {CLASSIFIER_HELD_OUT}"))
+    model = toxicity_model(folder.documents, folder.labels)
     return _verdicts(score_toxicity(folder.documents, model))
 
 
@@ -95,5 +102,10 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality(docs.where(f"NOT {CLASSIFIER_HELD_OUT}"), labels.where("quality = 1"))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model of the labelled documents that are not held out."""
+    return fit_toxicity(docs, labels.where(f"NOT {CLASSIFIER_HELD_OUT}"))
+
+
 def _verdicts(scored: DataFrame) -> DataFrame:
     return scored.selectExpr("doc_id", f"{CLASSIFIER_HELD_OUT} AS held_out", "score", "predicted")
