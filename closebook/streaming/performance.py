@@ -38,7 +38,12 @@ def update_performance(warehouse: Warehouse, arrived: DataFrame) -> None:
     closes = first_loaded(stored.select(CLOSE_COLUMNS).unionByName(arrived))
     measured = with_rolling_measures(closes, BY_TICKER, "close_price")
     wanted = reach.affected(measured).withColumnRenamed("change_pct", "return_pct")
-    merge_changes(table, reach.affected(table.read_from(reach.first_affected)), wanted)
+    replaceable = table.read_from(reach.first_affected)
+    if replaceable.inputFiles():
+        merge_changes(table, reach.affected(replaceable), wanted)
+    else:
+        # A backfill, or the start of a month, has no stored rows to be compared with.
+        table.bulk_load(wanted)
 
 
 def start_live_board(warehouse: Warehouse, inbox: Inbox, registry: TableReader) -> StreamingQuery:

@@ -123,7 +123,7 @@ def test_the_live_table_is_as_sparing(warehouse, bars):
     def deliver(*rows):
         return writes_of(lambda: update_performance(warehouse, positive_closes(bars(*rows))))[0]
 
-    deliver(*HISTORY)
+    assert sum(write.rows for write in deliver(*HISTORY)) < 1.5 * len(HISTORY)
     assert months_read(deliver(stored_bar("A", TODAY, 9.0))) == {"2025-05", "2025-06"}
     files = table.files()
     assert sum(write.rows for write in deliver(stored_bar("A", HOLE, 9.0))) < len(HISTORY) / 3
