@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.maintenance import housekeeping, revisions, splits
+from closebook.operators.days import mark_days
 from closebook.operators.joins import join_large
 from closebook.plans.queries import sandbox_copy
 from closebook.sources.folder import InputFolder
@@ -15,7 +16,11 @@ def upsert_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     table = sandbox_copy(inputs, "price_history").price_history
     applied = revisions.apply_corrections(table, inputs.price_bars, inputs.asset_registry)
-    return _annotated(table, applied, "action", "kept")
+    actions = {action: f"action = '{action}'" for action in ("inserted", "updated")}
+    return mark_days(table.read(), applied, table.key, **actions).selectExpr(
+        *table.columns,
+        "CASE WHEN inserted THEN 'inserted' WHEN updated THEN 'updated' ELSE 'kept' END AS action",
+    )
 
 
 def repair_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:

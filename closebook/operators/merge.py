@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import max_broadcast_bytes
 from closebook.functions.sql import exprs
+from closebook.operators.days import without_keys
 from closebook.operators.joins import fits_broadcast, join_large, planned_bytes
 from closebook.sources.revised import RevisedTable
 from closebook.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -71,7 +72,7 @@ def upsert(table: Table, changes: DataFrame) -> DataFrame:
         return batch.rows
     stored = table.read(batch.months)
     if planned_bytes(stored):
-        kept = join_large(stored, batch.rows.select(*table.key).distinct(), table.key, "anti")
+        kept = without_keys(stored, batch.rows, table.key)
         table.rewrite(kept.unionByName(batch.rows.select(table.columns)))
     else:
         table.bulk_load(batch.rows)

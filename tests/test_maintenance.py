@@ -20,7 +20,10 @@ from tests.support import (
     frame,
     landed_bar,
     night_of,
+    physical_plan,
     stored_bar,
+    write_folder,
+    writes_of,
 )
 
 
@@ -43,6 +46,21 @@ def test_corrections_can_be_applied_twice(inputs, table):
     assert_same_rows(table.read().collect(), once)
 
 
+def test_stored_bars_are_not_shuffled_to_meet_many_corrections(spark, tmp_path):
+    keys = [(ticker, days_ago(age)) for age in range(90) for ticker in "AB"]
+    folder = write_folder(
+        tmp_path / "inputs",
+        asset_registry=[asset("A"), asset("B")],
+        price_history=[stored_bar(*key, 1.0) for key in keys[10:]],
+        price_bars=[landed_bar(n, *key, 2.0) for n, key in enumerate(keys[:100])],
+    )
+    with patch.multiple("closebook.operators.joins", MAX_BROADCAST_ROWS=10, _UNCOUNTED_BYTES=0):
+        writes, result = writes_of(lambda: queries.upsert_price_corrections(spark, folder))
+    (rewrite,) = (write.plan for write in writes if "Union" in write.plan)
+    assert "SortMergeJoin" not in rewrite + physical_plan(result)
+    assert_matches_spec(result, "upsert_price_corrections", folder)
+
+
 def test_a_repair_neither_loses_nor_doubles_a_row_even_after_a_stop(inputs, table, warehouse):
     stop = patch("closebook.maintenance.housekeeping.upsert", side_effect=KeyboardInterrupt)
     with stop, pytest.raises(KeyboardInterrupt):

@@ -1,6 +1,7 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import date, timedelta
 from itertools import combinations
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from closebook.config import MAX_GROUP_ROWS
 from closebook.operators.asof import Timeline
 from closebook.operators.components import connected_components
+from closebook.operators.days import mark_days
 from closebook.operators.groups import first_per_key, first_per_key_in_series
 from closebook.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_large, lookup
 from closebook.operators.median import exact_median
@@ -19,7 +21,7 @@ from closebook.operators.ranking import number_rows, sort_with_ties
 from closebook.operators.regression import fit_huber
 from closebook.operators.series import with_exponential_average
 from closebook.operators.tiles import map_tiles
-from tests.support import assert_same_rows, days_ago, frame, physical_plan, settings
+from tests.support import TIGHT_LIMITS, assert_same_rows, days_ago, frame, physical_plan, settings
 
 
 def skewed(spark, size=600):
@@ -176,3 +178,20 @@ def test_the_robust_fit_ignores_outliers(spark):
     assert rows.selectExpr(f"max(abs({prediction} - 1 - 2 * x))").first()[0] < 0.02
     untrained = fit_huber(rows.where("false"), ["x"], "x", threshold=0.1)
     assert rows.selectExpr(f"max(abs({untrained}))").first()[0] == 0
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS])
+def test_packed_days_mark_exactly_the_listed_keys(spark, limits):
+    days = [date(2023, 12, 20) + timedelta(n) for n in range(400)]
+    keys = [(t, day) for t in ("A", "B", None) for day in (*days, date(1969, 12, 31), None)]
+    listed = [(*key, n % 2) for n, key in enumerate(random.Random(1).choices(keys, k=1500))]
+    with settings(spark, limits):
+        marked = mark_days(
+            frame(spark, "ticker string, day date", keys * 2),
+            frame(spark, "ticker string, day date, kind int", listed),
+            ["ticker", "day"],
+            even="kind = 0",
+            odd="kind = 1",
+        ).collect()
+    expected = [(*key, *(None not in key and (*key, n) in listed for n in (0, 1))) for key in keys]
+    assert_same_rows(marked, expected * 2)
