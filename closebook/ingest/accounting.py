@@ -1,5 +1,6 @@
 """What the feed delivered, by ticker and by delivery."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,27 +9,52 @@ from closebook.config import DAILY_LOOKBACK_DAYS
 from closebook.functions.dates import in_lookback
 from closebook.functions.sql import exprs
 from closebook.ingest.bars import first_offers, keyed_bars, typed_bars, with_reject_reason
+from closebook.operators.groups import Crowds
 from closebook.sources.warehouse import BAR_KEY
 
+# A task tells apart as many bars as this many groups of the largest size hold.
+_GROUPS_PER_TASK = 5
+
 
 def ticker_coverage(
     landed: DataFrame, registry: DataFrame, as_of: date, lookback_days: int = DAILY_LOOKBACK_DAYS
 ) -> DataFrame:
     """Per registered ticker, what was delivered. A load succeeds even if a ticker sent nothing."""
-    bars = typed_bars(landed).select("ticker", "date", "delivery_id", "bar_id").distinct()
-    delivered = bars.groupBy("ticker").agg(
+    crowds = Crowds.count(landed, ["ticker"])
+    needed = math.ceil(landed.count() / (_GROUPS_PER_TASK * crowds.limit))
+    tasks = max(needed, landed.sparkSession.sparkContext.defaultParallelism)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        """Rows are dealt out first, as a task must remember every different one that it sees."""
+        parted = rows.selectExpr("*", f"pmod(xxhash64(*), {crowds.parts}) AS _part")
+        return parted.repartition(tasks, "ticker", "_part").distinct()
+
+    bars = typed_bars(landed).select("ticker", "date", "delivery_id", "bar_id")
+    dated = bars.where("date IS NOT NULL").select("ticker", "delivery_id")
+    deliveries = distinct(dated).groupBy("ticker").agg(*exprs("count(delivery_id) AS deliveries"))
+    # The dates in a stretch of 64 days are counted as the bits of one number.
+    per_stretch = distinct(bars).groupBy(*exprs("ticker", "shiftright(unix_date(date), 6)"))
+    stretches = per_stretch.agg(
         *exprs(
             "count(date) AS bars_fetched",
             "count_if(date IS NULL) AS bars_failed",
-            "count(DISTINCT if(date IS NULL, NULL, delivery_id)) AS deliveries",
-            "count(DISTINCT date) AS days",
+            "bit_count(bit_or(shiftleft(1L, unix_date(date) & 63))) AS days",
             "min(date) AS first_date",
             "max(date) AS last_date",
             f"bool_or({in_lookback('date', as_of, lookback_days)}) AS recent",
         )
     )
+    delivered = stretches.groupBy("ticker").agg(
+        *exprs(
+            *(f"sum({count}) AS {count}" for count in ("bars_fetched", "bars_failed", "days")),
+            "min(first_date) AS first_date",
+            "max(last_date) AS last_date",
+            "bool_or(recent) AS recent",
+        )
+    )
     counts = ("bars_fetched", "bars_failed", "deliveries", "days")
-    return registry.join(delivered, "ticker", "left").selectExpr(
+    covered = registry.join(delivered, "ticker", "left").join(deliveries, "ticker", "left")
+    return covered.selectExpr(
         "ticker",
         "ticker_name",
         *(f"coalesce({count}, 0) AS {count}" for count in counts),
