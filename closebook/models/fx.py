@@ -1,5 +1,8 @@
 """Dollar rates as they stood on any date."""
 
+from datetime import date
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,25 @@ def rate_timeline(staged: DataFrame) -> Timeline:
     return Timeline(rates, "quote_currency", "rate_date", _FIRST_LOADED)
 
 
+def periods_in_force(
+    new: DataFrame, staged: DataFrame, currency: str
+) -> list[tuple[date, date | None]]:
+    """When the ``new`` ones among a currency's staged dollar rates hold, in order.
+
+    A period is its first day and the day on which another rate takes over, or None if none does.
+    """
+    rates = new.withColumn("is_new", F.lit(True)).unionByName(
+        staged.withColumn("is_new", F.lit(False))
+    )
+    quoted = rates.where(f"{_DOLLAR_BASED} AND quote_currency = {literal(currency)}")
+    days = quoted.dropna(subset="rate_date").groupBy("rate_date").agg(F.bool_or("is_new"))
+    edges = []
+    for day, is_new in sorted(days.collect()):
+        if is_new != bool(len(edges) % 2):
+            edges.append(day)
+    return list(zip_longest(edges[::2], edges[1::2]))
+
+
 def positive_dollar_rates(rates: DataFrame) -> DataFrame:
     """The raw rates per dollar that can be divided by, staged."""
     return staged_rates(rates).where(f"{_DOLLAR_BASED} AND rate > 0")

@@ -14,15 +14,22 @@ from closebook.concurrency import run_together
 from closebook.functions.dates import utc_now
 from closebook.functions.sql import literal
 from closebook.models import marts
+from closebook.models.fx import periods_in_force
 from closebook.models.metastore import register_warehouse
 from closebook.models.progress import Progress
 from closebook.models.publish import publish_daily_performance, publish_models
 from closebook.models.reach import Reach, recent_days
 from closebook.models.staging import staged_prices, staged_rates
-from closebook.operators.merge import merge_changes, upsert
-from closebook.sources.scratch import scratch_scope
+from closebook.operators.merge import merge_changes, upsert, write_differences
+from closebook.operators.union import union_all
+from closebook.sources.scratch import materialize, scratch_scope
 from closebook.sources.table import Table
-from closebook.sources.warehouse import MART_TABLES, Warehouse
+from closebook.sources.warehouse import DAY_KEY, MART_TABLES, Warehouse
+
+# Bars are only appended, so a key can differ from the stored one only in these, or in having more
+# rows. The return follows from the previous close.
+_MEASURES = ("prev_close_price", "rolling_7d_avg_price", "rolling_30d_volatility", "is_last_of_day")
+_CONVERSION = ("original_currency", "zar_rate", "fx_rate_date")
 
 
 def refresh_daily_performance(warehouse: Warehouse) -> DataFrame:
@@ -33,7 +40,8 @@ def refresh_daily_performance(warehouse: Warehouse) -> DataFrame:
         if progress.is_current:
             return mart.read(months=[]).select(marts.PERFORMANCE_COLUMNS)
         reach = Reach.of(staged_prices(progress.appended(history)), warehouse.recent_days)
-        gained = _refresh_daily(warehouse, reach)
+        wanted = materialize(reach.affected(_remeasured(warehouse, reach)))
+        gained = _refresh_daily(warehouse, reach, wanted)
     else:
         prices = staged_prices(history.read())
         built, _ = run_together(
@@ -57,18 +65,16 @@ def refresh_models(warehouse: Warehouse, registry: DataFrame) -> None:
     with scratch_scope():
         if not _can_continue(warehouse, progress, *(getattr(warehouse, m) for m in MART_TABLES)):
             publish_models(warehouse, history.read(), rates.read(), registry)
-            warehouse.recent_days.overwrite(recent_days(staged_prices(history.read())))
+            warehouse.recent_days.overwrite(recent_days(warehouse.mart_daily_performance.read()))
         elif not progress.is_current:
             reach = Reach.of(staged_prices(progress.appended(history)), warehouse.recent_days)
-
-            def daily_then_summary() -> None:
-                _refresh_daily(warehouse, reach)
-                _refresh_summary(warehouse, reach, registry)
-
+            measured = materialize(_remeasured(warehouse, reach))
+            new_rates = progress.appended(rates)
             run_together(
                 warehouse.spark,
-                daily_then_summary,
-                lambda: _refresh_currency(warehouse, reach, progress.appended(rates), registry),
+                lambda: _refresh_daily(warehouse, reach, reach.affected(measured)),
+                lambda: _refresh_summary(warehouse, reach, measured, registry),
+                lambda: _refresh_currency(warehouse, reach, measured, new_rates, registry),
             )
     progress.record()
     register_warehouse(warehouse)
@@ -97,38 +103,59 @@ def _can_continue(warehouse: Warehouse, progress: Progress, *built: Table) -> bo
     return progress.only_appended and all(table.prepare().is_complete() for table in tables)
 
 
-def _refresh_daily(warehouse: Warehouse, reach: Reach) -> DataFrame:
+def _remeasured(warehouse: Warehouse, reach: Reach) -> DataFrame:
+    """The daily mart's affected rows, after their run-up, of which only the prices are right."""
+    if reach.first_read is None:
+        return warehouse.mart_daily_performance.read_files([])
+    bars = staged_prices(warehouse.price_history.read_from(reach.first_read))
+    return marts.daily_performance(reach.needed(bars))
+
+
+def _refresh_daily(warehouse: Warehouse, reach: Reach, wanted: DataFrame) -> DataFrame:
     mart, published = warehouse.mart_daily_performance, marts.PERFORMANCE_COLUMNS
     if reach.first_affected is None:
         return mart.read(months=[]).select(published)
-    bars = reach.needed(staged_prices(warehouse.price_history.read_from(reach.first_read)))
-    stored = reach.affected(mart.read_from(reach.first_affected))
-    changed = merge_changes(mart, stored, reach.affected(marts.daily_performance(bars)))
+    stored = mart.read_chosen(reach.affected, reach.first_affected)
+    changed = write_differences(mart, stored.select(*DAY_KEY, *_MEASURES), wanted)
     return changed.select(published).subtract(stored.select(published))
 
 
-def _refresh_summary(warehouse: Warehouse, reach: Reach, registry: DataFrame) -> None:
+def _refresh_summary(
+    warehouse: Warehouse, reach: Reach, measured: DataFrame, registry: DataFrame
+) -> None:
     if reach.first_read is not None:
-        recent = reach.needed(warehouse.mart_daily_performance.read_from(reach.first_read))
-        summary = marts.executive_summary(marts.latest_snapshot(recent), registry, utc_now())
+        summary = marts.executive_summary(marts.latest_snapshot(measured), registry, utc_now())
         upsert(warehouse.mart_executive_summary, summary)
 
 
 def _refresh_currency(
-    warehouse: Warehouse, reach: Reach, new_rates: DataFrame, registry: DataFrame
+    warehouse: Warehouse,
+    reach: Reach,
+    measured: DataFrame,
+    new_rates: DataFrame,
+    registry: DataFrame,
 ) -> None:
-    """A new rand rate concerns every ticker from its date on; before that, only new bars count."""
-    (rerated,) = new_rates.where("quote_currency = 'ZAR'").selectExpr("min(rate_date)").first()
-    first_day = min(filter(None, (rerated, reach.first_affected)), default=None)
-    if first_day is None:
+    """A new rand rate concerns every ticker until the next one; elsewhere, only new bars count."""
+    rates = staged_rates(warehouse.exchange_rates.read())
+    periods = periods_in_force(staged_rates(new_rates), rates, "ZAR")
+    if not periods and reach.first_affected is None:
         return
-    is_rerated = f"price_date >= {literal(rerated)}" if rerated else "false"
-
-    def concerned(rows: DataFrame) -> DataFrame:
-        return rows.where(is_rerated).unionByName(reach.affected(rows.where(f"NOT {is_rerated}")))
+    within = (
+        f"price_date >= {literal(first)}" + (f" AND price_date < {literal(end)}" if end else "")
+        for first, end in periods
+    )
+    is_rerated = f"({' OR '.join(within) or 'false'})"
 
     mart = warehouse.mart_currency_impact
-    prices = concerned(staged_prices(warehouse.price_history.read_from(first_day)))
-    wanted = marts.currency_impact(prices, staged_rates(warehouse.exchange_rates.read()), registry)
-    stored = mart.read().where(f"price_date >= {literal(first_day)}")
-    merge_changes(mart, concerned(stored), wanted)
+    prices, stored = [], []
+    if periods:
+        first_day = periods[0][0]
+        prices.append(staged_prices(warehouse.price_history.read_from(first_day)).where(is_rerated))
+        stored.append(mart.read().where(is_rerated))
+    if reach.first_affected is not None:
+        elsewhere = f"price_date >= {literal(reach.first_affected)} AND NOT {is_rerated}"
+        prices.append(reach.affected(measured.where(elsewhere)))
+        stored.append(mart.read_chosen(reach.affected, reach.first_affected).where(elsewhere))
+    closes = union_all(rows.select(*DAY_KEY, "ticker_name", "close_price") for rows in prices)
+    conversions = union_all(stored).select(*DAY_KEY, *_CONVERSION)
+    merge_changes(mart, conversions, marts.currency_impact(closes, rates, registry))

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from closebook.concurrency import run_together
+from closebook.config import RETURN_HORIZON_DAYS
 from closebook.functions.dates import utc_now
 from closebook.functions.sql import exprs, literal
 from closebook.models import marts, staging
+from closebook.operators.series import closing_stretch
 from closebook.operators.union import union_all
 from closebook.sources.warehouse import MART_TABLES, Warehouse
 
@@ -59,7 +61,8 @@ def publish_models(
 
     def performance_then_summary() -> tuple[DataFrame, DataFrame]:
         performance = publish_daily_performance(warehouse, prices)
-        snapshot = marts.latest_snapshot(warehouse.mart_daily_performance.read())
+        recent = closing_stretch(warehouse.mart_daily_performance.read(), max(RETURN_HORIZON_DAYS))
+        snapshot = marts.latest_snapshot(recent)
         return performance, publish_executive_summary(warehouse, snapshot, registry)
 
     (performance, summary), impact = run_together(

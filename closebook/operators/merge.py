@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from closebook.config import max_broadcast_bytes
 from closebook.functions.sql import exprs
-from closebook.operators.days import without_keys
-from closebook.operators.joins import fits_broadcast, join_large, planned_bytes
+from closebook.operators.days import day_column, mark_days, without_keys
+from closebook.operators.joins import fits_broadcast, planned_bytes
 from closebook.sources.revised import RevisedTable
 from closebook.sources.scratch import materialize, materialize_measured, scratch_scope
 from closebook.sources.table import Table
@@ -50,7 +50,8 @@ def insert_new(table: Table, offers: DataFrame) -> MergeCounts:
         batch = _stage(table, offers)
         if batch.count:
             appended = Observation()
-            table.append(_absent(table, batch).observe(appended, F.expr("count(*) AS rows")))
+            absent = table.gathered(_absent(table, batch))
+            table.append(absent.observe(appended, F.expr("count(*) AS rows")))
             inserted = appended.get["rows"]
     counts = MergeCounts(inserted, batch.count - inserted)
     log.info("%s: %s", table.path, counts)
@@ -85,26 +86,35 @@ def merge_changes(table: RevisedTable, stored: DataFrame, wanted: DataFrame) ->
     ``stored`` must hold the table's current rows of those keys. New keys are appended and altered
     ones revised, so no stored file is rewritten. Returns the rows that were written.
     """
-    wanted = materialize(wanted.select(table.columns))
+    return write_differences(table, stored, materialize(wanted.select(table.columns)))
+
+
+def write_differences(table: RevisedTable, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``merge_changes`` for ``wanted`` rows that are cheap to read more than once.
+
+    Only the columns of ``stored`` are compared, so it may leave out those that cannot have changed.
+    """
     # Hashes of equal rows cancel out, so only keys are shuffled to find those that differ.
-    values = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
-    digest = f"cast(xxhash64({values}) AS decimal(19))"
-    gained = wanted.selectExpr(*table.key, f"{digest} AS digest", "false AS is_stored")
-    lost = stored.selectExpr(*table.key, f"-{digest} AS digest", "true AS is_stored")
+    values = ", ".join(f"{column}, {column} IS NULL" for column in stored.columns)
+    gained = wanted.selectExpr(*table.key, f"xxhash64({values}) AS digest", "false AS is_stored")
+    lost = stored.selectExpr(*table.key, f"xxhash64({values}) AS digest", "true AS is_stored")
+    # Summed apart, the two halves of a hash fit a bigint, which is far cheaper than a wide decimal.
+    halves = ("shiftright(digest, 32)", "shiftright(shiftleft(digest, 32), 32)")
+    differs = " OR ".join(f"sum(if(is_stored, -{half}, {half})) != 0" for half in halves)
     keys = (
         gained.union(lost)
         .groupBy(*table.key)
-        .agg(*exprs("sum(digest) != 0 AS differs", "bool_or(is_stored) AS is_stored"))
+        .agg(*exprs(f"{differs} AS differs", "bool_or(is_stored) AS is_stored"))
     )
     keys, counts = materialize_measured(
         keys.where("differs"), "count_if(is_stored) AS altered", "count_if(NOT is_stored) AS new"
     )
-    changed = join_large(wanted, keys, table.key)
+    marked = mark_days(wanted, keys, table.key, is_new="NOT is_stored", is_altered="is_stored")
     if counts["new"]:
-        table.bulk_load(changed.where("NOT is_stored"))
+        table.bulk_load(marked.where("is_new"))
     if counts["altered"]:
-        table.revise(changed.where("is_stored"))
-    return changed.select(table.columns)
+        table.revise(marked.where("is_altered"))
+    return marked.where("is_new OR is_altered").select(table.columns)
 
 
 def _stage(table: Table, rows: DataFrame) -> _Batch:
@@ -128,4 +138,6 @@ def _absent(table: Table, batch: _Batch) -> DataFrame:
     if planned_bytes(stored) > max_broadcast_bytes(table.spark) and fits_broadcast(offered):
         # A small batch filters the stored keys where they lie, which spares shuffling them.
         stored = stored.join(F.broadcast(offered), key, "semi")
+    if day_column(key, offered, stored):
+        return without_keys(batch.rows, stored, key)
     return batch.rows.join(stored.distinct(), key, "anti")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from closebook.config import MEAN_ROWS, VOLATILITY_ROWS
 from closebook.functions.numbers import percent_change
-from closebook.functions.sql import literal
+from closebook.functions.sql import exprs, literal
+from closebook.operators.joins import lookup
 
 
 def along(key: Sequence[str] = ("ticker",), dated_by: str = "price_date") -> str:
@@ -56,6 +57,21 @@ def latest_with_anchors(closes: DataFrame, horizons: Sequence[int]) -> DataFrame
     return followed.where("_next_date IS NULL").drop("_next_date")
 
 
+def closing_stretch(closes: DataFrame, days: int) -> DataFrame:
+    """Each ticker's rows from its last month-end that lies at least ``days`` before its last row.
+
+    These hold all anchors of that row, and are found without shuffling the older ones.
+    """
+    months = closes.groupBy(*exprs("ticker", "trunc(price_date, 'month')"))
+    ends = months.agg(*exprs("max(price_date) AS month_end")).selectExpr(
+        "ticker", "month_end", "max(month_end) OVER (PARTITION BY ticker) AS last_date"
+    )
+    start = f"max(month_end) FILTER (WHERE datediff(last_date, month_end) >= {days})"
+    starts = ends.groupBy("ticker").agg(*exprs(f"{start} AS _start"))
+    dated = lookup(closes, starts, ["ticker"], "left")
+    return dated.where("(price_date < _start) IS NOT TRUE").select(closes.columns)
+
+
 def with_exponential_average(
     rows: DataFrame, key: Sequence[str], dated_by: str, value: str, decay: float, name: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """A stored table whose rows can be replaced without rewriting their neighbours."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from closebook.functions.sql import array_of
+from closebook.operators.days import without_keys
 from closebook.sources.table import Table
 
 
@@ -34,17 +35,27 @@ class RevisedTable(Table):
         revisions = self.revisions.read()
         if months is not None and self.dated_by:
             revisions = revisions.where(f"array_contains({array_of(months)}, {self.month_of_row})")
-        statement = self.resolving_sql("{original}", "{revisions}", self.columns)
-        return self.spark.sql(statement, original=original, revisions=revisions)
+        return without_keys(original, revisions, self.key).unionByName(self._newest(revisions))
+
+    def read_chosen(self, choose: Callable[[DataFrame], DataFrame], first_day: date) -> DataFrame:
+        """The rows that ``choose`` picks by their key, none of which lies before ``first_day``.
+
+        They are picked before revisions are resolved, which spares that for all other rows.
+        """
+        bare = Table(self.spark, self.path, self.schema, self.key, self.dated_by)
+        original = choose(bare.read_from(first_day) if self.dated_by else bare.read())
+        if not self.revisions.exists():
+            return original
+        revisions = self.revisions.read()
+        unrevised = without_keys(original, revisions, self.key)
+        return unrevised.unionByName(choose(self._newest(revisions)))
 
     def resolving_sql(self, original: str, revisions: str, columns: Sequence[str]) -> str:
         """The query for the current rows, given the names of the table's two parts."""
         key, shown = ", ".join(self.key), ", ".join(columns)
-        latest = f"(SELECT {key}, max(revision) AS revision FROM {revisions} GROUP BY {key})"
-        return (
-            f"SELECT {shown} FROM {original} LEFT ANTI JOIN {latest} USING ({key}) UNION ALL "
-            f"SELECT {shown} FROM {revisions} LEFT SEMI JOIN {latest} USING ({key}, revision)"
-        )
+        latest = self._latest_numbers_sql(revisions)
+        unrevised = f"SELECT {shown} FROM {original} LEFT ANTI JOIN {latest} USING ({key})"
+        return f"{unrevised} UNION ALL {self._newest_sql(revisions, columns)}"
 
     def revise(self, rows: DataFrame) -> None:
         """Make these the only rows of their keys."""
@@ -65,3 +76,15 @@ class RevisedTable(Table):
         (months,) = revisions.selectExpr(f"collect_set({self.month_of_row})").first()
         self.rewrite(self.read(months))
         self.revisions.rewrite(self.revisions.read_files([]))
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        return self.spark.sql(self._newest_sql("{revisions}", self.columns), revisions=revisions)
+
+    def _newest_sql(self, revisions: str, columns: Sequence[str]) -> str:
+        key, shown = ", ".join(self.key), ", ".join(columns)
+        latest = self._latest_numbers_sql(revisions)
+        return f"SELECT {shown} FROM {revisions} LEFT SEMI JOIN {latest} USING ({key}, revision)"
+
+    def _latest_numbers_sql(self, revisions: str) -> str:
+        key = ", ".join(self.key)
+        return f"(SELECT {key}, max(revision) AS revision FROM {revisions} GROUP BY {key})"

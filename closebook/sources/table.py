@@ -87,16 +87,18 @@ class Table:
         paths = (f"{self.path}/{file}" for file in sorted(files))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows by month. Otherwise every task would write a file into every month."""
+        typed = self._with_month(rows)
+        return typed.hint("rebalance", MONTH) if self.dated_by else typed
+
     def append(self, rows: DataFrame) -> None:
         self._writer(self._with_month(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all contents with rows that can be derived again, and return the stored ones."""
         self._apply_pending()
-        typed = self._with_month(rows)
-        # Otherwise every task would write a file into every month.
-        gathered = typed.hint("rebalance", MONTH) if self.dated_by else typed
-        self._replace(gathered, self.path, "static")
+        self._replace(self.gathered(rows), self.path, "static")
         return self.read()
 
     def rewrite(self, rows: DataFrame, expected_count: int | None = None) -> None:

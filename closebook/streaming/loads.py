@@ -1,5 +1,7 @@
 """Continuous loads. The stored table is their only state, and the first row of a key wins."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from closebook.models.fx import DollarRates
 from closebook.models.incremental import refresh_models
 from closebook.operators.merge import insert_new
 from closebook.sources import schemas
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.inbox import Inbox, TableReader
 
@@ -25,16 +28,8 @@ def start_price_load(warehouse: Warehouse, inbox: Inbox, registry: TableReader)
 
 def start_rate_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Merge arriving payloads into the raw rate table, and quarantine the refused ones."""
-
-    def merge(parsed: DataFrame) -> None:
-        run_together(
-            warehouse.spark,
-            lambda: store_rates(warehouse, parsed),
-            lambda: quarantine_payloads(warehouse, parsed),
-        )
-
     payloads = parse_payloads(inbox.read(warehouse.spark, schemas.FX_PAYLOADS))
-    return inbox.start(payloads, warehouse.progress_path("fx"), merge)
+    return inbox.start(payloads, warehouse.progress_path("fx"), partial(_merge_payloads, warehouse))
 
 
 def start_warehouse_refresh(
@@ -50,12 +45,14 @@ def start_warehouse_refresh(
         bars, payloads = (
             batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in ("bar", "payload")
         )
-        parsed = parse_payloads(payloads)
+        # Each use of the batch reads both feeds, so the payloads are taken out of it only once.
+        parsed = parse_payloads(payloads).selectExpr(
+            "* EXCEPT (body)", "if(reason IS NULL, NULL, body) AS body"
+        )
         run_together(
             warehouse.spark,
             lambda: store_bars(warehouse, keyed_bars(bars), assets),
-            lambda: store_rates(warehouse, parsed),
-            lambda: quarantine_payloads(warehouse, parsed),
+            lambda: _merge_payloads(warehouse, materialize(parsed)),
         )
         refresh_models(warehouse, assets)
 
@@ -79,3 +76,11 @@ def start_dollar_prices(
     bars = keyed_bars(inbox.read(warehouse.spark, schemas.PRICE_BARS)).where("close IS NOT NULL")
     closes = bars.selectExpr("bar_id", "ticker", "date AS price_date", "close")
     return inbox.start(closes, warehouse.progress_path("usd_prices"), merge)
+
+
+def _merge_payloads(warehouse: Warehouse, parsed: DataFrame) -> None:
+    run_together(
+        warehouse.spark,
+        lambda: store_rates(warehouse, parsed),
+        lambda: quarantine_payloads(warehouse, parsed),
+    )

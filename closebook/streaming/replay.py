@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.sql import array_of, literal
+from closebook.sources.files import parquet_writer
 from closebook.sources.scratch import scratch_folder
 from closebook.streaming.inbox import Inbox
 
@@ -31,5 +32,6 @@ def replay(
     ]
     for delivered, due in pairwise(["false", *reached, "true"]):
         for rows, inbox in zip(feeds, inboxes):
-            rows.where(f"{due} AND NOT {delivered}").write.mode("append").parquet(inbox.path)
+            batch = rows.where(f"{due} AND NOT {delivered}")
+            parquet_writer(batch).mode("append").parquet(inbox.path)
         start(*inboxes).awaitTermination()

@@ -30,6 +30,8 @@ from tests.support import (
     frame,
     landed_bar,
     night_of,
+    physical_plan,
+    settings,
     stored_bar,
     stored_rate,
     writes_of,
@@ -171,3 +173,48 @@ def test_late_bars_and_rates_repair_all_marts_and_their_catalog_names(spark, bar
     for name in MART_TABLES:
         sides = (spark.newSession().table(f"refreshed_marts.{name}"), getattr(rebuilt, name))
         assert_same_rows(*(side.drop("summary_generated_at").collect() for side in sides))
+
+
+def add_rand_rates(warehouse, ages):
+    rates = [stored_rate("ZAR", days_ago(age), float(age)) for age in ages]
+    warehouse.exchange_rates.append(frame(warehouse.spark, schemas.EXCHANGE_RATES, rates))
+
+
+def assert_all_marts_are_current(warehouse, registry):
+    raw = (warehouse.price_history.read(), warehouse.exchange_rates.read())
+    rebuilt = Warehouse.sandbox(warehouse.spark)
+    publish_models(rebuilt, *raw, registry)
+    for name in MART_TABLES:
+        sides = (getattr(side, name).read() for side in (warehouse, rebuilt))
+        assert_same_rows(*(side.drop("summary_generated_at").collect() for side in sides))
+
+
+def test_a_late_rate_converts_only_the_days_on_which_it_holds(warehouse, bars, registry):
+    warehouse.price_history.bulk_load(bars(*HISTORY))
+    add_rand_rates(warehouse, range(10, 400, 10))
+    refresh_models(warehouse, registry)
+    add_rand_rates(warehouse, [385, 383, 204, 2])
+    writes, _ = writes_of(lambda: refresh_models(warehouse, registry))
+    assert warehouse.mart_currency_impact.revisions.read().count() == 3 * (5 + 4 + 2)
+    assert max(write.rows for write in writes) == 3 * (5 + 4 + 2)
+    assert_all_marts_are_current(warehouse, registry)
+
+
+def test_one_reading_of_the_bars_serves_all_marts(warehouse, bars, registry):
+    warehouse.price_history.bulk_load(bars(*HISTORY))
+    add_rand_rates(warehouse, [350])
+    refresh_models(warehouse, registry)
+    earlier = warehouse.price_history.files()
+    other_volume = HISTORY[-1] | {"volume": 3}
+    warehouse.price_history.append(bars(stored_bar("B", HOLE, 9.0), HISTORY[0], other_volume))
+    writes, _ = writes_of(lambda: refresh_models(warehouse, registry))
+    assert sum(any(file.endswith(tuple(earlier)) for file in w.files_read) for w in writes) == 1
+    assert_all_marts_are_current(warehouse, registry)
+
+
+def test_a_mart_is_not_shuffled_to_resolve_its_revisions(spark, built, bars):
+    built.price_history.append(bars(stored_bar("A", HOLE, 9.0)))
+    refresh_daily_performance(built)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(built.mart_daily_performance.read())
+    assert not re.search("SortMergeJoin.*Left(Anti|Outer)", plan)

@@ -19,7 +19,7 @@ from closebook.operators.median import exact_median
 from closebook.operators.ordered import OrderedGroups
 from closebook.operators.ranking import number_rows, sort_with_ties
 from closebook.operators.regression import fit_huber
-from closebook.operators.series import with_exponential_average
+from closebook.operators.series import closing_stretch, with_exponential_average
 from closebook.operators.tiles import map_tiles
 from tests.support import TIGHT_LIMITS, assert_same_rows, days_ago, frame, physical_plan, settings
 
@@ -195,3 +195,11 @@ def test_packed_days_mark_exactly_the_listed_keys(spark, limits):
         ).collect()
     expected = [(*key, *(None not in key and (*key, n) in listed for n in (0, 1))) for key in keys]
     assert_same_rows(marked, expected * 2)
+
+
+def test_the_closing_stretch_reaches_over_gaps_and_leaves_older_rows(spark):
+    ages = {"DAILY": range(200), "GAP": (0, 29, 300, 301), "SHORT": (3, 20), "OLD": (90, 125, 126)}
+    rows = [(ticker, days_ago(age)) for ticker in ages for age in ages[ticker]]
+    kept = closing_stretch(frame(spark, "ticker string, price_date date", rows), 30)
+    oldest = {"DAILY": 30, "GAP": 300, "SHORT": 20, "OLD": 125}
+    assert_same_rows(kept.collect(), [(t, day) for t, day in rows if day >= days_ago(oldest[t])])
